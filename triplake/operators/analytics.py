@@ -17,7 +17,9 @@ from triplake.functions.rounding import mean_half_up
 from triplake.functions.timecols import pickup_hour, pickup_month, pickup_year
 from triplake.operators.transforms import in_month, union_fleets
 
-_P = F.col("pickup_datetime")
+
+def _p():
+    return F.col("pickup_datetime")
 
 
 def with_position(df: DataFrame, *order) -> DataFrame:
@@ -29,9 +31,9 @@ def monthly_avg_amount(gold: DataFrame, fleet: str = "yellow", year: int | None
     """Mean total amount per trip by pickup month (years pooled unless ``year`` is given)."""
     rows = gold.where(F.col("fleet") == fleet)
     if year is not None:
-        rows = rows.where(F.year(_P) == year)
+        rows = rows.where(F.year(_p()) == year)
     return (
-        rows.groupBy(pickup_month(_P).alias("pickup_month"))
+        rows.groupBy(pickup_month(_p()).alias("pickup_month"))
         .agg(mean_half_up(F.col("total_amount")).alias("avg_total_amount"))
         .where(F.col("pickup_month").isNotNull())
         .orderBy("pickup_month")
@@ -44,7 +46,7 @@ def hourly_avg_passengers(
     """Mean passengers per trip by wall-clock pickup hour in ``month``, fleets pooled."""
     rows = in_month(union_fleets(gold, fleets), month, year)
     return (
-        rows.groupBy(pickup_hour(_P).alias("pickup_hour"))
+        rows.groupBy(pickup_hour(_p()).alias("pickup_hour"))
         .agg(mean_half_up(F.col("passenger_count")).alias("avg_passengers"))
         .orderBy(F.col("avg_passengers").desc_nulls_last(), F.col("pickup_hour").asc())
     )
@@ -54,18 +56,20 @@ def monthly_trip_volume(gold: DataFrame, fleet: str = "yellow") -> DataFrame:
     """Trips per pickup year and month; rows with NULL measures count."""
     return (
         gold.where(F.col("fleet") == fleet)
-        .groupBy(pickup_year(_P).alias("pickup_year"), pickup_month(_P).alias("pickup_month"))
+        .groupBy(pickup_year(_p()).alias("pickup_year"), pickup_month(_p()).alias("pickup_month"))
         .agg(F.count(F.lit(1)).alias("trip_count"))
         .orderBy("pickup_year", "pickup_month")
     )
 
 
-TOP_ORDER = (
-    F.col("total_amount").desc_nulls_last(),
-    F.col("pickup_datetime").asc_nulls_last(),
-    F.col("dropoff_datetime").asc_nulls_last(),
-    F.col("passenger_count").asc_nulls_last(),
-)
+def top_order() -> list:
+    """Highest amount first, ties by pickup, dropoff and passengers, NULLs last."""
+    return [
+        F.col("total_amount").desc_nulls_last(),
+        F.col("pickup_datetime").asc_nulls_last(),
+        F.col("dropoff_datetime").asc_nulls_last(),
+        F.col("passenger_count").asc_nulls_last(),
+    ]
 
 
 def top_trips_by_amount(gold: DataFrame, fleet: str = "yellow", k: int = 10) -> DataFrame:
@@ -77,10 +81,10 @@ def top_trips_by_amount(gold: DataFrame, fleet: str = "yellow", k: int = 10) ->
     top = (
         gold.where(F.col("fleet") == fleet)
         .select("pickup_datetime", "dropoff_datetime", "passenger_count", "total_amount")
-        .orderBy(*TOP_ORDER)
+        .orderBy(*top_order())
         .limit(k)
     )
-    return with_position(top, *TOP_ORDER)
+    return with_position(top, *top_order())
 
 
 def top_trips_per_month(gold: DataFrame, k: int = 10) -> DataFrame:
@@ -89,13 +93,13 @@ def top_trips_per_month(gold: DataFrame, k: int = 10) -> DataFrame:
     ``row_number() <= k`` over a window plans a partial group limit before the shuffle,
     so a month holding most of the rows still sends only ``k`` rows per task.
     """
-    order = list(TOP_ORDER) + [F.col("vendor_id").asc_nulls_last()]
+    order = top_order() + [F.col("vendor_id").asc_nulls_last()]
     w = Window.partitionBy("fleet", "pickup_year", "pickup_month").orderBy(*order)
     return (
         gold.select(
             "fleet",
-            pickup_year(_P).alias("pickup_year"),
-            pickup_month(_P).alias("pickup_month"),
+            pickup_year(_p()).alias("pickup_year"),
+            pickup_month(_p()).alias("pickup_month"),
             "vendor_id",
             "pickup_datetime",
             "dropoff_datetime",
@@ -139,7 +143,7 @@ def peak_passenger_hour(hourly: DataFrame) -> DataFrame:
 def monthly_avg_amount_by_fleet(gold: DataFrame) -> DataFrame:
     """Trips, trips with an amount, and mean amount per fleet, pickup year and month."""
     return gold.groupBy(
-        "fleet", pickup_year(_P).alias("pickup_year"), pickup_month(_P).alias("pickup_month")
+        "fleet", pickup_year(_p()).alias("pickup_year"), pickup_month(_p()).alias("pickup_month")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count("total_amount").alias("amount_count"),
@@ -150,7 +154,7 @@ def monthly_avg_amount_by_fleet(gold: DataFrame) -> DataFrame:
 def hourly_trip_volume(gold: DataFrame) -> DataFrame:
     """Trips and passengers per fleet, wall-clock pickup date and hour."""
     return gold.groupBy(
-        "fleet", F.to_date(_P).alias("pickup_date"), pickup_hour(_P).alias("pickup_hour")
+        "fleet", F.to_date(_p()).alias("pickup_date"), pickup_hour(_p()).alias("pickup_hour")
     ).agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.count("passenger_count").alias("passenger_trips"),
