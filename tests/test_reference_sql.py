@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
-from triplake.plans import jobs
+from triplake.plans import jobs, storage_jobs
 from triplake.plans.reference_sql import BY_QUERY
 
 # Job function per query name.
@@ -36,11 +36,21 @@ JOBS = {
     "top_trips_per_month": jobs.top_trips_per_month,
     "check_not_null": jobs.check_not_null,
     "batch_quality_profile": jobs.batch_quality_profile,
-    "quarantine_out_of_range": jobs.quarantine_rows,
+    "quarantine_out_of_range": storage_jobs.quarantine_out_of_range,
     "late_rows_by_batch": jobs.late_rows_by_batch,
     "gold_key_audit": jobs.gold_key_audit,
     "trip_key_conflicts": jobs.trip_key_conflicts,
     "cross_batch_resends": jobs.cross_batch_resends,
+    "scan_raw_batch": storage_jobs.scan_raw_batch,
+    "load_silver": storage_jobs.load_silver_rows,
+    "scan_silver_batch": storage_jobs.scan_silver_batch,
+    "load_gold": storage_jobs.load_gold_rows,
+    "load_report": storage_jobs.load_report,
+    "bootstrap_gold": storage_jobs.bootstrap_gold,
+    "gold_sql_view": storage_jobs.gold_sql_view,
+    "reload_one_month": storage_jobs.reload_one_month,
+    "gold_replay_batch_by_batch": storage_jobs.gold_replay_batch_by_batch,
+    "compact_gold": storage_jobs.compact_gold,
 }
 
 

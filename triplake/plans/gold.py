@@ -15,11 +15,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from triplake.operators.dedup import keep_latest
 from triplake.operators.quality import missing_columns
-from triplake.operators.transforms import conform, in_range, project_gold, stamp_update, union_by_name
+from triplake.operators.transforms import (
+    conform,
+    in_range,
+    project_gold,
+    stamp_update,
+    union_by_name,
+    with_gold_partitions,
+)
 from triplake.schema import (
     DEFAULT_MONTHS,
     DEFAULT_RANGE,
@@ -101,11 +107,3 @@ def gold_plan(
     run_ts = run_ts or datetime.now(timezone.utc)
     deduped = dedup_gold(conformed_batches(tables, fleets, years, months, pickup_range))
     return stamp_update(deduped, run_ts).select(*GOLD_COLUMNS)
-
-
-def with_gold_partitions(gold: DataFrame) -> DataFrame:
-    """Add the gold partition columns ``pickup_year`` and ``pickup_month`` (int)."""
-    p = F.col("pickup_datetime")
-    return gold.withColumns(
-        {"pickup_year": F.year(p).cast(T.IntegerType()), "pickup_month": F.month(p).cast(T.IntegerType())}
-    )

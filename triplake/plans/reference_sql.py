@@ -432,6 +432,127 @@ SELECT stage, fleet, batch_year, batch_month, status AS last_status, attempt_id
 FROM ranked WHERE rn = 1 AND status <> 'success'
 """
 
+SCAN_RAW_BATCH = "SELECT * FROM yellow_trips WHERE source_file = 'yellow/2023/01/yellow_tripdata_2023-01.parquet'\n"
+
+LOAD_SILVER = """
+SELECT *, '2023-07-01 06:00:00' AS dt_ingestion_utc FROM yellow_trips
+WHERE source_file IN ('yellow/2023/01/yellow_tripdata_2023-01.parquet', 'yellow/2023/02/yellow_tripdata_2023-02.parquet',
+                      'yellow/2023/03/yellow_tripdata_2023-03.parquet', 'yellow/2023/04/yellow_tripdata_2023-04.parquet',
+                      'yellow/2023/05/yellow_tripdata_2023-05.parquet')
+"""
+
+SCAN_SILVER_BATCH = """
+WITH raw AS (
+  SELECT 'yellow' AS fleet, VendorID, passenger_count, total_amount,
+         tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, source_file
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'green', VendorID, passenger_count, total_amount, lpep_pickup_datetime, lpep_dropoff_datetime, source_file
+  FROM green_trips
+), tagged AS (
+  SELECT *, CAST(regexp_extract(source_file, '^[^/]+/([0-9]{4})/([0-9]{2})/', 1) AS INTEGER) AS batch_year,
+            CAST(regexp_extract(source_file, '^[^/]+/([0-9]{4})/([0-9]{2})/', 2) AS INTEGER) AS batch_month
+  FROM raw
+)
+SELECT fleet, CAST(VendorID AS BIGINT) AS vendor_id, CAST(passenger_count AS DOUBLE) AS passenger_count,
+       CAST(total_amount AS DOUBLE) AS total_amount, pickup_datetime, dropoff_datetime, batch_year, batch_month
+FROM tagged WHERE batch_year = 2023 AND batch_month BETWEEN 1 AND 5
+"""
+
+LOAD_GOLD = GOLD_CTE + "SELECT * FROM gold\n"
+
+COMPACT_GOLD = LOAD_GOLD
+
+BOOTSTRAP_GOLD = GOLD_CTE + "SELECT * REPLACE ('2023-07-02 06:00:00' AS dt_update_table_utc) FROM gold\n"
+
+GOLD_SQL_VIEW = UNION_FLEETS
+
+# Yellow 2023-01..05 and green 2023-01..04; keys that batch yellow 2023-05 brings carry the
+# second run's stamp.
+RELOAD_ONE_MONTH = (
+    GOLD_CTE.replace(
+        "WHERE batch_year = 2023 AND batch_month BETWEEN 1 AND 5",
+        "WHERE batch_year = 2023 AND batch_month BETWEEN 1 AND 5 AND NOT (fleet = 'green' AND batch_month = 5)",
+    )
+    + """,
+reloaded AS (
+  SELECT DISTINCT fleet, vendor_id, pickup_datetime, dropoff_datetime FROM taxi_cut
+  WHERE fleet = 'yellow' AND batch_year = 2023 AND batch_month = 5
+    AND pickup_datetime >= TIMESTAMP '2023-01-01' AND pickup_datetime < TIMESTAMP '2023-06-01'
+)
+SELECT g.fleet, g.vendor_id, g.passenger_count, g.total_amount, g.pickup_datetime, g.dropoff_datetime,
+       CASE WHEN r.fleet IS NULL THEN '2023-07-01 06:00:00' ELSE '2023-07-02 06:00:00' END AS dt_update_table_utc
+FROM gold g LEFT JOIN reloaded r
+  ON g.fleet = r.fleet AND g.vendor_id IS NOT DISTINCT FROM r.vendor_id
+ AND g.pickup_datetime = r.pickup_datetime AND g.dropoff_datetime IS NOT DISTINCT FROM r.dropoff_datetime
+"""
+)
+
+# Each batch deduplicated alone; a key with a NULL part stays once per batch holding it,
+# any other key once, from the latest batch.
+GOLD_REPLAY_BATCH_BY_BATCH = (
+    "WITH"
+    + _TAXI_RAW
+    + """,
+per_batch AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY fleet, batch_year, batch_month, vendor_id, pickup_datetime, dropoff_datetime
+    ORDER BY total_amount DESC NULLS LAST, passenger_count DESC NULLS LAST) AS rn
+  FROM taxi_cut
+  WHERE batch_year = 2023 AND batch_month BETWEEN 1 AND 5
+    AND pickup_datetime >= TIMESTAMP '2023-01-01' AND pickup_datetime < TIMESTAMP '2023-06-01'
+),
+deduped AS (SELECT * FROM per_batch WHERE rn = 1),
+latest AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY fleet, vendor_id, pickup_datetime, dropoff_datetime
+    ORDER BY batch_year DESC, batch_month DESC) AS pos
+  FROM deduped WHERE vendor_id IS NOT NULL AND dropoff_datetime IS NOT NULL
+)
+SELECT fleet, vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime FROM latest WHERE pos = 1
+UNION ALL
+SELECT fleet, vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime
+FROM deduped WHERE vendor_id IS NULL OR dropoff_datetime IS NULL
+"""
+)
+
+LOAD_REPORT = (
+    "WITH"
+    + _TAXI_RAW
+    + """,
+wanted AS (
+  SELECT f.fleet, 2023 AS batch_year, m.batch_month, s.stage
+  FROM (VALUES ('yellow'), ('green'), ('fhv')) f(fleet),
+       (VALUES (1), (2), (3), (4), (5)) m(batch_month),
+       (VALUES ('silver'), ('gold')) s(stage)
+),
+raw_counts AS (
+  SELECT fleet, batch_year, batch_month, COUNT(*) AS n FROM taxi_cut GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT 'fhv', CAST(regexp_extract(source_file, '^[^/]+/([0-9]{4})/([0-9]{2})/', 1) AS INTEGER),
+         CAST(regexp_extract(source_file, '^[^/]+/([0-9]{4})/([0-9]{2})/', 2) AS INTEGER), COUNT(*)
+  FROM fhv_trips GROUP BY 1, 2, 3
+),
+in_range AS (
+  SELECT fleet, batch_year, batch_month, COUNT(*) AS n FROM taxi_cut
+  WHERE pickup_datetime >= TIMESTAMP '2023-01-01' AND pickup_datetime < TIMESTAMP '2023-06-01'
+  GROUP BY 1, 2, 3
+)
+SELECT w.fleet, CAST(w.batch_year AS INTEGER) AS batch_year, CAST(w.batch_month AS INTEGER) AS batch_month, w.stage,
+  CASE WHEN r.n IS NULL THEN 'missing'
+       WHEN w.stage = 'gold' AND w.fleet = 'fhv' THEN 'failed'
+       ELSE 'loaded' END AS status,
+  CAST(CASE WHEN r.n IS NULL THEN 0
+            WHEN w.stage = 'silver' THEN r.n
+            WHEN w.fleet = 'fhv' THEN NULL
+            ELSE COALESCE(i.n, 0) END AS BIGINT) AS row_count
+FROM wanted w
+LEFT JOIN raw_counts r ON w.fleet = r.fleet AND w.batch_year = r.batch_year AND w.batch_month = r.batch_month
+LEFT JOIN in_range i ON w.fleet = i.fleet AND w.batch_year = i.batch_year AND w.batch_month = i.batch_month
+"""
+)
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_run_parameters": VALIDATE_RUN_PARAMETERS,
@@ -465,4 +586,14 @@ BY_QUERY = {
     "gold_key_audit": GOLD_KEY_AUDIT,
     "trip_key_conflicts": TRIP_KEY_CONFLICTS,
     "cross_batch_resends": CROSS_BATCH_RESENDS,
+    "scan_raw_batch": SCAN_RAW_BATCH,
+    "load_silver": LOAD_SILVER,
+    "scan_silver_batch": SCAN_SILVER_BATCH,
+    "load_gold": LOAD_GOLD,
+    "load_report": LOAD_REPORT,
+    "bootstrap_gold": BOOTSTRAP_GOLD,
+    "gold_sql_view": GOLD_SQL_VIEW,
+    "reload_one_month": RELOAD_ONE_MONTH,
+    "gold_replay_batch_by_batch": GOLD_REPLAY_BATCH_BY_BATCH,
+    "compact_gold": COMPACT_GOLD,
 }
