@@ -41,6 +41,16 @@ def mean_half_up(c: Column, scale: int = 2) -> Column:
     return rounded.cast(T.DoubleType()) / (10**scale)
 
 
+def mean_from_cents(total: Column, count: Column, scale: int = 2) -> Column:
+    """Mean from a stored sum of cents and count, rounded half away from zero.
+
+    Lets running reports keep mergeable (sum, count) pairs and round only when read.
+    """
+    n = F.nullif(count, F.lit(0))
+    rounded = F.signum(total).cast(T.LongType()) * int_div(F.abs(total) * 2 + n, n * 2)
+    return rounded.cast(T.DoubleType()) / (10**scale)
+
+
 def int_div(a: Column, b: Column) -> Column:
     """Exact integer division of two ``bigint`` columns, truncating (SQL ``div``)."""
     return F.call_function("div", a, b)

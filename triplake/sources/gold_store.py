@@ -4,8 +4,9 @@ The first load writes the table; later loads upsert. The pickup time is part of
 trip key, so a row never changes partition: an upsert reads only the partitions its
 rows fall in (partition pruning), merges them with the incoming rows in one keyed
 aggregate, writes the merged partitions to staging and swaps each one in. Every other
-partition keeps its files. This assumes a single writer per table, and a partition is
-briefly absent between the two moves of its swap.
+partition keeps its files, and replaced partitions are kept under
+``{gold_root}/_history/{run}/``. This assumes a single writer per table, and a partition
+is briefly absent between the two moves of its swap.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from pyspark.sql import functions as F
 from triplake.operators.merge import upsert as merge_rows
 from triplake.operators.transforms import with_gold_partitions
 from triplake.schema import GOLD_COLUMNS, GOLD_PARTITIONS, TRIP_KEY
-from triplake.sources.storage import Files, swap_in
+from triplake.sources.storage import Files, history_folder, swap_in
+
+
+def _run_id(scratch: str) -> str:
+    return scratch.rstrip("/").rsplit("/", 1)[-1]
 
 
 def partition_folder(gold_root: str, fleet: str, year: int, month: int) -> str:
@@ -74,7 +79,7 @@ def data_file_count(spark: SparkSession, gold_root: str, part: tuple[str, int, i
     return len(Files(spark).data_files(partition_folder(gold_root, *part)))
 
 
-def _in_partitions(parts: Sequence[tuple[str, int, int]]):
+def in_partitions(parts: Sequence[tuple[str, int, int]]):
     return reduce(
         lambda a, b: a | b,
         [
@@ -110,14 +115,15 @@ def upsert(
     parts = list(parts) if parts is not None else touched_partitions(rows)
     if not parts:
         return []
-    stored = read_with_partitions(spark, gold_root).where(_in_partitions(parts)).select(*GOLD_COLUMNS)
+    stored = read_with_partitions(spark, gold_root).where(in_partitions(parts)).select(*GOLD_COLUMNS)
     merged = merge_rows(stored, rows.select(*GOLD_COLUMNS), keys, null_safe)
     staged = f"{scratch}/staged"
     _write(merged, staged)
+    history = history_folder(gold_root, _run_id(scratch))
     for f, y, m in parts:
         src = partition_folder(staged, f, y, m)
         if files.exists(src):
-            swap_in(files, src, partition_folder(gold_root, f, y, m), partition_folder(f"{scratch}/replaced", f, y, m))
+            swap_in(files, src, partition_folder(gold_root, f, y, m), partition_folder(history, f, y, m))
     files.delete(scratch)
     return parts
 
@@ -148,15 +154,11 @@ def compact(
     parts = list(parts) if parts is not None else stored_partitions(spark, gold_root)
     if not parts:
         return []
-    rows = read_with_partitions(spark, gold_root).where(_in_partitions(parts)).select(*GOLD_COLUMNS)
+    rows = read_with_partitions(spark, gold_root).where(in_partitions(parts)).select(*GOLD_COLUMNS)
     staged = f"{scratch}/staged"
     _write(rows, staged)
+    history = history_folder(gold_root, _run_id(scratch))
     for f, y, m in parts:
-        swap_in(
-            files,
-            partition_folder(staged, f, y, m),
-            partition_folder(gold_root, f, y, m),
-            partition_folder(f"{scratch}/replaced", f, y, m),
-        )
+        swap_in(files, partition_folder(staged, f, y, m), partition_folder(gold_root, f, y, m), partition_folder(history, f, y, m))
     files.delete(scratch)
     return parts

@@ -3,7 +3,8 @@
 A batch keeps every raw column and value plus its ingestion stamp, under the schema its
 own file carried, so months whose columns differ live side by side. Replacing a batch
 writes the new version to staging first and swaps folders only once it is complete,
-which leaves every other batch, and the old version on failure, untouched.
+which leaves every other batch, and the old version on failure, untouched. Replaced
+versions are kept under ``{silver_root}/_history/{run}/``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.schema import Batch
-from triplake.sources.storage import Files, swap_in
+from triplake.sources.storage import Files, history_folder, swap_in
 
 
 def batch_folder(silver_root: str, batch: Batch) -> str:
@@ -31,9 +32,8 @@ def replace_batch(spark: SparkSession, df: DataFrame, silver_root: str, batch: B
     files = Files(spark)
     staged = f"{_scratch(silver_root, 'staging', run_id)}/{batch.fleet}-{batch.year}-{batch.month_str}"
     df.write.mode("errorifexists").parquet(staged)
-    trash = f"{_scratch(silver_root, 'replaced', run_id)}/{batch.fleet}-{batch.year}-{batch.month_str}"
-    swap_in(files, staged, batch_folder(silver_root, batch), trash)
-    files.delete(_scratch(silver_root, "replaced", run_id))
+    history = batch_folder(history_folder(silver_root, run_id), batch)
+    swap_in(files, staged, batch_folder(silver_root, batch), history)
     files.delete(_scratch(silver_root, "staging", run_id))
 
 
@@ -62,10 +62,9 @@ def replace_batches(
             continue
         for month_dir in files.children(f"{staging}/{year_dir}"):
             b = Batch(fleet, int(year_dir.split("=")[1]), int(month_dir.split("=")[1]))
-            trash = f"{_scratch(silver_root, 'replaced', run_id)}/{fleet}-{b.year}-{b.month_str}"
-            swap_in(files, f"{staging}/{year_dir}/{month_dir}", batch_folder(silver_root, b), trash)
+            history = batch_folder(history_folder(silver_root, run_id), b)
+            swap_in(files, f"{staging}/{year_dir}/{month_dir}", batch_folder(silver_root, b), history)
             written.append(b)
-    files.delete(_scratch(silver_root, "replaced", run_id))
     files.delete(_scratch(silver_root, "staging", run_id))
     return sorted(written, key=lambda b: (b.year, b.month))
 
