@@ -32,7 +32,9 @@ def spark():
     # Jobs that store tables write under the checkpoint folder; use a fresh one when the
     # environment names none.
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="triplake-tests-"))
+        folder = tempfile.mkdtemp(prefix="triplake-tests-")
+        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.schema import Batch
+from triplake.sources.storage import Files
 
 BATCH_PATTERN = r"^[^/]+/([0-9]{4})/([0-9]{2})/"
 
@@ -62,3 +63,34 @@ def select_batches(df: DataFrame, wanted: Iterable[Batch], source_col: str = "so
     """Rows of the chosen batches only; the filter reaches the Parquet scan."""
     paths = sorted({b.raw_path for b in wanted})
     return df.where(F.col(source_col).isin(paths))
+
+
+class RawFiles:
+    """Landed raw files, ``{raw_root}/{fleet}/{YYYY}/{MM}/{file}``, read per file.
+
+    Each file keeps the schema it was published with; files of one fleet whose schemas
+    agree are read together in one scan.
+    """
+
+    def __init__(self, spark: SparkSession, raw_root: str):
+        self.spark = spark
+        self.raw_root = raw_root.rstrip("/")
+
+    def path(self, batch: Batch) -> str:
+        return f"{self.raw_root}/{batch.raw_path}"
+
+    def batch_frames(self, fleet: str, wanted: Iterable[Batch]) -> list[DataFrame]:
+        """One DataFrame per group of landed files sharing a schema, with ``source_file``."""
+        files = Files(self.spark)
+        present = [b for b in wanted if b.fleet == fleet and files.exists(self.path(b))]
+        groups: dict[str, list[Batch]] = {}
+        for b in present:
+            groups.setdefault(self.spark.read.parquet(self.path(b)).schema.json(), []).append(b)
+        frames = []
+        for group in groups.values():
+            df = self.spark.read.parquet(*[self.path(b) for b in group])
+            if "source_file" not in df.columns:
+                tail = r"([^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$"
+                df = df.withColumn("source_file", F.regexp_extract(F.input_file_name(), tail, 1))
+            frames.append(df)
+        return frames
