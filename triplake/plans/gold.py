@@ -32,7 +32,6 @@ from triplake.schema import (
     DEFAULT_YEARS,
     GOLD_COLUMNS,
     GOLD_FLEETS,
-    GOLD_MEASURES,
     TRIP_KEY,
     Batch,
     batches,
@@ -49,11 +48,13 @@ def conformed_fleet(
     wanted: Iterable[Batch] | None = None,
     pickup_range: tuple[str, str] | None = DEFAULT_RANGE,
     keep_source: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """One fleet's raw rows as ``fleet, batch_year, batch_month, <gold measures>``.
 
     ``wanted`` limits the batches (all files when None); ``pickup_range`` filters on
     the stored pickup column, before cutting, so the bound reaches the Parquet scan.
+    Raw columns named in ``extra`` are carried along as doubles (NULL when absent).
     """
     rows = raw if wanted is None else select_batches(raw, wanted)
     rows = conform(rows, fleet)
@@ -61,7 +62,15 @@ def conformed_fleet(
         rows = in_range(rows, "pickup_datetime", *pickup_range)
     rows = with_batch(rows).withColumn("fleet", F.lit(fleet))
     keep = ["fleet", "batch_year", "batch_month"] + (["source_file"] if keep_source else [])
-    return project_gold(rows, keep=keep)
+    projected = project_gold(rows.withColumns(_extras(rows, extra)), keep=keep + [f"__x_{c}" for c in extra])
+    return projected.withColumnsRenamed({f"__x_{c}": c for c in extra})
+
+
+def _extras(rows: DataFrame, extra: Sequence[str]) -> dict:
+    have = {c.lower(): c for c in rows.columns}
+    return {
+        f"__x_{c}": (F.col(have[c.lower()]) if c.lower() in have else F.lit(None)).cast("double") for c in extra
+    }
 
 
 def conformed_batches(
@@ -72,6 +81,7 @@ def conformed_batches(
     pickup_range: tuple[str, str] | None = DEFAULT_RANGE,
     keep_source: bool = False,
     all_files: bool = False,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """The union of every loadable fleet's chosen batches in gold shape.
 
@@ -83,16 +93,18 @@ def conformed_batches(
         if missing_columns(raw, required_columns(fleet)):
             continue
         wanted = None if all_files else [b for b in batches([fleet], years, months)]
-        frames.append(conformed_fleet(raw, fleet, wanted, pickup_range, keep_source))
+        frames.append(conformed_fleet(raw, fleet, wanted, pickup_range, keep_source, extra))
     if not frames:
         raise ValueError("no chosen fleet has the columns gold needs")
     return union_by_name(frames)
 
 
 def dedup_gold(conformed: DataFrame, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
-    """One row per trip key: latest batch, then highest amount, then most passengers."""
-    cols = list(keys) + [c for c in BATCH_ORDER] + [c for c in GOLD_MEASURES if c not in keys and c not in BATCH_ORDER]
-    return keep_latest(conformed.select(*cols), keys, BATCH_ORDER)
+    """One row per trip key: latest batch, then highest amount, then most passengers.
+
+    Other columns of ``conformed`` come from the surviving row.
+    """
+    return keep_latest(conformed, keys, BATCH_ORDER)
 
 
 def gold_plan(

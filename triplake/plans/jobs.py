@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rounding import round_half_up
 from triplake.functions.timecols import pickup_hour, pickup_month, pickup_year, wallclock_text
-from triplake.operators import analytics, quality, sketches
+from triplake.operators import analytics, models, quality, sketches
 from triplake.operators.dedup import keep_latest
 from triplake.operators.transforms import (
     conform,
@@ -275,3 +275,41 @@ def approx_distinct_trip_keys(spark: SparkSession, tables_dir: str) -> DataFrame
         key = [F.col(c) for c in TRIP_KEY3]
         frames.append(sketches.approx_distinct(rows, ["fleet", "source_file"], key))
     return union_by_name(frames)
+
+
+# ---- models ---------------------------------------------------------------------------
+
+TRIP_FEATURES = ("trip_distance", "RatecodeID", "PULocationID", "DOLocationID")
+
+
+def gold_with_features(spark: SparkSession, tables_dir: str, fleets=("yellow",)) -> DataFrame:
+    """Gold trips of the default batches with raw features of their surviving row."""
+    from triplake.plans.gold import dedup_gold
+
+    rows = conformed_batches(tables(spark, tables_dir), fleets, extra=TRIP_FEATURES)
+    return dedup_gold(rows)
+
+
+def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted amount of every May yellow trip, from a model fit on January-April."""
+    trips = gold_with_features(spark, tables_dir)
+    month = F.month("pickup_datetime")
+    model = models.train_fare_model(trips.where(month.between(1, 4)))
+    scored = models.predict_fares(model, trips.where(month == 5))
+    return scored.select("vendor_id", "pickup_datetime", "dropoff_datetime", "predicted_amount")
+
+
+def amount_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yellow and green gold trips whose amount is implausible for the trip."""
+    trips = gold_with_features(spark, tables_dir, DEFAULT_FLEETS)
+    model = models.train_fare_model(trips)
+    flagged = models.amount_outliers(models.predict_fares(model, trips))
+    return flagged.select(
+        "fleet", "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_distance", "duration_min",
+        "total_amount", "predicted_amount", "residual", "reason",
+    )
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per fleet and hour of June 2023, forecast from January-May gold."""
+    return models.demand_forecast(gold(spark, tables_dir))
