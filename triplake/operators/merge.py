@@ -31,25 +31,33 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str] = TRIP_KEY,
     null_safe: bool = True,
+    source_order: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on ``keys``; nothing is deleted.
 
     A key in the source takes the source row (even when values are equal); a key only
-    in the target keeps the target row. ``source`` must be unique on ``keys``.
+    in the target keeps the target row. Without ``source_order`` the source must be
+    unique on ``keys``; with it, the source row greatest by those columns (descending,
+    NULLs last) wins, in the same aggregate as the merge, so source and target are
+    shuffled once.
 
     With ``null_safe=False`` keys compare with plain equality, as a SQL merge does: a
     row with a NULL key part never matches, so such source rows are inserted next to any
-    stored copies.
+    stored copies. The source is first reduced to one row per key (NULLs grouped).
     """
     cols = target.columns
-    both = target.withColumn(_ORIGIN, F.lit(0)).unionByName(
-        source.select(*cols).withColumn(_ORIGIN, F.lit(1))
-    )
+    order = [c for c in source_order if c not in cols]
+    if not null_safe and order:
+        source = keep_latest(source.select(*cols, *order), keys, list(source_order))
+    types = {f.name: f.dataType for f in source.schema.fields}
+    target_side = target.withColumns({c: F.lit(None).cast(types[c]) for c in order}).withColumn(_ORIGIN, F.lit(0))
+    both = target_side.unionByName(source.select(*cols, *order).withColumn(_ORIGIN, F.lit(1)))
+    ranking = [_ORIGIN] + list(source_order)
     if null_safe:
-        merged = keep_latest(both, keys, [_ORIGIN])
+        merged = keep_latest(both, keys, ranking)
     else:
         unmatched = both.where(_any_null(keys))
-        merged = keep_latest(both.where(~_any_null(keys)), keys, [_ORIGIN]).unionByName(unmatched)
+        merged = keep_latest(both.where(~_any_null(keys)), keys, ranking).unionByName(unmatched)
     return merged.select(*cols)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from triplake.operators.quality import missing_columns
 from triplake.operators.transforms import conform, in_range, project_gold, stamp, stamp_update, union_by_name
-from triplake.plans.gold import dedup_gold
+from triplake.plans.gold import BATCH_ORDER
 from triplake.schema import (
     DEFAULT_FLEETS,
     DEFAULT_MONTHS,
@@ -149,8 +149,10 @@ def load_gold(
     if rows is None:
         empty = spark.createDataFrame([], "fleet string, batch_year int, batch_month int, n bigint")
         return _report(report_rows, empty)
-    incoming = stamp_update(dedup_gold(rows), run_ts).select(*GOLD_COLUMNS)
-    gold_store.write_or_upsert(spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe)
+    incoming = stamp_update(rows, run_ts)
+    gold_store.write_or_upsert(
+        spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe, order=BATCH_ORDER
+    )
     counts = rows.groupBy("fleet", "batch_year", "batch_month").agg(F.count(F.lit(1)).alias("n"))
     return _report(report_rows, counts)
 
@@ -174,5 +176,7 @@ def replay_batch_by_batch(
         rows, _ = conformed_silver(spark, silver_root, [b])
         if rows is None:
             continue
-        incoming = stamp_update(dedup_gold(rows), run_ts or datetime.now(timezone.utc)).select(*GOLD_COLUMNS)
-        gold_store.write_or_upsert(spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe)
+        incoming = stamp_update(rows, run_ts or datetime.now(timezone.utc))
+        gold_store.write_or_upsert(
+            spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe, order=BATCH_ORDER
+        )

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators.dedup import keep_latest
 from triplake.operators.merge import upsert as merge_rows
 from triplake.operators.transforms import with_gold_partitions
 from triplake.schema import GOLD_COLUMNS, GOLD_PARTITIONS, TRIP_KEY
@@ -57,7 +58,11 @@ def _write(rows: DataFrame, path: str) -> None:
 
 
 def touched_partitions(rows: DataFrame) -> list[tuple[str, int, int]]:
-    """Distinct (fleet, year, month) of ``rows``: at most fleets x months, not rows."""
+    """Distinct (fleet, year, month) of ``rows``: at most fleets x months, not rows.
+
+    Pass the rows before deduplication: the pickup time is in the key, so they fall in
+    the same partitions, and the scan needs only two columns.
+    """
     parts = with_gold_partitions(rows.select("fleet", "pickup_datetime")).select(*GOLD_PARTITIONS).distinct()
     return sorted((r[0], int(r[1]), int(r[2])) for r in parts.collect())
 
@@ -79,6 +84,11 @@ def data_file_count(spark: SparkSession, gold_root: str, part: tuple[str, int, i
     return len(Files(spark).data_files(partition_folder(gold_root, *part)))
 
 
+def _extra(order: Sequence[str]) -> list[str]:
+    """Ranking columns that are not gold columns themselves."""
+    return [c for c in order if c not in GOLD_COLUMNS]
+
+
 def in_partitions(parts: Sequence[tuple[str, int, int]]):
     return reduce(
         lambda a, b: a | b,
@@ -105,18 +115,21 @@ def upsert(
     keys: Sequence[str] = TRIP_KEY,
     null_safe: bool = True,
     parts: Sequence[tuple[str, int, int]] | None = None,
+    order: Sequence[str] = (),
 ) -> list[tuple[str, int, int]]:
-    """Upsert ``rows`` (unique on ``keys``) into stored gold; returns the partitions rewritten.
+    """Upsert ``rows`` into stored gold; returns the partitions rewritten.
 
-    ``scratch`` is a folder of this run for staging; it is removed once every touched
-    partition has been swapped in.
+    ``rows`` holds the gold columns plus any ``order`` columns; without ``order`` it must
+    be unique on ``keys``, with it the greatest row per key wins (see
+    ``operators.merge.upsert``). ``scratch`` is a folder of this run for staging; it is
+    removed once every touched partition has been swapped in.
     """
     files = Files(spark)
     parts = list(parts) if parts is not None else touched_partitions(rows)
     if not parts:
         return []
     stored = read_with_partitions(spark, gold_root).where(in_partitions(parts)).select(*GOLD_COLUMNS)
-    merged = merge_rows(stored, rows.select(*GOLD_COLUMNS), keys, null_safe)
+    merged = merge_rows(stored, rows.select(*GOLD_COLUMNS, *_extra(order)), keys, null_safe, order)
     staged = f"{scratch}/staged"
     _write(merged, staged)
     history = history_folder(gold_root, _run_id(scratch))
@@ -129,12 +142,24 @@ def upsert(
 
 
 def write_or_upsert(
-    spark: SparkSession, rows: DataFrame, gold_root: str, scratch: str, null_safe: bool = True
+    spark: SparkSession,
+    rows: DataFrame,
+    gold_root: str,
+    scratch: str,
+    null_safe: bool = True,
+    order: Sequence[str] = (),
+    parts: Sequence[tuple[str, int, int]] | None = None,
 ) -> str:
-    """Create gold on the first load, upsert into it afterwards. Returns what was done."""
-    if bootstrap(spark, rows, gold_root):
+    """Create gold on the first load, upsert into it afterwards. Returns what was done.
+
+    ``rows`` may hold several rows per key, ranked by ``order``: the first load keeps the
+    greatest per key, later loads merge them with the stored rows in one aggregate.
+    """
+    if not exists(spark, gold_root):
+        first = keep_latest(rows.select(*GOLD_COLUMNS, *_extra(order)), TRIP_KEY, list(order)) if order else rows
+        _write(first, gold_root)
         return "created"
-    upsert(spark, rows, gold_root, scratch, null_safe=null_safe)
+    upsert(spark, rows, gold_root, scratch, null_safe=null_safe, parts=parts, order=order)
     return "upserted"
 
 

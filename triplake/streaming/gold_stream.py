@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from triplake.functions.rounding import cents, mean_from_cents
 from triplake.functions.timecols import cut_to_hour
 from triplake.operators.transforms import stamp_update, union_by_name
-from triplake.plans.gold import conformed_fleet, dedup_gold
-from triplake.schema import DEFAULT_RANGE, GOLD_COLUMNS, GOLD_PARTITIONS, Batch
+from triplake.plans.gold import BATCH_ORDER, conformed_fleet
+from triplake.schema import DEFAULT_RANGE, GOLD_PARTITIONS, Batch
 from triplake.sources import gold_store
 from triplake.sources.storage import replace_partitions, run_folder
 from triplake.streaming.sources import raw_stream, start
@@ -93,12 +93,12 @@ def gold_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        incoming = stamp_update(dedup_gold(batch), datetime.now(timezone.utc)).select(*GOLD_COLUMNS)
+        incoming = stamp_update(batch, datetime.now(timezone.utc))
         parts = gold_store.touched_partitions(incoming)
         if not parts:
             return
-        if not gold_store.bootstrap(session, incoming, gold_root):
-            gold_store.upsert(session, incoming, gold_root, run_folder(session, f"stream-upsert-{batch_id}"), parts=parts)
+        scratch = run_folder(session, f"stream-upsert-{batch_id}")
+        gold_store.write_or_upsert(session, incoming, gold_root, scratch, order=BATCH_ORDER, parts=parts)
         for report in reports:
             report.refresh(session, gold_root, parts)
 
