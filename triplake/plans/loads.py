@@ -31,7 +31,7 @@ from triplake.schema import (
 )
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
-from triplake.sources.tables import LakeTables, select_batches, with_batch
+from triplake.sources.tables import LakeTables, RawFiles, select_batches, with_batch
 
 REPORT_SCHEMA = "fleet string, batch_year int, batch_month int, stage string, status string, row_count bigint"
 
@@ -74,6 +74,52 @@ def load_silver(
     return _report(_batch_frame(spark, wanted, "silver"), union_by_name(counts))
 
 
+def load_silver_files(
+    spark: SparkSession,
+    raw_root: str,
+    silver_root: str,
+    fleets: Sequence[str] = DEFAULT_FLEETS,
+    years: Sequence[int] = DEFAULT_YEARS,
+    months: Sequence[int] = DEFAULT_MONTHS,
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Stamp the chosen landed raw files into silver, one batch per file.
+
+    Files of a fleet that share a schema are written in one job. When that job fails
+    (an unreadable file), its batches are retried one by one, so only the bad batch is
+    reported ``failed`` and its earlier silver version stays readable.
+    """
+    run_ts = run_ts or datetime.now(timezone.utc)
+    raw = RawFiles(spark, raw_root)
+    wanted = batches(fleets, years, months)
+    run_id = run_folder(spark, "silver-files").rsplit("/", 1)[1]
+    failed: dict[Batch, str] = {}
+    counts = []
+
+    def store(frame: DataFrame | None, tag: str) -> None:
+        if frame is None:
+            raise ValueError("unreadable raw file")
+        silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root, f"{run_id}-{tag}")
+        n = with_batch(frame.select("source_file")).groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
+        counts.append(spark.createDataFrame(n.agg(F.count(F.lit(1)).alias("n")).collect(), COUNT_SCHEMA))
+
+    for fleet in fleets:
+        for i, (group, frame) in enumerate(raw.batch_groups(fleet, wanted)):
+            try:
+                store(frame, f"{fleet}-{i}")
+            except Exception:
+                for b in group:
+                    try:
+                        store(raw.batch_frame(b), f"{fleet}-{i}-{b.month_str}")
+                    except Exception:
+                        failed[b] = "failed"
+    counts = counts or [spark.createDataFrame([], COUNT_SCHEMA)]
+    return _report(_batch_frame(spark, wanted, "silver", failed), union_by_name(counts))
+
+
+COUNT_SCHEMA = "fleet string, batch_year int, batch_month int, n bigint"
+
+
 def _report(batch_rows: DataFrame, counts: DataFrame) -> DataFrame:
     keys = ["fleet", "batch_year", "batch_month"]
     joined = batch_rows.join(counts, keys, "left")

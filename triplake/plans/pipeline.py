@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.operators import analytics
-from triplake.operators.transforms import stamp, union_by_name
-from triplake.plans.loads import _batch_frame, _report, load_gold
-from triplake.schema import DEFAULT_BASE_URL, DEFAULT_FLEETS, DEFAULT_MONTHS, DEFAULT_YEARS, batches
-from triplake.sources import gold_store, manifest, silver_store
+from triplake.operators.transforms import union_by_name
+from triplake.plans.loads import load_gold, load_silver_files
+from triplake.schema import DEFAULT_BASE_URL, DEFAULT_FLEETS, DEFAULT_MONTHS, DEFAULT_YEARS
+from triplake.sources import gold_store, manifest
 from triplake.sources.landing import land_files
-from triplake.sources.tables import RawFiles, with_batch
 from triplake.sources.views import register_gold_views
 
 
@@ -85,27 +84,6 @@ def requests_from_parameters(
     )
 
 
-def load_silver_from_raw(
-    spark: SparkSession, raw_root: str, silver_root: str, fleets, years, months, run_ts: datetime
-) -> DataFrame:
-    """Stamp the chosen landed raw files into silver, one batch per file."""
-    raw = RawFiles(spark, raw_root)
-    wanted = batches(fleets, years, months)
-    run_id = f"raw-{run_ts.strftime('%Y%m%dT%H%M%S')}"
-    counts = []
-    for fleet in fleets:
-        for i, frame in enumerate(raw.batch_frames(fleet, wanted)):
-            silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root, f"{run_id}-{fleet}-{i}")
-            counts.append(
-                with_batch(frame.select("source_file"))
-                .groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
-                .agg(F.count(F.lit(1)).alias("n"))
-            )
-    if not counts:
-        counts = [spark.createDataFrame([], "fleet string, batch_year int, batch_month int, n bigint")]
-    return _report(_batch_frame(spark, wanted, "silver"), union_by_name(counts))
-
-
 def run(
     spark: SparkSession,
     listing: DataFrame,
@@ -123,7 +101,7 @@ def run(
     run_ts = run_ts or datetime.now(timezone.utc)
     request = manifest.validate_requests(requests_from_parameters(spark, fleets, years, months, base_url))
     landed = land_files(manifest.probe(manifest.manifest(request), listing), raw_root, mirrors)
-    silver = load_silver_from_raw(spark, raw_root, silver_root, fleets, years, months, run_ts)
+    silver = load_silver_files(spark, raw_root, silver_root, fleets, years, months, run_ts)
     gold = load_gold(spark, silver_root, gold_root, fleets, years, months, run_ts)
     register_gold_views(spark, gold_root)
     stored = gold_store.read(spark, gold_root)

@@ -79,18 +79,33 @@ class RawFiles:
     def path(self, batch: Batch) -> str:
         return f"{self.raw_root}/{batch.raw_path}"
 
-    def batch_frames(self, fleet: str, wanted: Iterable[Batch]) -> list[DataFrame]:
-        """One DataFrame per group of landed files sharing a schema, with ``source_file``."""
+    def batch_frame(self, batch: Batch) -> DataFrame:
+        return self._with_source(self.spark.read.parquet(self.path(batch)))
+
+    def batch_groups(self, fleet: str, wanted: Iterable[Batch]) -> list[tuple[list[Batch], DataFrame]]:
+        """Landed batches of ``fleet`` grouped by schema, each group as one DataFrame.
+
+        Schemas come from the files' footers; an unreadable footer puts the file in a
+        group of its own, so the error surfaces for that batch alone.
+        """
         files = Files(self.spark)
         present = [b for b in wanted if b.fleet == fleet and files.exists(self.path(b))]
         groups: dict[str, list[Batch]] = {}
         for b in present:
-            groups.setdefault(self.spark.read.parquet(self.path(b)).schema.json(), []).append(b)
-        frames = []
-        for group in groups.values():
-            df = self.spark.read.parquet(*[self.path(b) for b in group])
-            if "source_file" not in df.columns:
-                tail = r"([^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$"
-                df = df.withColumn("source_file", F.regexp_extract(F.input_file_name(), tail, 1))
-            frames.append(df)
-        return frames
+            try:
+                key = self.spark.read.parquet(self.path(b)).schema.json()
+            except Exception:
+                key = f"unreadable:{b.raw_path}"
+            groups.setdefault(key, []).append(b)
+        return [
+            (group, self._with_source(self.spark.read.parquet(*[self.path(b) for b in group])))
+            if not key.startswith("unreadable:")
+            else (group, None)
+            for key, group in groups.items()
+        ]
+
+    def _with_source(self, df: DataFrame) -> DataFrame:
+        if "source_file" in df.columns:
+            return df
+        tail = r"([^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$"
+        return df.withColumn("source_file", F.regexp_extract(F.input_file_name(), tail, 1))
