@@ -143,30 +143,22 @@ def conformed_silver(
 ) -> tuple[DataFrame | None, dict[Batch, str]]:
     """Stored silver batches in gold shape, each read under its own schema.
 
-    Returns the union (or None) and the status of every batch that cannot be used:
-    ``missing`` (no silver) or ``failed`` (a required column is absent).
+    Batches of a fleet that share a schema are read in one scan. Returns the union (or
+    None) and the status of every batch that cannot be used: ``missing`` (no silver) or
+    ``failed`` (a required column is absent).
     """
-    status: dict[Batch, str] = {}
+    status: dict[Batch, str] = {b: "missing" for b in wanted}
     frames = []
-    present = set(silver_store.stored_batches(spark, silver_root, wanted))
-    for b in wanted:
-        if b not in present:
-            status[b] = "missing"
+    for members, df in silver_store.read_grouped(spark, silver_root, wanted):
+        fleet = members[0].fleet
+        for b in members:
+            del status[b]
+        if missing_columns(df, required_columns(fleet)):
+            status.update({b: "failed" for b in members})
             continue
-        df = silver_store.read_batch(spark, silver_root, b)
-        if missing_columns(df, required_columns(b.fleet)):
-            status[b] = "failed"
-            continue
-        rows = conform(df, b.fleet)
+        rows = conform(df, fleet)
         if pickup_range is not None:
             rows = in_range(rows, "pickup_datetime", *pickup_range)
-        rows = rows.withColumns(
-            {
-                "fleet": F.lit(b.fleet),
-                "batch_year": F.lit(b.year).cast(T.IntegerType()),
-                "batch_month": F.lit(b.month).cast(T.IntegerType()),
-            }
-        )
         frames.append(project_gold(rows, keep=["fleet", "batch_year", "batch_month"]))
     return (union_by_name(frames) if frames else None), status
 

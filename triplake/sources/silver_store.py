@@ -1,7 +1,9 @@
 """Silver: one Parquet folder per batch, ``{silver_root}/{fleet}/{YYYY}/{MM}/``.
 
 A batch keeps every raw column and value plus its ingestion stamp, under the schema its
-own file carried, so months whose columns differ live side by side. Replacing a batch
+own file carried, so months whose columns differ live side by side. Each batch folder
+records its schema in ``_schema.json`` (skipped by Spark readers), so a load can read all
+batches sharing a schema in one scan without inferring anything. Replacing a batch
 writes the new version to staging first and swaps folders only once it is complete,
 which leaves every other batch, and the old version on failure, untouched. Replaced
 versions are kept under ``{silver_root}/_history/{run}/``.
@@ -9,6 +11,7 @@ versions are kept under ``{silver_root}/_history/{run}/``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +22,9 @@ from triplake.schema import Batch
 from triplake.sources.storage import Files, history_folder, swap_in
 
 
+SCHEMA_FILE = "_schema.json"
+
+
 def batch_folder(silver_root: str, batch: Batch) -> str:
     return f"{silver_root.rstrip('/')}/{batch.fleet}/{batch.year}/{batch.month_str}"
 
@@ -32,6 +38,7 @@ def replace_batch(spark: SparkSession, df: DataFrame, silver_root: str, batch: B
     files = Files(spark)
     staged = f"{_scratch(silver_root, 'staging', run_id)}/{batch.fleet}-{batch.year}-{batch.month_str}"
     df.write.mode("errorifexists").parquet(staged)
+    files.write_text(f"{staged}/{SCHEMA_FILE}", df.schema.json())
     history = batch_folder(history_folder(silver_root, run_id), batch)
     swap_in(files, staged, batch_folder(silver_root, batch), history)
     files.delete(_scratch(silver_root, "staging", run_id))
@@ -56,6 +63,7 @@ def replace_batches(
         .partitionBy("batch_year", "batch_month")
         .parquet(staging)
     )
+    schema = T.StructType([f for f in rows.schema.fields if f.name not in ("batch_year", "batch_month")]).json()
     written = []
     for year_dir in files.children(staging):
         if not year_dir.startswith("batch_year="):
@@ -63,6 +71,7 @@ def replace_batches(
         for month_dir in files.children(f"{staging}/{year_dir}"):
             b = Batch(fleet, int(year_dir.split("=")[1]), int(month_dir.split("=")[1]))
             history = batch_folder(history_folder(silver_root, run_id), b)
+            files.write_text(f"{staging}/{year_dir}/{month_dir}/{SCHEMA_FILE}", schema)
             swap_in(files, f"{staging}/{year_dir}/{month_dir}", batch_folder(silver_root, b), history)
             written.append(b)
     files.delete(_scratch(silver_root, "staging", run_id))
@@ -79,6 +88,60 @@ def read_batch(spark: SparkSession, silver_root: str, batch: Batch) -> DataFrame
     return spark.read.parquet(batch_folder(silver_root, batch))
 
 
+def recorded_schema(spark: SparkSession, silver_root: str, batch: Batch) -> T.StructType | None:
+    text = Files(spark).read_text(f"{batch_folder(silver_root, batch)}/{SCHEMA_FILE}")
+    return None if text is None else T.StructType.fromJson(json.loads(text))
+
+
+def read_grouped(
+    spark: SparkSession, silver_root: str, wanted: Sequence[Batch]
+) -> list[tuple[list[Batch], DataFrame]]:
+    """Stored batches among ``wanted``, one scan per fleet and schema, tagged per row.
+
+    Batches whose recorded schemas agree are read together with that schema given, so
+    no footer is inferred; a batch without a recorded schema is read on its own. Rows
+    carry ``fleet``, ``batch_year`` and ``batch_month`` of the folder they were read from.
+    """
+    groups: dict[tuple[str, str], list[Batch]] = {}
+    alone = []
+    for b in stored_batches(spark, silver_root, wanted):
+        schema = recorded_schema(spark, silver_root, b)
+        if schema is None:
+            alone.append(b)
+        else:
+            groups.setdefault((b.fleet, schema.json()), []).append(b)
+    out = []
+    for (fleet, schema_json), members in groups.items():
+        schema = T.StructType.fromJson(json.loads(schema_json))
+        df = spark.read.schema(schema).parquet(*[batch_folder(silver_root, b) for b in members])
+        out.append((members, _tag_from_path(df, fleet)))
+    for b in alone:
+        out.append(([b], _tag_literal(read_batch(spark, silver_root, b), b)))
+    return out
+
+
+def _tag_from_path(df: DataFrame, fleet: str) -> DataFrame:
+    path = F.col("_metadata.file_path")
+    pattern = rf"/{fleet}/([0-9]{{4}})/([0-9]{{2}})/[^/]+$"
+    return df.withColumns(
+        {
+            "fleet": F.lit(fleet),
+            "batch_year": F.regexp_extract(path, pattern, 1).cast(T.IntegerType()),
+            "batch_month": F.regexp_extract(path, pattern, 2).cast(T.IntegerType()),
+        }
+    )
+
+
+def _tag_literal(df: DataFrame, b: Batch) -> DataFrame:
+    return df.withColumns(
+        {
+            "fleet": F.lit(b.fleet),
+            "batch_year": F.lit(b.year).cast(T.IntegerType()),
+            "batch_month": F.lit(b.month).cast(T.IntegerType()),
+        }
+    )
+
+
 def read_tagged(spark: SparkSession, silver_root: str, wanted: Sequence[Batch]) -> list[tuple[Batch, DataFrame]]:
     """Each stored batch among ``wanted``, tagged with its fleet, year and month."""
     out = []

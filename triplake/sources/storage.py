@@ -82,6 +82,23 @@ class Files:
                 out.append(p.toString())
         return out
 
+    def write_text(self, path: str, text: str) -> None:
+        out = self._fs(path).create(self._path(path), True)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    def read_text(self, path: str) -> str | None:
+        """Content of a small text file, or None when it does not exist."""
+        if not self.exists(path):
+            return None
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def modified_ms(self, path: str) -> int:
         return int(self._fs(path).getFileStatus(self._path(path)).getModificationTime())
 
