@@ -51,6 +51,7 @@ JOBS = {
     "reload_one_month": storage_jobs.reload_one_month,
     "gold_replay_batch_by_batch": storage_jobs.gold_replay_batch_by_batch,
     "compact_gold": storage_jobs.compact_gold,
+    "zone_pair_fares": jobs.zone_pair_fares,
 }
 
 

@@ -160,3 +160,23 @@ def hourly_trip_volume(gold: DataFrame) -> DataFrame:
         F.count("passenger_count").alias("passenger_trips"),
         F.coalesce(F.sum("passenger_count"), F.lit(0.0)).alias("passengers"),
     )
+
+
+def zone_pair_fares(trips: DataFrame) -> DataFrame:
+    """Trips and mean amount per fleet, pickup month and (pickup zone, dropoff zone).
+
+    ``trips`` is gold carrying ``PULocationID`` and ``DOLocationID`` of each surviving
+    row. A busy zone holding a large share of trips is combined in every task before the
+    shuffle, like every other grouped aggregate here.
+    """
+    return trips.groupBy(
+        "fleet",
+        pickup_year(_p()).alias("pickup_year"),
+        pickup_month(_p()).alias("pickup_month"),
+        F.col("PULocationID").cast(T.LongType()).alias("pu_zone"),
+        F.col("DOLocationID").cast(T.LongType()).alias("do_zone"),
+    ).agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        F.count("total_amount").alias("amount_count"),
+        mean_half_up(F.col("total_amount")).alias("avg_total_amount"),
+    )

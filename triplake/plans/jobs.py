@@ -310,6 +310,11 @@ def amount_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean amount per fleet, month and zone pair over yellow and green gold."""
+    return analytics.zone_pair_fares(gold_with_features(spark, tables_dir, DEFAULT_FLEETS))
+
+
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per fleet and hour of June 2023, forecast from January-May gold."""
     return models.demand_forecast(gold(spark, tables_dir))

@@ -553,6 +553,27 @@ LEFT JOIN in_range i ON w.fleet = i.fleet AND w.batch_year = i.batch_year AND w.
 )
 
 
+ZONE_PAIR_FARES = (
+    GOLD_CTE.replace(
+        "CAST(total_amount AS DOUBLE) AS total_amount,",
+        "CAST(total_amount AS DOUBLE) AS total_amount, PULocationID, DOLocationID,",
+    )
+    .replace("UNION ALL\n  SELECT 'green', VendorID, passenger_count, total_amount,",
+             "UNION ALL\n  SELECT 'green', VendorID, passenger_count, total_amount, PULocationID, DOLocationID,")
+    .replace("SELECT 'yellow' AS fleet, VendorID, passenger_count, total_amount,",
+             "SELECT 'yellow' AS fleet, VendorID, passenger_count, total_amount, PULocationID, DOLocationID,")
+    .replace("SELECT fleet, vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime,\n",
+             "SELECT fleet, vendor_id, passenger_count, total_amount, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID,\n")
+    + f"""
+SELECT fleet, CAST(year(pickup_datetime) AS BIGINT) AS pickup_year, CAST(month(pickup_datetime) AS BIGINT) AS pickup_month,
+       CAST(PULocationID AS BIGINT) AS pu_zone, CAST(DOLocationID AS BIGINT) AS do_zone,
+       CAST(COUNT(*) AS BIGINT) AS trip_count, CAST(COUNT(total_amount) AS BIGINT) AS amount_count,
+       CAST({_mean_cents('total_amount')} AS DOUBLE) AS avg_total_amount
+FROM gold GROUP BY 1, 2, 3, 4, 5
+"""
+)
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_run_parameters": VALIDATE_RUN_PARAMETERS,
@@ -596,4 +617,5 @@ BY_QUERY = {
     "reload_one_month": RELOAD_ONE_MONTH,
     "gold_replay_batch_by_batch": GOLD_REPLAY_BATCH_BY_BATCH,
     "compact_gold": COMPACT_GOLD,
+    "zone_pair_fares": ZONE_PAIR_FARES,
 }
