@@ -291,8 +291,13 @@ def gold_with_features(spark: SparkSession, tables_dir: str, fleets=("yellow",))
 
 
 def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted amount of every May yellow trip, from a model fit on January-April."""
-    trips = gold_with_features(spark, tables_dir)
+    """Predicted amount of every May yellow trip, from a model fit on January-April.
+
+    The trip table is checkpointed once (to the session's checkpoint folder): fitting
+    and scoring read it several times, and each read would otherwise redo the
+    deduplication shuffle.
+    """
+    trips = gold_with_features(spark, tables_dir).checkpoint(eager=True)
     month = F.month("pickup_datetime")
     model = models.train_fare_model(trips.where(month.between(1, 4)))
     scored = models.predict_fares(model, trips.where(month == 5))
@@ -301,7 +306,7 @@ def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow and green gold trips whose amount is implausible for the trip."""
-    trips = gold_with_features(spark, tables_dir, DEFAULT_FLEETS)
+    trips = gold_with_features(spark, tables_dir, DEFAULT_FLEETS).checkpoint(eager=True)
     model = models.train_fare_model(trips)
     flagged = models.amount_outliers(models.predict_fares(model, trips))
     return flagged.select(
