@@ -1,4 +1,4 @@
-"""Deduplication and upserts against a brute-force reference on generated rows.
+"""Deduplication and upserts against a brute-force computation on generated rows.
 
 Rows are made up for the test; one key is made very hot (a third or more of all rows)
 and key parts are often NULL, to exercise the map-side combining and NULL-safe grouping.
