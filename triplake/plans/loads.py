@@ -10,6 +10,7 @@ still load.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,21 +57,25 @@ def load_silver(
 
     Every raw column and value is kept, repeated rows included. A batch with no raw rows
     is reported missing and leaves silver as it was. One Spark job writes all batches of
-    a fleet. Returns ``(fleet, batch_year, batch_month, stage, status, row_count)``.
+    a fleet; the fleets' jobs are independent (disjoint folders) and are submitted
+    together, so a small fleet does not leave the cluster idle while it runs. Returns
+    ``(fleet, batch_year, batch_month, stage, status, row_count)``.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     run_id = run_folder(spark, "silver").rsplit("/", 1)[1]
     wanted = batches(fleets, years, months)
-    counts = []
-    for fleet in fleets:
-        mine = [b for b in wanted if b.fleet == fleet]
-        raw = select_batches(tables.trips(fleet), mine)
-        silver_store.replace_batches(spark, with_batch(stamp(raw, run_ts)), fleet, silver_root, run_id)
-        counts.append(
+
+    def store(fleet: str) -> DataFrame:
+        raw = select_batches(tables.trips(fleet), [b for b in wanted if b.fleet == fleet])
+        silver_store.replace_batches(spark, with_batch(stamp(raw, run_ts)), fleet, silver_root, f"{run_id}-{fleet}")
+        return (
             with_batch(raw.select("source_file"))
             .groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
             .agg(F.count(F.lit(1)).alias("n"))
         )
+
+    with ThreadPoolExecutor(max_workers=max(1, len(fleets))) as pool:
+        counts = list(pool.map(store, fleets))
     return _report(_batch_frame(spark, wanted, "silver"), union_by_name(counts))
 
 
