@@ -117,3 +117,30 @@ def test_missing_batch_is_reported_and_others_load(spark):
     report = load_silver_files(spark, f"{root}/raw", f"{root}/silver", ("yellow",), (2023,), (1, 2), RUN_TS)
     status = {r.batch_month: (r.status, r.row_count) for r in report.collect()}
     assert status == {1: ("loaded", 2), 2: ("missing", 0)}
+
+
+def test_compaction_merges_fragmented_partitions_and_keeps_every_row(spark, data_dir):
+    from triplake.operators.transforms import with_gold_partitions
+    from triplake.plans import jobs
+
+    root = run_folder(spark, "compact")
+    gold = jobs.gold(spark, f"{data_dir}/sf0.001").where(F.col("fleet") == "yellow")
+    # Fragment the table on purpose: twelve tasks each write a file into every partition.
+    (
+        with_gold_partitions(gold)
+        .repartition(12)
+        .write.partitionBy("fleet", "pickup_year", "pickup_month")
+        .parquet(f"{root}/gold")
+    )
+    before_rows = sorted((tuple(r) for r in gold_store.read(spark, f"{root}/gold").collect()), key=repr)
+    parts = gold_store.stored_partitions(spark, f"{root}/gold")
+    before = {p: gold_store.data_file_count(spark, f"{root}/gold", p) for p in parts}
+    assert min(before.values()) > 1
+
+    done = gold_store.compact(spark, f"{root}/gold", run_folder(spark, "compact-scratch"))
+    after = {p: gold_store.data_file_count(spark, f"{root}/gold", p) for p in parts}
+    assert set(done) == set(parts)
+    assert all(after[p] < before[p] for p in parts)
+    assert sorted((tuple(r) for r in gold_store.read(spark, f"{root}/gold").collect()), key=repr) == before_rows
+    # Already compact: nothing is rewritten the second time.
+    assert gold_store.compact(spark, f"{root}/gold", run_folder(spark, "compact-scratch")) == {}

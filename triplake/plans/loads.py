@@ -106,6 +106,8 @@ def load_silver_files(
             raise ValueError("unreadable raw file")
         silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root, f"{run_id}-{tag}")
         n = with_batch(frame.select("source_file")).groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
+        # Counted right after the write (one row per batch), so the report describes the
+        # files as they were loaded even if they are replaced later.
         counts.append(spark.createDataFrame(n.agg(F.count(F.lit(1)).alias("n")).collect(), COUNT_SCHEMA))
 
     for fleet in fleets:

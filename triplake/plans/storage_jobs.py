@@ -123,7 +123,11 @@ def gold_replay_batch_by_batch(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def compact_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold built batch by batch (many small files), then compacted and read back."""
+    """Gold built batch by batch, then compacted and read back.
+
+    Compaction rewrites only partitions holding more files than their size needs; the
+    rows read back are the same either way.
+    """
     silver_root, gold_root = _lake(spark, "compact-gold")
     _silver(spark, tables_dir, silver_root)
     replay_batch_by_batch(spark, silver_root, gold_root, DEFAULT_FLEETS, run_ts=JOB_RUN_TS, null_safe=True)

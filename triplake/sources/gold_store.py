@@ -11,6 +11,7 @@ is briefly absent between the two moves of its swap.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -163,27 +164,63 @@ def write_or_upsert(
     return "upserted"
 
 
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def fragmented_partitions(
+    spark: SparkSession, gold_root: str, target_file_bytes: int = TARGET_FILE_BYTES
+) -> dict[tuple[str, int, int], int]:
+    """Partitions worth compacting, with the number of files each should end with.
+
+    A partition qualifies when it holds more files than its size needs at
+    ``target_file_bytes`` each. Sizes come from the file listing; no data is read.
+    """
+    files = Files(spark)
+    out = {}
+    for part in stored_partitions(spark, gold_root):
+        sizes = [n for _, n in files.data_file_sizes(partition_folder(gold_root, *part))]
+        wanted = max(1, math.ceil(sum(sizes) / target_file_bytes))
+        if len(sizes) > wanted:
+            out[part] = wanted
+    return out
+
+
 def compact(
     spark: SparkSession,
     gold_root: str,
     scratch: str,
-    parts: Sequence[tuple[str, int, int]] | None = None,
-) -> list[tuple[str, int, int]]:
-    """Rewrite partitions (default: all) into fewer, larger files without changing a row.
-
-    Reads the chosen partitions once, rebalances them by partition (adaptive execution
-    cuts a large partition into advisory-sized files), stages the result, then swaps
-    each partition in only after all of its new files are complete.
+    target_file_bytes: int = TARGET_FILE_BYTES,
+) -> dict[tuple[str, int, int], int]:
+    """Rewrite fragmented partitions into fewer, larger files without changing a row.
+
+    Only partitions found by ``fragmented_partitions`` are read. Each row gets a bucket
+    from a hash of its trip key, as many buckets as its partition should have files, and
+    the rows are repartitioned by (partition, bucket): a large partition is written by
+    proportionally many tasks, a small one by one. The result is staged, then each
+    partition is swapped in only after all of its new files are complete. Returns the
+    partitions rewritten with their file counts.
     """
+    targets = fragmented_partitions(spark, gold_root, target_file_bytes)
+    if not targets:
+        return {}
     files = Files(spark)
-    parts = list(parts) if parts is not None else stored_partitions(spark, gold_root)
-    if not parts:
-        return []
-    rows = read_with_partitions(spark, gold_root).where(in_partitions(parts)).select(*GOLD_COLUMNS)
+    parts = sorted(targets)
+    buckets = F.create_map(
+        *[x for (f, y, m), k in targets.items() for x in (F.lit(f"{f}/{y}/{m}"), F.lit(k))]
+    )
+    part_key = F.concat_ws("/", "fleet", F.col("pickup_year").cast("string"), F.col("pickup_month").cast("string"))
+    bucket = F.pmod(F.xxhash64(*TRIP_KEY), buckets[part_key])
+    rows = (
+        read_with_partitions(spark, gold_root)
+        .where(in_partitions(parts))
+        .withColumn("__bucket", bucket)
+        .repartition(sum(targets.values()), *GOLD_PARTITIONS, "__bucket")
+        .drop("__bucket")
+    )
     staged = f"{scratch}/staged"
-    _write(rows, staged)
+    rows.write.mode("errorifexists").partitionBy(*GOLD_PARTITIONS).parquet(staged)
     history = history_folder(gold_root, _run_id(scratch))
     for f, y, m in parts:
         swap_in(files, partition_folder(staged, f, y, m), partition_folder(gold_root, f, y, m), partition_folder(history, f, y, m))
     files.delete(scratch)
-    return parts
+    return targets

@@ -71,15 +71,20 @@ class Files:
 
     def data_files(self, path: str) -> list[str]:
         """Data files (not markers or hidden files) anywhere under ``path``."""
+        return [p for p, _ in self.data_file_sizes(path)]
+
+    def data_file_sizes(self, path: str) -> list[tuple[str, int]]:
+        """(file, bytes) of the data files anywhere under ``path``, from the listing."""
         if not self.exists(path):
             return []
         out = []
         it = self._fs(path).listFiles(self._path(path), True)
         while it.hasNext():
-            p = it.next().getPath()
+            status = it.next()
+            p = status.getPath()
             name = p.getName()
             if not name.startswith(("_", ".")) and "/_" not in p.toString().split(path, 1)[-1]:
-                out.append(p.toString())
+                out.append((p.toString(), int(status.getLen())))
         return out
 
     def write_text(self, path: str, text: str) -> None:
