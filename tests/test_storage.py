@@ -144,3 +144,40 @@ def test_compaction_merges_fragmented_partitions_and_keeps_every_row(spark, data
     assert sorted((tuple(r) for r in gold_store.read(spark, f"{root}/gold").collect()), key=repr) == before_rows
     # Already compact: nothing is rewritten the second time.
     assert gold_store.compact(spark, f"{root}/gold", run_folder(spark, "compact-scratch")) == {}
+
+
+def test_resume_redoes_only_listed_batches_in_stage_order(spark, data_dir):
+    from triplake.plans.loads import resume
+    from triplake.sources.tables import LakeTables
+
+    root = run_folder(spark, "resume")
+    tables = LakeTables(spark, f"{data_dir}/sf0.001")
+    # A made-up restart plan: one silver batch and two gold batches to redo.
+    plan = spark.createDataFrame(
+        [
+            ("raw_to_silver", "yellow", 2023, 2, "failed", 1, 1, 1),
+            ("silver_to_gold", "yellow", 2023, 2, "running", 2, 1, 1),
+            ("silver_to_gold", "green", 2023, 4, "missing", 3, 1, 1),
+        ],
+        "stage string, fleet string, batch_year int, batch_month int, last_status string, "
+        "last_attempt_id bigint, last_request_id bigint, attempts bigint",
+    )
+    report = resume(spark, plan, tables, f"{root}/silver", f"{root}/gold", RUN_TS)
+    got = {(r.stage, r.fleet, r.batch_month): r.status for r in report.collect()}
+    assert got == {("silver", "yellow", 2): "loaded", ("gold", "yellow", 2): "loaded", ("gold", "green", 4): "missing"}
+    stored = silver_store.stored_batches(
+        spark, f"{root}/silver", [Batch("yellow", 2023, m) for m in (1, 2, 3)]
+    )
+    assert stored == [Batch("yellow", 2023, 2)]
+    assert gold_store.read(spark, f"{root}/gold").count() > 0
+
+
+def test_load_gold_can_refuse_a_partial_load(spark):
+    import pytest
+
+    from triplake.plans.loads import load_gold as load
+
+    root = run_folder(spark, "raise")
+    with pytest.raises(RuntimeError):
+        load(spark, f"{root}/silver", f"{root}/gold", ("yellow",), months=(1,), run_ts=RUN_TS, on_error="raise")
+    assert not gold_store.exists(spark, f"{root}/gold")

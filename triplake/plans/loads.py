@@ -52,9 +52,12 @@ def load_silver(
     years: Sequence[int] = DEFAULT_YEARS,
     months: Sequence[int] = DEFAULT_MONTHS,
     run_ts: datetime | None = None,
+    only: Sequence[Batch] | None = None,
 ) -> DataFrame:
     """Store each chosen raw batch, stamped, as its own silver batch.
 
+    Batches are every (fleet, year, month) of the lists, or exactly ``only`` when given.
+
     Every raw column and value is kept, repeated rows included. A batch with no raw rows
     is reported missing and leaves silver as it was. One Spark job writes all batches of
     a fleet; the fleets' jobs are independent (disjoint folders) and are submitted
@@ -63,7 +66,10 @@ def load_silver(
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     run_id = run_folder(spark, "silver").rsplit("/", 1)[1]
-    wanted = batches(fleets, years, months)
+    wanted = list(only) if only is not None else batches(fleets, years, months)
+    fleets = list(dict.fromkeys(b.fleet for b in wanted))
+    if not fleets:
+        return spark.createDataFrame([], REPORT_SCHEMA)
 
     def store(fleet: str) -> DataFrame:
         raw = select_batches(tables.trips(fleet), [b for b in wanted if b.fleet == fleet])
@@ -180,16 +186,25 @@ def load_gold(
     run_ts: datetime | None = None,
     pickup_range: tuple[str, str] = DEFAULT_RANGE,
     null_safe: bool = True,
+    only: Sequence[Batch] | None = None,
+    on_error: str = "skip",
 ) -> DataFrame:
     """Consolidate the chosen silver batches into gold; the latest batch wins.
 
+    Batches are every (fleet, year, month) of the lists, or exactly ``only`` when given.
     All usable batches go through one union, one keyed aggregate and one create-or-upsert
     of the partitions they touch. Returns the per-batch report (stage ``gold``):
     ``loaded`` with the in-range rows before deduplication, ``missing`` or ``failed``.
+    With ``on_error="raise"`` a missing or failed batch stops the load before gold is
+    touched; with ``"skip"`` (the default) it is reported and the others load.
     """
+    if on_error not in ("skip", "raise"):
+        raise ValueError("on_error must be 'skip' or 'raise'")
     run_ts = run_ts or datetime.now(timezone.utc)
-    wanted = batches(fleets, years, months)
+    wanted = list(only) if only is not None else batches(fleets, years, months)
     rows, status = conformed_silver(spark, silver_root, wanted, pickup_range)
+    if status and on_error == "raise":
+        raise RuntimeError(f"batches not loadable: {sorted((b.raw_path, s) for b, s in status.items())}")
     report_rows = _batch_frame(spark, wanted, "gold", status)
     if rows is None:
         empty = spark.createDataFrame([], "fleet string, batch_year int, batch_month int, n bigint")
@@ -225,3 +240,39 @@ def replay_batch_by_batch(
         gold_store.write_or_upsert(
             spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe, order=BATCH_ORDER
         )
+
+
+STAGE_ORDER = ("ingest", "raw_to_silver", "silver_to_gold")
+
+
+def resume(
+    spark: SparkSession,
+    plan: DataFrame,
+    tables: LakeTables,
+    silver_root: str,
+    gold_root: str,
+    run_ts: datetime | None = None,
+) -> DataFrame:
+    """Redo the batches a restart plan lists, stage by stage, and report them.
+
+    ``plan`` has the columns of ``sources.manifest.resume_plan``: one row per batch whose
+    last attempt in a stage did not succeed (a list bounded by fleets x months, read on
+    the driver). ``raw_to_silver`` batches are stored again from the raw tables, then
+    ``silver_to_gold`` batches are upserted into gold. ``ingest`` batches need the
+    source host and are left to ``sources.landing``; they are not in the report.
+    """
+    run_ts = run_ts or datetime.now(timezone.utc)
+    todo: dict[str, list[Batch]] = {s: [] for s in STAGE_ORDER}
+    for r in plan.select("stage", "fleet", "batch_year", "batch_month").distinct().collect():
+        if r.stage in todo:
+            todo[r.stage].append(Batch(r.fleet, int(r.batch_year), int(r.batch_month)))
+    reports = []
+    if todo["raw_to_silver"]:
+        reports.append(load_silver(spark, tables, silver_root, run_ts=run_ts, only=sorted(todo["raw_to_silver"], key=_order)))
+    if todo["silver_to_gold"]:
+        reports.append(load_gold(spark, silver_root, gold_root, run_ts=run_ts, only=sorted(todo["silver_to_gold"], key=_order)))
+    return union_by_name(reports) if reports else spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def _order(b: Batch) -> tuple:
+    return (b.fleet, b.year, b.month)
