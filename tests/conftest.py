@@ -31,10 +31,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # Jobs that store tables write under the checkpoint folder; use a fresh one when the
     # environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="triplake-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="triplake-tests-"))
     yield session
     session.stop()
 

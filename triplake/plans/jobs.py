@@ -35,6 +35,7 @@ from triplake.operators.transforms import (
 from triplake.plans.gold import conformed_batches, conformed_fleet, gold_plan
 from triplake.schema import ALL_TAXI_FLEETS, DEFAULT_FLEETS, GOLD_FLEETS, batches
 from triplake.sources import manifest as mf
+from triplake.sources.storage import checkpoint_root
 from triplake.sources.tables import LakeTables
 
 # Load time stamped by the jobs below.
@@ -297,6 +298,7 @@ def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     and scoring read it several times, and each read would otherwise redo the
     deduplication shuffle.
     """
+    checkpoint_root(spark)
     trips = gold_with_features(spark, tables_dir).checkpoint(eager=True)
     month = F.month("pickup_datetime")
     model = models.train_fare_model(trips.where(month.between(1, 4)))
@@ -306,6 +308,7 @@ def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def amount_outlier_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yellow and green gold trips whose amount is implausible for the trip."""
+    checkpoint_root(spark)
     trips = gold_with_features(spark, tables_dir, DEFAULT_FLEETS).checkpoint(eager=True)
     model = models.train_fare_model(trips)
     flagged = models.amount_outliers(models.predict_fares(model, trips))

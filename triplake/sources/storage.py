@@ -10,6 +10,7 @@ Jobs that store tables work under the shared folder named by the session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -17,10 +18,24 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``, else from the context's checkpoint folder. In
+    local mode with neither, a fresh temporary folder is used (one machine runs every
+    task); on a cluster that is an error. The context's checkpoint folder is set to the
+    same place when it has none, so ``DataFrame.checkpoint`` works too.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="triplake-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    if root.startswith("file:"):
+        # A local folder: the plain path names the same place and suits local tools.
+        root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
 
