@@ -48,9 +48,13 @@ def tables(spark: SparkSession, tables_dir: str) -> LakeTables:
     return LakeTables(spark, tables_dir)
 
 
-def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold as the default load builds it (all fleets, 2023-01..05), not stored."""
-    return gold_plan(tables(spark, tables_dir), GOLD_FLEETS, run_ts=JOB_RUN_TS)
+def gold(spark: SparkSession, tables_dir: str, fleets=GOLD_FLEETS) -> DataFrame:
+    """Gold as the default load builds it (2023-01..05), not stored.
+
+    The trip key includes the fleet, so the gold rows of some fleets depend only on those
+    fleets' raw rows: a report on yellow trips builds yellow gold and opens no other table.
+    """
+    return gold_plan(tables(spark, tables_dir), fleets, run_ts=JOB_RUN_TS)
 
 
 # ---- parameters, manifest, probe, restart --------------------------------------------
@@ -114,7 +118,7 @@ def filter_pickup_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_month_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return in_month(union_fleets(gold(spark, tables_dir), ALL_TAXI_FLEETS), 5)
+    return in_month(union_fleets(gold(spark, tables_dir, ALL_TAXI_FLEETS), ALL_TAXI_FLEETS), 5)
 
 
 def format_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def round_half_up_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def union_fleets_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return union_fleets(gold(spark, tables_dir), ALL_TAXI_FLEETS)
+    return union_fleets(gold(spark, tables_dir, ALL_TAXI_FLEETS), ALL_TAXI_FLEETS)
 
 
 def dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,19 +160,19 @@ def dedup_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_avg_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_avg_amount(gold(spark, tables_dir))
+    return analytics.monthly_avg_amount(gold(spark, tables_dir, ("yellow",)))
 
 
 def hourly_avg_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.hourly_avg_passengers(gold(spark, tables_dir), ALL_TAXI_FLEETS)
+    return analytics.hourly_avg_passengers(gold(spark, tables_dir, ALL_TAXI_FLEETS), ALL_TAXI_FLEETS)
 
 
 def monthly_trip_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.monthly_trip_volume(gold(spark, tables_dir))
+    return analytics.monthly_trip_volume(gold(spark, tables_dir, ("yellow",)))
 
 
 def top_trips_by_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.top_trips_by_amount(gold(spark, tables_dir), "yellow", 10)
+    return analytics.top_trips_by_amount(gold(spark, tables_dir, ("yellow",)), "yellow", 10)
 
 
 def order_by_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
