@@ -11,21 +11,17 @@ batch order.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from triplake.operators.dedup import keep_latest
 from triplake.operators.quality import missing_columns
-from triplake.operators.transforms import (
-    conform,
-    in_range,
-    project_gold,
-    stamp_update,
-    union_by_name,
-    with_gold_partitions,
-)
+from triplake.functions.timecols import cut_to_second, ntz_literal, wallclock
+from triplake.operators.transforms import stamp_update, union_by_name
 from triplake.schema import (
     DEFAULT_MONTHS,
     DEFAULT_RANGE,
@@ -33,11 +29,13 @@ from triplake.schema import (
     GOLD_COLUMNS,
     GOLD_FLEETS,
     TRIP_KEY,
+    COMMON_TIME_COLUMNS,
     Batch,
     batches,
     required_columns,
+    time_columns,
 )
-from triplake.sources.tables import LakeTables, select_batches, with_batch
+from triplake.sources.tables import LakeTables, batch_month, batch_year
 
 BATCH_ORDER = ("batch_year", "batch_month", "total_amount", "passenger_count")
 
@@ -53,24 +51,41 @@ def conformed_fleet(
     """One fleet's raw rows as ``fleet, batch_year, batch_month, <gold measures>``.
 
     ``wanted`` limits the batches (all files when None); ``pickup_range`` filters on
-    the stored pickup column, before cutting, so the bound reaches the Parquet scan.
-    Raw columns named in ``extra`` are carried along as doubles (NULL when absent).
+    the stored pickup column, before cutting, so both filters reach the Parquet scan.
+    Raw columns named in ``extra`` are carried along as doubles (NULL when absent). The
+    same rows as ``conform`` then ``project_gold``, built as one filter and one select.
     """
-    rows = raw if wanted is None else select_batches(raw, wanted)
-    rows = conform(rows, fleet)
+    names = {c.lower(): c for c in raw.columns}
+    types = {f.name: f.dataType for f in raw.schema.fields}
+
+    def stored(name: str, fallback: str) -> str:
+        return names.get(name.lower()) or names.get(fallback.lower()) or name
+
+    pickup_name, dropoff_name = (stored(n, c) for n, c in zip(time_columns(fleet), COMMON_TIME_COLUMNS))
+    pickup = wallclock(F.col(pickup_name), types.get(pickup_name))
+    dropoff = wallclock(F.col(dropoff_name), types.get(dropoff_name))
+    source = F.col(stored("source_file", "source_file"))
+    conditions = []
+    if wanted is not None:
+        conditions.append(source.isin(sorted({b.raw_path for b in wanted})))
     if pickup_range is not None:
-        rows = in_range(rows, "pickup_datetime", *pickup_range)
-    rows = with_batch(rows).withColumn("fleet", F.lit(fleet))
-    keep = ["fleet", "batch_year", "batch_month"] + (["source_file"] if keep_source else [])
-    projected = project_gold(rows.withColumns(_extras(rows, extra)), keep=keep + [f"__x_{c}" for c in extra])
-    return projected.withColumnsRenamed({f"__x_{c}": c for c in extra})
-
-
-def _extras(rows: DataFrame, extra: Sequence[str]) -> dict:
-    have = {c.lower(): c for c in rows.columns}
-    return {
-        f"__x_{c}": (F.col(have[c.lower()]) if c.lower() in have else F.lit(None)).cast("double") for c in extra
-    }
+        conditions.append((pickup >= ntz_literal(pickup_range[0])) & (pickup < ntz_literal(pickup_range[1])))
+    rows = raw.where(reduce(lambda a, b: a & b, conditions)) if conditions else raw
+    return rows.select(
+        F.lit(fleet).alias("fleet"),
+        batch_year(source).alias("batch_year"),
+        batch_month(source).alias("batch_month"),
+        *([source.alias("source_file")] if keep_source else []),
+        F.col(stored("VendorID", "VendorID")).cast(T.LongType()).alias("vendor_id"),
+        F.col(stored("passenger_count", "passenger_count")).cast(T.DoubleType()).alias("passenger_count"),
+        F.col(stored("total_amount", "total_amount")).cast(T.DoubleType()).alias("total_amount"),
+        cut_to_second(pickup).alias("pickup_datetime"),
+        cut_to_second(dropoff).alias("dropoff_datetime"),
+        *[
+            (F.col(names[c.lower()]) if c.lower() in names else F.lit(None)).cast(T.DoubleType()).alias(c)
+            for c in extra
+        ],
+    )
 
 
 def conformed_batches(
