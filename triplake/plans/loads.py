@@ -25,7 +25,6 @@ from triplake.schema import (
     DEFAULT_MONTHS,
     DEFAULT_RANGE,
     DEFAULT_YEARS,
-    GOLD_COLUMNS,
     Batch,
     batches,
     required_columns,
