@@ -41,3 +41,27 @@ def test_forecast_covers_every_june_hour_per_fleet(spark, data_dir):
     per_fleet = {r.fleet: r.n for r in forecast.groupBy("fleet").agg(F.count("*").alias("n")).collect()}
     assert per_fleet == {"yellow": 720, "green": 720}
     assert forecast.where(F.col("forecast_trips") < 0).count() == 0
+
+
+def test_forecast_beats_a_flat_mean_on_held_out_may(spark, data_dir):
+    gold = jobs.gold(spark, f"{data_dir}/sf0.01", ("yellow", "green"))
+    forecast = models.demand_forecast(
+        gold, train_start="2023-01-01", train_end="2023-05-01", horizon_start="2023-05-01", horizon_end="2023-06-01"
+    )
+    counts = models.hourly_counts(gold)
+    grid = models.hour_grid(counts.select("fleet").distinct(), "2023-05-01", "2023-06-01")
+    actual = grid.join(counts, ["fleet", "hour_start"], "left").fillna(0, ["trips"])
+    flat = (
+        models.hour_grid(counts.select("fleet").distinct(), "2023-01-01", "2023-05-01")
+        .join(counts, ["fleet", "hour_start"], "left")
+        .fillna(0, ["trips"])
+        .groupBy("fleet")
+        .agg(F.avg("trips").alias("flat"))
+    )
+    scored = actual.join(forecast, ["fleet", "hour_start"]).join(flat, "fleet")
+    errors = scored.agg(
+        F.avg(F.abs(F.col("forecast_trips") - F.col("trips"))).alias("model"),
+        F.avg(F.abs(F.col("flat") - F.col("trips"))).alias("flat"),
+    ).first()
+    assert scored.count() == actual.count()
+    assert errors.model < errors.flat, errors
