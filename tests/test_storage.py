@@ -181,3 +181,14 @@ def test_load_gold_can_refuse_a_partial_load(spark):
     with pytest.raises(RuntimeError):
         load(spark, f"{root}/silver", f"{root}/gold", ("yellow",), months=(1,), run_ts=RUN_TS, on_error="raise")
     assert not gold_store.exists(spark, f"{root}/gold")
+
+
+def test_reading_a_missing_raw_batch_is_reported(spark, data_dir):
+    import pytest
+
+    from triplake.sources.tables import LakeTables, MissingBatch, read_raw_batch
+
+    tables = LakeTables(spark, f"{data_dir}/sf0.001")
+    assert read_raw_batch(tables, Batch("yellow", 2023, 1)).count() > 0
+    with pytest.raises(MissingBatch):
+        read_raw_batch(tables, Batch("green", 2023, 4))

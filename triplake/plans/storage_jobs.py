@@ -20,7 +20,7 @@ from triplake.plans.maintenance import history_report
 from triplake.schema import DEFAULT_FLEETS, GOLD_FLEETS, Batch, batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
-from triplake.sources.tables import LakeTables, select_batches
+from triplake.sources.tables import LakeTables, read_raw_batch
 from triplake.sources.views import register_gold_views
 
 SECOND_RUN_TS = JOB_RUN_TS + timedelta(days=1)
@@ -37,7 +37,7 @@ def _silver(spark: SparkSession, tables_dir: str, silver_root: str, fleets=DEFAU
 
 def scan_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows of yellow 2023-01 with the columns the file carries."""
-    return select_batches(LakeTables(spark, tables_dir).trips("yellow"), [Batch("yellow", 2023, 1)])
+    return read_raw_batch(LakeTables(spark, tables_dir), Batch("yellow", 2023, 1))
 
 
 def load_silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

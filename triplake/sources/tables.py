@@ -59,6 +59,21 @@ def with_batch(df: DataFrame, source_col: str = "source_file") -> DataFrame:
     return df.withColumns({"batch_year": batch_year(src), "batch_month": batch_month(src)})
 
 
+class MissingBatch(LookupError):
+    """A requested batch has no rows in the raw layer."""
+
+
+def read_raw_batch(tables: LakeTables, batch: Batch) -> DataFrame:
+    """The rows of one raw batch, every column as stored; raises ``MissingBatch`` when empty.
+
+    The emptiness check reads at most one row of the filtered scan.
+    """
+    rows = select_batches(tables.trips(batch.fleet), [batch])
+    if rows.isEmpty():
+        raise MissingBatch(f"no rows for batch {batch.raw_path}")
+    return rows
+
+
 def select_batches(df: DataFrame, wanted: Iterable[Batch], source_col: str = "source_file") -> DataFrame:
     """Rows of the chosen batches only; the filter reaches the Parquet scan."""
     paths = sorted({b.raw_path for b in wanted})

@@ -84,10 +84,20 @@ def gold_upsert(
     pickup_range: tuple[str, str] = DEFAULT_RANGE,
     reports: Sequence = (),
     available_now: bool = True,
+    files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Start the stream that keeps gold (and ``reports``) current as raw files land."""
+    """Start the stream that keeps gold (and ``reports``) current as raw files land.
+
+    ``files_per_trigger`` bounds each micro-batch; raise it to catch up on a backlog in
+    fewer, larger upserts (batches within a micro-batch are still ranked by batch).
+    """
     streams = [
-        conformed_fleet(raw_stream(spark, raw_root, fleet), fleet, [b for b in wanted if b.fleet == fleet], pickup_range)
+        conformed_fleet(
+            raw_stream(spark, raw_root, fleet, files_per_trigger=files_per_trigger),
+            fleet,
+            [b for b in wanted if b.fleet == fleet],
+            pickup_range,
+        )
         for fleet in fleets
     ]
 
