@@ -33,16 +33,23 @@ def wallclock_text(c: Column) -> Column:
     return F.substring(c.cast(T.StringType()), 1, 19)
 
 
+def _seconds_with_fraction(c: Column) -> Column:
+    return F.date_part(F.lit("SECOND"), c)
+
+
 def cut_to_second(c: Column) -> Column:
-    """Drop the fraction of a second of a ``timestamp_ntz`` (12:00:00.9 gives 12:00:00)."""
-    return wallclock_text(c).cast(T.TimestampNTZType())
+    """Drop the fraction of a second of a ``timestamp_ntz`` (12:00:00.9 gives 12:00:00).
+
+    Subtracts the fraction as a day-time interval; arithmetic on ``timestamp_ntz`` never
+    involves a time zone, and it avoids formatting and parsing text for every value.
+    """
+    fraction = _seconds_with_fraction(c) - F.second(c)
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), fraction)
 
 
 def cut_to_hour(c: Column) -> Column:
     """The start of the wall-clock hour holding ``c``."""
-    return F.concat(F.substring(c.cast(T.StringType()), 1, 13), F.lit(":00:00")).cast(
-        T.TimestampNTZType()
-    )
+    return c - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), _seconds_with_fraction(c))
 
 
 def pickup_year(c: Column) -> Column:
