@@ -47,6 +47,22 @@ def read_with_partitions(spark: SparkSession, gold_root: str) -> DataFrame:
     return spark.read.parquet(gold_root).select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
 
 
+def read_partitions(
+    spark: SparkSession, gold_root: str, parts: Sequence[tuple[str, int, int]]
+) -> DataFrame | None:
+    """Rows of the listed partitions (those that exist), with partition columns.
+
+    Only those folders are listed, not the whole table, so an upsert of one month costs
+    the same metadata work however many months gold holds. None when none exists.
+    """
+    files = Files(spark)
+    folders = [partition_folder(gold_root, *p) for p in parts if files.exists(partition_folder(gold_root, *p))]
+    if not folders:
+        return None
+    df = spark.read.option("basePath", gold_root.rstrip("/")).parquet(*folders)
+    return df.select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
+
+
 def _write(rows: DataFrame, path: str) -> None:
     """Partitioned write; the rebalance hint sizes files evenly even for a hot month."""
     (
@@ -129,8 +145,11 @@ def upsert(
     parts = list(parts) if parts is not None else touched_partitions(rows)
     if not parts:
         return []
-    stored = read_with_partitions(spark, gold_root).where(in_partitions(parts)).select(*GOLD_COLUMNS)
-    merged = merge_rows(stored, rows.select(*GOLD_COLUMNS, *_extra(order)), keys, null_safe, order)
+    incoming = rows.select(*GOLD_COLUMNS, *_extra(order))
+    stored = read_partitions(spark, gold_root, parts)
+    if stored is None:
+        stored = spark.createDataFrame([], incoming.select(*GOLD_COLUMNS).schema)
+    merged = merge_rows(stored.select(*GOLD_COLUMNS), incoming, keys, null_safe, order)
     staged = f"{scratch}/staged"
     _write(merged, staged)
     history = history_folder(gold_root, _run_id(scratch))
@@ -211,8 +230,7 @@ def compact(
     part_key = F.concat_ws("/", "fleet", F.col("pickup_year").cast("string"), F.col("pickup_month").cast("string"))
     bucket = F.pmod(F.xxhash64(*TRIP_KEY), buckets[part_key])
     rows = (
-        read_with_partitions(spark, gold_root)
-        .where(in_partitions(parts))
+        read_partitions(spark, gold_root, parts)
         .withColumn("__bucket", bucket)
         .repartition(sum(targets.values()), *GOLD_PARTITIONS, "__bucket")
         .drop("__bucket")

@@ -38,7 +38,9 @@ class HourlyTripCounts:
         self.root = root
 
     def refresh(self, spark: SparkSession, gold_root: str, parts: Sequence[tuple[str, int, int]]) -> None:
-        gold = gold_store.read_with_partitions(spark, gold_root).where(gold_store.in_partitions(parts))
+        gold = gold_store.read_partitions(spark, gold_root, parts)
+        if gold is None:
+            return
         counts = gold.groupBy(
             "fleet", "pickup_year", "pickup_month", cut_to_hour(F.col("pickup_datetime")).alias("window_start")
         ).agg(F.count(F.lit(1)).alias("trip_count"))
@@ -61,7 +63,9 @@ class MonthlyAmounts:
         self.root = root
 
     def refresh(self, spark: SparkSession, gold_root: str, parts: Sequence[tuple[str, int, int]]) -> None:
-        gold = gold_store.read_with_partitions(spark, gold_root).where(gold_store.in_partitions(parts))
+        gold = gold_store.read_partitions(spark, gold_root, parts)
+        if gold is None:
+            return
         sums = gold.groupBy(*GOLD_PARTITIONS).agg(
             F.sum(cents(F.col("total_amount"))).alias("cents_sum"), F.count("total_amount").alias("amount_count")
         )
