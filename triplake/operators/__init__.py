@@ -1,0 +1 @@
+"""DataFrame transforms, deduplication, upserts, analytics, quality reports, sketches and models."""

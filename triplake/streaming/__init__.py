@@ -1,0 +1 @@
+"""Structured Streaming: raw files to silver, gold upserts per micro-batch, running reports."""
