@@ -574,6 +574,58 @@ FROM gold GROUP BY 1, 2, 3, 4, 5
 )
 
 
+# Columns of the three raw tables, from the catalog, with the fleet each belongs to.
+_RAW_COLUMNS = """
+raw_columns AS (
+  SELECT CASE table_name WHEN 'yellow_trips' THEN 'yellow' WHEN 'green_trips' THEN 'green' ELSE 'fhv' END AS fleet,
+         column_index, column_name, data_type
+  FROM duckdb_columns() WHERE table_name IN ('yellow_trips', 'green_trips', 'fhv_trips')
+)"""
+
+# Required columns per fleet: vendor, the fleet's pickup and dropoff, passengers, amount.
+CHECK_REQUIRED_COLUMNS = (
+    "WITH"
+    + _RAW_COLUMNS
+    + """,
+required AS (
+  SELECT * FROM (VALUES
+    ('yellow', 'VendorID'), ('yellow', 'tpep_pickup_datetime'), ('yellow', 'tpep_dropoff_datetime'),
+    ('yellow', 'passenger_count'), ('yellow', 'total_amount'),
+    ('green', 'VendorID'), ('green', 'lpep_pickup_datetime'), ('green', 'lpep_dropoff_datetime'),
+    ('green', 'passenger_count'), ('green', 'total_amount'),
+    ('fhv', 'VendorID'), ('fhv', 'pickup_datetime'), ('fhv', 'dropoff_datetime'),
+    ('fhv', 'passenger_count'), ('fhv', 'total_amount')) r(fleet, column_name)
+),
+checked AS (
+  SELECT r.fleet, r.column_name,
+         EXISTS (SELECT 1 FROM raw_columns c WHERE c.fleet = r.fleet AND lower(c.column_name) = lower(r.column_name)) AS present
+  FROM required r
+)
+SELECT fleet, column_name, present, bool_and(present) OVER (PARTITION BY fleet) AS passed_fleet FROM checked
+"""
+)
+
+CONFORM_FLEET_COLUMNS = (
+    "WITH"
+    + _RAW_COLUMNS
+    + """
+SELECT fleet, CAST(column_index AS INTEGER) AS position,
+       CASE WHEN lower(column_name) IN ('tpep_pickup_datetime', 'lpep_pickup_datetime', 'pickup_datetime')
+                 AND lower(column_name) = CASE fleet WHEN 'yellow' THEN 'tpep_pickup_datetime'
+                                                     WHEN 'green' THEN 'lpep_pickup_datetime' ELSE 'pickup_datetime' END
+            THEN 'pickup_datetime'
+            WHEN lower(column_name) IN ('tpep_dropoff_datetime', 'lpep_dropoff_datetime', 'dropoff_datetime')
+                 AND lower(column_name) = CASE fleet WHEN 'yellow' THEN 'tpep_dropoff_datetime'
+                                                     WHEN 'green' THEN 'lpep_dropoff_datetime' ELSE 'dropoff_datetime' END
+            THEN 'dropoff_datetime'
+            ELSE column_name END AS column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type
+FROM raw_columns
+"""
+)
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "validate_run_parameters": VALIDATE_RUN_PARAMETERS,
@@ -618,4 +670,6 @@ BY_QUERY = {
     "gold_replay_batch_by_batch": GOLD_REPLAY_BATCH_BY_BATCH,
     "compact_gold": COMPACT_GOLD,
     "zone_pair_fares": ZONE_PAIR_FARES,
+    "check_required_columns": CHECK_REQUIRED_COLUMNS,
+    "conform_fleet_columns": CONFORM_FLEET_COLUMNS,
 }
