@@ -100,7 +100,8 @@ def find_copies(
 
     named = work.keep(rows.drop("codes").join(identities, "_row"))
     best = F.max(F.struct("doc_id", "_row")).alias("best")
-    groups = named.groupBy("blocks", "name").agg(best, F.count("*").alias("group_size"))
+    # Read from a table, the join below can split the rows of a large group among tasks.
+    groups = work.keep(named.groupBy("blocks", "name").agg(best, F.count("*").alias("group_size")))
     found = named.join(groups, ["blocks", "name"]).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import bpe, exact, gam, labelled, mixing, rules
+from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, rules
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,3 +60,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = gam.fit(labelled.training_shares(docs, _labels(spark, tables_dir).where(~held_out)))
     scored = gam.score(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by 85 % equal sets of four-word shingles."""
+    return jaccard.near_copies(_documents(spark, tables_dir), width=4, percent=85)
