@@ -135,12 +135,40 @@ def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
-class Encoder:
-    """Encodes texts with one merge table, remembering the pieces it has met."""
+class PieceCache:
+    """Encodes texts piece by piece, remembering the pieces it has met."""
+
+    def __init__(self):
+        self.known: dict[str, bytes] = {}
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit integers."""
+        raise NotImplementedError
+
+    def texts(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        if any(t and len(t) > PART_CHARS for t in texts):
+            return [b"".join(self._texts([part])[0] for part in parts(t or "")) for t in texts]
+        return self._texts(texts)
+
+    def _texts(self, texts: list[str | None]) -> list[bytes]:
+        keys = [piece_keys(t or "") for t in texts]
+        met = set().union(*keys)
+        new = [k for k in met if k not in self.known]
+        if len(self.known) + len(new) > CACHED_PIECES:
+            self.known.clear()
+            new = list(met)
+        self.known.update(zip(new, self.encode_pieces([piece_of(k) for k in new])))
+        known = self.known
+        return [b"".join([known[k] for k in own]) for own in keys]
+
+
+class Encoder(PieceCache):
+    """Encodes with a merge table, by the recursive query."""
 
     def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
         self.ranks = ranks
-        self.known: dict[str, bytes] = {}
         self.bytes_to_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs, merged = [], []
         for token, rank in ranks.items():
@@ -178,28 +206,12 @@ class Encoder:
                 out[i] = ids[begin:end]
         return out
 
-    def learn(self, keys: set[str]) -> None:
-        """Encode pieces not met before: cut them into words and merge each distinct word once."""
-        new = [k for k in keys if k not in self.known]
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list(keys)
-        cut = [_WORD.findall(piece_of(k)) for k in new]
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Cut the pieces into words and merge each distinct word once."""
+        cut = [_WORD.findall(piece) for piece in pieces]
         distinct = list({w for words in cut for w in words})
         ids = dict(zip(distinct, self.words([w.encode() for w in distinct])))
-        self.known.update((k, b"".join(ids[w] for w in words)) for k, words in zip(new, cut))
-
-    def texts(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        if any(t and len(t) > PART_CHARS for t in texts):
-            return [b"".join(self._texts([part])[0] for part in parts(t or "")) for t in texts]
-        return self._texts(texts)
-
-    def _texts(self, texts: list[str | None]) -> list[bytes]:
-        keys = [piece_keys(t or "") for t in texts]
-        self.learn(set().union(*keys))
-        known = self.known
-        return [b"".join([known[k] for k in own]) for own in keys]
+        return [b"".join(ids[w] for w in words) for words in cut]
 
 
 def _connect() -> duckdb.DuckDBPyConnection:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, rules
+from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, rules, tokenfiles, warc
+from triplake.llm.tables import Workspace
+from triplake.sources.storage import run_folder
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +67,34 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents connected by 85 % equal sets of four-word shingles."""
     return jaccard.near_copies(_documents(spark, tables_dir), width=4, percent=85)
+
+
+def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files and read back where each document lies."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    path = f"{run_folder(spark, 'token-files')}/ids"
+    tokenfiles.write(_documents(spark, tables_dir), path, definition, end_id=2)
+    return tokenfiles.read(spark, path).select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives and read them back with the size and digest of each payload."""
+    path = f"{run_folder(spark, 'archives')}/warc"
+    warc.write(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
+    found = warc.read(spark, path).withColumn("payload_bytes", F.octet_length("payload").cast("long")).drop("payload")
+    found = Workspace(spark, "archived").keep(found)
+    # A revisit has no payload of its own; its size is that of the response with the same digest.
+    sizes = found.where("record_type = 'response'").groupBy("payload_digest").agg(F.max("payload_bytes").alias("size"))
+    revisits = found.where("record_type = 'revisit'").drop("payload_bytes").join(sizes, "payload_digest")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return (
+        found.where("record_type = 'response'")
+        .select(columns)
+        .unionByName(revisits.withColumnRenamed("size", "payload_bytes").select(columns))
+    )
