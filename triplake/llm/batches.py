@@ -40,7 +40,7 @@ def with_computed(df: DataFrame, column: str, fields: dict[str, str], compute: C
     kept = df.select([F.col(f"`{c}`") for c in df.columns if c not in fields])
     schema = T.StructType(list(kept.schema.fields))
     for name, kind in fields.items():
-        schema.add(name, kind)
+        schema.add(name, T.DataType.fromDDL(kind))
 
     def run(batches):
         current: list[pa.RecordBatch] = []

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, rules, tokenfiles, warc
+from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, repeats, rules, tokenfiles, warc
 from triplake.llm.tables import Workspace
 from triplake.sources.storage import run_folder
 
@@ -98,3 +98,15 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(columns)
         .unionByName(revisits.withColumnRenamed("size", "payload_bytes").select(columns))
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the bytes of passages that occur earlier in the corpus."""
+    found = repeats.remove_repeats(_documents(spark, tables_dir))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
