@@ -79,7 +79,23 @@ def test_long_texts_are_cut_into_parts(monkeypatch, spark):
     monkeypatch.setattr(repeats, "PART", 150)
     text = made_up_texts(7)[-1].encode()
     rows = repeats.runs([1], [0], [text])
-    assert rows["count"].astype(int).sum() == len(text) - repeats.LENGTH + 1
+    assert (rows["count"].astype(int) % repeats.TWICE).sum() == len(text) - repeats.LENGTH + 1
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.integers(1, 90), st.integers(0, 90), st.integers(0, 2**32))
+def test_runs_that_repeat_a_string_are_marked(period, more, seed):
+    """Made-up text with one stretch that repeats itself after ``period`` bytes."""
+    dice = random.Random(seed)
+    fresh = lambda n: bytes(dice.randrange(256) for _ in range(n))
+    unit = fresh(period)
+    text = fresh(150) + (unit * 200)[: repeats.LENGTH + period + more] + fresh(150)
+    rows = repeats.runs([1], [0], [text])
+    for row in rows:
+        start, count = int(row["start"]), int(row["count"]) % repeats.TWICE
+        strings = [text[i : i + repeats.LENGTH] for i in range(start, start + count)]
+        assert len(set(strings)) == count or row["count"] >= repeats.TWICE
+    assert (rows["count"] < repeats.TWICE).sum() >= 2
 
 
 def test_repeated_and_null_ids(spark):

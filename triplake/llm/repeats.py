@@ -35,6 +35,8 @@ PART = 1 << 18
 BUCKETS = 4096
 BROADCAST_ROWS = 500_000
 CONTENT_BYTES = 4 << 20
+#: Added to a run's count if it may repeat a string in itself.
+TWICE = 128
 #: A run: its key, a hash of its content, its document, its first string and how many there are.
 RUN = np.dtype([("key", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("tie", "<i4"), ("start", "<u4"), ("count", "u1")])
 MARK = "doc long, tie int, start long, count int"
@@ -48,20 +50,27 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
-def _runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Start, count, key and content hash of the runs of strings in ``data``."""
+def _runs(data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, count, key and content hash of the runs of strings in ``data``.
+
+    ``room`` is the number of bytes from each position to the end of its document.
+    """
     strings = len(data) - LENGTH + 1
     sized = {1: _BYTE[data]}
     for span in (1, 2, 4, 8, 16, 32):
         sized[2 * span] = _joined(sized[span][:-span], sized[span][span:])
-    least = _joined(sized[16][: len(data) - GRAM + 1], sized[8][16 : len(data) - 7])
-    least, span = mix(least), 1
+    gram = mix(_joined(sized[16][: len(data) - GRAM + 1], sized[8][16 : len(data) - 7]))
+    least, span = gram, 1
     while 2 * span <= STRINGS:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
     key = np.minimum(least[:strings], least[STRINGS - span :])
-    edges = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    whole = room[:strings] >= LENGTH
+    change = (key[1:] != key[:-1]) | (whole[1:] != whole[:-1]) | (room[1:strings] > room[: strings - 1])
+    edges = np.flatnonzero(np.concatenate([[True], change]))
     counts = np.diff(np.append(edges, strings))
+    twice = _holds_key_twice(gram, least, span, key, edges, counts)[whole[edges]]
+    edges, counts = edges[whole[edges]], counts[whole[edges]]
     # A longer run, as in text that repeats itself, is cut.
     pieces = -(-counts // STRINGS)
     place = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -73,21 +82,47 @@ def _runs(data: np.ndarray) -> tuple[np.ndarray, ...]:
         return _joined(sized[64][at], sized[64][at + LENGTH - 64])
 
     # The first and the last string cover a run's whole content.
-    return start, count, key[start], mix(_joined(string(start), string(last)) + count.astype(np.uint64))
+    content = mix(_joined(string(start), string(last)) + count.astype(np.uint64))
+    return start, count + TWICE * np.repeat(twice, pieces), key[start], content
+
+
+def _holds_key_twice(gram, least, span, key, edges, counts) -> np.ndarray:
+    """Which runs have their key's gram more than once; only these can repeat a string in themselves.
+
+    A gram lies at the start of one of the run's strings, or after its last start. Where all
+    are of the second kind, they are counted unless a neighbour has a larger key: then the
+    gram enters with the run's beginning, or leaves with its end, and is alone.
+    """
+    value, end = key[edges], edges + counts
+    inside = np.add.reduceat((gram[: len(key)] == key).astype(np.int32), edges)
+    room = np.minimum(end, len(least) - 1)
+    after = np.minimum(least[room], least[np.minimum(end + STRINGS - 1 - span, len(least) - 1)]) == value
+    twice = (inside > 1) | ((inside == 1) & after) | (counts > STRINGS)
+    top = np.concatenate([[True], value[:-1] <= value[1:]]) & np.concatenate([value[1:] <= value[:-1], [True]])
+    unclear = np.flatnonzero((inside == 0) & top)
+    for some in np.array_split(unclear, len(unclear) // 4096 + 1):
+        tail = end[some][:, None] + np.arange(STRINGS - 1)
+        twice[some] = (gram[np.minimum(tail, len(gram) - 1)] == value[some][:, None]).sum(axis=1) > 1
+    return twice
 
 
 def runs(docs: list[int], ties: list[int], texts: list[bytes]) -> np.ndarray:
     """All runs of the texts, as an array of ``RUN``."""
-    found = []
-    for doc, tie, text in zip(docs, ties, texts):
-        data = np.frombuffer(text, dtype=np.uint8)
-        for begin in range(0, max(len(data) - LENGTH + 1, 0), PART):
-            start, count, key, content = _runs(data[begin : begin + PART + LENGTH - 1])
-            rows = np.empty(len(start), dtype=RUN)
-            rows["key"], rows["content"], rows["start"], rows["count"] = key, content, start + begin, count
-            rows["doc"], rows["tie"] = doc, tie
-            found.append(rows)
-    return np.concatenate(found) if found else np.empty(0, dtype=RUN)
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    sizes = np.array([len(t) for t in texts], dtype=np.int64)
+    ends = np.cumsum(sizes)
+    found = [np.empty(0, dtype=RUN)]
+    for begin in range(0, max(len(data) - LENGTH + 1, 0), PART):
+        part = data[begin : begin + PART + LENGTH - 1]
+        at = np.arange(begin, begin + len(part))
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(ends, begin, begin + len(part)), prepend=begin))
+        start, count, key, content = _runs(part, ends[owner] - at)
+        rows, own = np.empty(len(start), dtype=RUN), owner[start]
+        rows["key"], rows["content"], rows["count"] = key, content, count
+        rows["start"] = start + begin - (ends[own] - sizes[own])
+        rows["doc"], rows["tie"] = np.array(docs, dtype=np.int64)[own], np.array(ties, dtype=np.int32)[own]
+        found.append(rows)
+    return np.concatenate(found)
 
 
 def in_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +158,7 @@ def _find(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _columns(rows: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
     columns = {
-        "doc": rows["doc"], "tie": rows["tie"], "start": rows["start"].astype(np.int64), "count": rows["count"].astype(np.int32)
+        "doc": rows["doc"], "tie": rows["tie"], "start": rows["start"].astype(np.int64), "count": (rows["count"] % TWICE).astype(np.int32)
     }
     return pa.RecordBatch.from_pydict({n: pa.array(v) for n, v in (columns | more).items()})
 
@@ -141,8 +176,7 @@ def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, first = in_order(np.frombuffer(b"".join(waiting), dtype=RUN))
     group = np.unique(rows["key"], return_inverse=True)[1]
     several = np.bincount(group[first], minlength=1)[group] > 1 if len(rows) else first
-    # A run that is cut from a longer one can repeat a string in itself.
-    several |= rows["count"] == STRINGS
+    several |= rows["count"] >= TWICE
     found = ~first | several
     yield _columns(rows[found], key=np.ascontiguousarray(rows["key"][found]).view(np.int64), open=first[found])
 
