@@ -28,8 +28,8 @@ from triplake.llm.batches import with_computed
 #: How a text is cut into words before merging; merges never cross words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces a task remembers before it starts afresh.
-CACHED_PIECES = 400_000
+#: Encoded pieces, and words, that a task remembers; beyond that, only those of its latest texts.
+CACHED_PIECES = 300_000
 #: Longer words are merged with a heap: the recursive query takes quadratic time in a word's length.
 LONG_WORD = 256
 PART_CHARS = 1 << 20
@@ -156,8 +156,7 @@ class PieceCache:
         met = set().union(*keys)
         new = [k for k in met if k not in self.known]
         if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list(met)
+            self.known = {k: self.known[k] for k in met if k in self.known}
         self.known.update(zip(new, self.encode_pieces([piece_of(k) for k in new])))
         known = self.known
         return [b"".join([known[k] for k in own]) for own in keys]
@@ -169,6 +168,7 @@ class Encoder(PieceCache):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.known_words: dict[str, bytes] = {}
         self.bytes_to_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs, merged = [], []
         for token, rank in ranks.items():
@@ -187,7 +187,9 @@ class Encoder(PieceCache):
         out = [b""] * len(words)
         short = []
         for i, word in enumerate(words):
-            if len(word) > LONG_WORD:
+            if word in self.ranks:
+                out[i] = np.array([self.ranks[word]], dtype="<u4").tobytes()
+            elif len(word) > LONG_WORD:
                 out[i] = np.array(merge_long_word(word, self.ranks), dtype="<u4").tobytes()
             elif word:
                 short.append(i)
@@ -209,9 +211,13 @@ class Encoder(PieceCache):
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Cut the pieces into words and merge each distinct word once."""
         cut = [_WORD.findall(piece) for piece in pieces]
-        distinct = list({w for words in cut for w in words})
-        ids = dict(zip(distinct, self.words([w.encode() for w in distinct])))
-        return [b"".join(ids[w] for w in words) for words in cut]
+        met = {w for words in cut for w in words}
+        new = [w for w in met if w not in self.known_words]
+        if len(self.known_words) + len(new) > CACHED_PIECES:
+            self.known_words = {w: self.known_words[w] for w in met if w in self.known_words}
+        self.known_words.update(zip(new, self.words([w.encode() for w in new])))
+        ids = self.known_words
+        return [ids[words[0]] if len(words) == 1 else b"".join([ids[w] for w in words]) for words in cut]
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
