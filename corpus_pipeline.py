@@ -33,9 +33,15 @@ def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    rows = _numbered(spark, docs, "exact-input")
-    dropped = exact.find_copies(rows, row="_row").where("not kept").select("_row")
-    return rows.join(dropped, "_row", "left_anti").drop("_row")
+    found = Workspace(spark, "exact-found").keep(exact.find_copies(docs))
+    keys = found.groupBy("doc_id", F.col("text_sha256").alias("_sha")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    gone = keys.where("not kept").alias("g")
+    rows = docs.withColumn("_sha", F.sha2(F.encode(exact.lower_ascii(F.col("text")), "UTF-8"), 256)).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("g.doc_id")) & (F.col("d._sha") == F.col("g._sha"))
+    kept = rows.join(gone, same, "left_anti")
+    if not keys.where("kept and n > 1").isEmpty():  # rows that repeat both id and text
+        kept = kept.dropDuplicates(["doc_id", "_sha"])
+    return kept.drop("_sha")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
