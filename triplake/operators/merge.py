@@ -47,7 +47,7 @@ def upsert(
     """
     cols = target.columns
     order = [c for c in source_order if c not in cols]
-    if not null_safe and order:
+    if not null_safe and source_order:
         source = keep_latest(source.select(*cols, *order), keys, list(source_order))
     types = {f.name: f.dataType for f in source.schema.fields}
     target_side = target.withColumns({c: F.lit(None).cast(types[c]) for c in order}).withColumn(_ORIGIN, F.lit(0))

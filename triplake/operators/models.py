@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from triplake.functions.timecols import cut_to_hour
 
-NUMERIC = ("trip_distance", "duration_min", "distance_x_rate")
+NUMERIC = ("distance_feature", "duration_feature", "distance_x_rate")
 CATEGORICAL = ("rate_code", "pickup_hour", "pickup_dow")
 
 
@@ -26,23 +26,25 @@ def trip_features(trips: DataFrame) -> DataFrame:
     """Model inputs from gold trips carrying their raw distance, rate code and zones.
 
     ``trips`` needs ``pickup_datetime``, ``dropoff_datetime``, ``trip_distance`` and
-    ``RatecodeID``. Missing or unknown values map to fixed codes, never to NULL.
+    ``RatecodeID``. Missing or unknown values map to fixed codes, never to NULL. The features
+    for distance and duration are held within 200 miles and 240 minutes, so that input errors
+    don't bend the fit; the trip's own columns stay as recorded.
     """
     p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
     seconds = F.timestamp_diff("SECOND", p, d)
     rate = F.col("RatecodeID").cast(T.IntegerType())
     rate_code = F.when(rate.between(1, 6), rate).otherwise(F.lit(0)).cast(T.DoubleType())
     distance = F.coalesce(F.col("trip_distance"), F.lit(0.0))
-    duration = F.least(F.greatest(F.coalesce(seconds / 60.0, F.lit(0.0)), F.lit(0.0)), F.lit(240.0))
     return trips.withColumns(
         {
-            "trip_distance": F.least(F.greatest(distance, F.lit(0.0)), F.lit(200.0)),
-            "duration_min": duration,
+            "duration_min": seconds / 60.0,
+            "distance_feature": F.least(F.greatest(distance, F.lit(0.0)), F.lit(200.0)),
+            "duration_feature": F.least(F.greatest(F.coalesce(seconds / 60.0, F.lit(0.0)), F.lit(0.0)), F.lit(240.0)),
             "rate_code": rate_code,
             "pickup_hour": F.hour(p).cast(T.DoubleType()),
             "pickup_dow": F.dayofweek(p).cast(T.DoubleType()),
         }
-    ).withColumn("distance_x_rate", F.col("trip_distance") * (F.col("rate_code") == 1).cast(T.DoubleType()))
+    ).withColumn("distance_x_rate", F.col("distance_feature") * (F.col("rate_code") == 1).cast(T.DoubleType()))
 
 
 def fare_pipeline(label: str = "total_amount") -> Pipeline:

@@ -46,12 +46,12 @@ def approx_distinct(
 ) -> DataFrame:
     """Exact row count and approximate distinct ``key`` count per group.
 
-    ``lg_config_k`` = 14 gives about 0.8 % standard error on large groups; small groups
-    are counted exactly by the sketch.
+    ``lg_config_k`` = 14 gives about 0.8 % standard error on large groups; groups with up to
+    2**14 distinct keys are counted exactly, as the sketch then holds every key's hash.
     """
     return df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(key_fingerprint(key), lg_config_k))
+        F.theta_sketch_estimate(F.theta_sketch_agg(key_fingerprint(key), lg_config_k))
         .cast(T.LongType())
         .alias("approx_keys"),
     )

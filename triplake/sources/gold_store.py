@@ -68,7 +68,7 @@ def _write(rows: DataFrame, path: str) -> None:
     (
         with_gold_partitions(rows.select(*GOLD_COLUMNS))
         .hint("rebalance", *GOLD_PARTITIONS)
-        .write.mode("errorifexists")
+        .write.mode("append")  # the folder may exist, as long as it holds no partitions
         .partitionBy(*GOLD_PARTITIONS)
         .parquet(path)
     )

@@ -84,14 +84,17 @@ def gold_upsert(
     gold_root: str,
     checkpoint: str,
     fleets: Sequence[str],
-    wanted: Sequence[Batch],
-    pickup_range: tuple[str, str] = DEFAULT_RANGE,
+    wanted: Sequence[Batch] | None = None,
+    pickup_range: tuple[str, str] | None = DEFAULT_RANGE,
     reports: Sequence = (),
     available_now: bool = True,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Start the stream that keeps gold (and ``reports``) current as raw files land.
 
+    ``wanted`` limits the batches and ``pickup_range`` the pickup times; rows outside are passed
+    over for good, so a stream that is to take in future months needs None for both.
+
     ``files_per_trigger`` bounds each micro-batch; raise it to catch up on a backlog in
     fewer, larger upserts (batches within a micro-batch are still ranked by batch).
     """
@@ -99,7 +102,7 @@ def gold_upsert(
         conformed_fleet(
             raw_stream(spark, raw_root, fleet, files_per_trigger=files_per_trigger),
             fleet,
-            [b for b in wanted if b.fleet == fleet],
+            None if wanted is None else [b for b in wanted if b.fleet == fleet],
             pickup_range,
         )
         for fleet in fleets

@@ -9,10 +9,19 @@ a restarted query continues after the last committed file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """``rows`` read from landed files, with the path of their file below the raw folder."""
+    if "source_file" in rows.columns:
+        return rows
+    tail = r"([^/]+/[0-9]{4}/[0-9]{2}/[^/]+)$"
+    return rows.withColumn("source_file", F.regexp_extract("_metadata.file_path", tail, 1))
+
+
 def raw_file_glob(raw_root: str, fleet: str) -> str:
     return f"{raw_root.rstrip('/')}/{fleet}/*/*/"
 
@@ -28,10 +37,12 @@ def raw_stream(
 
     Without ``schema`` the schema of the files present at start is used; a stream must
     keep one schema, so a fleet whose columns change needs a new query (and checkpoint).
+    Published files have no ``source_file`` column; it is then taken from the file's path.
     """
     path = raw_file_glob(raw_root, fleet)
     schema = schema or spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return with_source_file(rows)
 
 
 def start(stream: DataFrame, handle_batch, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
