@@ -15,7 +15,8 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Iterable, Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 import duckdb
 import numpy as np
@@ -224,6 +225,17 @@ def _connect() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "preserve_insertion_order": False})
 
 
+_MADE: dict[str, PieceCache] = {}
+
+
+def reused(job: str, make: Callable[[], PieceCache]) -> PieceCache:
+    """The encoder that an earlier task of ``job`` left in this worker process, or a new one."""
+    if job not in _MADE:
+        _MADE.clear()
+        _MADE[job] = make()
+    return _MADE[job]
+
+
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``df`` with column ``ids``: the tokens of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -231,12 +243,11 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
     Repeated rows are encoded alike; other columns pass unchanged, except that one named
     ``ids`` is replaced. Texts of any length are encoded whole.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ranks)
+    shared, job = df.sparkSession.sparkContext.broadcast(ranks), uuid.uuid4().hex
 
     def compute(slices: Iterable[pa.RecordBatch]):
-        encoder = None
         for piece in slices:
-            encoder = encoder or Encoder(shared.value)
+            encoder = reused(job, lambda: Encoder(shared.value))
             yield [pa.array(encoder.texts(piece.column(text).to_pylist()), pa.binary())]
 
     return with_computed(df, text, {ids: "binary"}, compute)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import struct
+import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from triplake.llm.batches import slices
-from triplake.llm.bpe import PieceCache
+from triplake.llm.bpe import PieceCache, reused
 
 BLOCK = 4096
 PERCENTILE = 95
@@ -101,13 +102,13 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int, text: str =
     ``definition`` is the JSON of a tokenizer. Null and empty texts have the end id only. Rows
     are ordered by doc_id, null first; rows that repeat an id stay apart, ordered by text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared, job = docs.sparkSession.sparkContext.broadcast(definition), uuid.uuid4().hex
     end = np.array([end_id], dtype="<u4").tobytes()
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     ordered = docs.select("doc_id", F.col(text).alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
 
     def encode(batches: Iterable[pa.RecordBatch]):
-        part, number, encoder = TaskContext.get().partitionId(), 0, None
+        part, number = TaskContext.get().partitionId(), 0
         names: list[int | None] = []
         ids: list[bytes] = []
         held = 0
@@ -122,7 +123,7 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int, text: str =
              ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("packed", pa.binary())]
         )
         for piece in slices(batches, "text"):
-            encoder = encoder or LibraryEncoder(shared.value)
+            encoder = reused(job, lambda: LibraryEncoder(shared.value))
             for name, found in zip(piece.column("doc_id").to_pylist(), encoder.texts(piece.column("text").to_pylist())):
                 names.append(name)
                 ids.append(found + end)
