@@ -64,7 +64,7 @@ def _store_silver(spark, silver_root):
                 f"VendorID {vendor_type}, passenger_count {passenger_type}, total_amount double, "
                 f"{prefix}_pickup_datetime timestamp_ntz, {prefix}_dropoff_datetime timestamp_ntz, trip_name string",
             ).withColumn("dt_ingestion_utc", F.lit("2023-07-01 00:00:00"))
-            silver_store.replace_batch(spark, df, silver_root, Batch(fleet, 2023, month), f"edge-{fleet}-{month}")
+            silver_store.replace_batch(spark, df, silver_root, Batch(fleet, 2023, month))
 
 
 def _gold(spark, null_safe=True, loads=1):

@@ -12,9 +12,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from triplake.plans.loads import load_gold, load_silver_files
-from triplake.schema import Batch
+from triplake.schema import GOLD_PARTITIONS, Batch
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import Files, run_folder
+from triplake.sources.versions import VersionedTable
 
 RUN_TS = datetime(2023, 7, 1, tzinfo=timezone.utc)
 SCHEMA = (
@@ -65,9 +66,9 @@ def test_silver_keeps_nested_columns_and_gold_drops_them(spark):
 def test_empty_new_version_empties_only_that_batch(spark):
     root = f"{run_folder(spark, 'empty')}/silver"
     jan, feb = Batch("yellow", 2023, 1), Batch("yellow", 2023, 2)
-    silver_store.replace_batch(spark, _trips(spark, 1, 3), root, jan, "a")
-    silver_store.replace_batch(spark, _trips(spark, 2, 4), root, feb, "b")
-    silver_store.replace_batch(spark, _trips(spark, 1, 0), root, jan, "c")
+    silver_store.replace_batch(spark, _trips(spark, 1, 3), root, jan)
+    silver_store.replace_batch(spark, _trips(spark, 2, 4), root, feb)
+    silver_store.replace_batch(spark, _trips(spark, 1, 0), root, jan)
     assert silver_store.read_batch(spark, root, jan).count() == 0
     assert silver_store.read_batch(spark, root, feb).count() == 4
 
@@ -79,13 +80,13 @@ def test_reload_leaves_other_partitions_files_alone_and_deletes_nothing(spark):
     load_silver_files(spark, f"{root}/raw", f"{root}/silver", ("yellow",), (2023,), (1, 2), RUN_TS)
     load_gold(spark, f"{root}/silver", f"{root}/gold", ("yellow",), months=(1, 2), run_ts=RUN_TS)
     files = Files(spark)
-    feb = gold_store.partition_folder(f"{root}/gold", "yellow", 2023, 2)
+    feb = gold_store.partition_folder(spark, f"{root}/gold", ("yellow", 2023, 2))
     before = {f: files.modified_ms(f) for f in files.data_files(feb)}
 
     # A new version of January without its first trip, and with new amounts.
     jan = _trips(spark, 1, 5, amount=50.0).where(F.col("total_amount") > 50.0)
     silver_store.replace_batch(
-        spark, jan.withColumn("dt_ingestion_utc", F.lit("x")), f"{root}/silver", Batch("yellow", 2023, 1), "v2"
+        spark, jan.withColumn("dt_ingestion_utc", F.lit("x")), f"{root}/silver", Batch("yellow", 2023, 1)
     )
     later = datetime(2023, 7, 2, tzinfo=timezone.utc)
     load_gold(spark, f"{root}/silver", f"{root}/gold", ("yellow",), months=(1,), run_ts=later)
@@ -126,24 +127,19 @@ def test_compaction_merges_fragmented_partitions_and_keeps_every_row(spark, data
     root = run_folder(spark, "compact")
     gold = jobs.gold(spark, f"{data_dir}/sf0.001").where(F.col("fleet") == "yellow")
     # Fragment the table on purpose: twelve tasks each write a file into every partition.
-    (
-        with_gold_partitions(gold)
-        .repartition(12)
-        .write.partitionBy("fleet", "pickup_year", "pickup_month")
-        .parquet(f"{root}/gold")
-    )
+    VersionedTable(spark, f"{root}/gold").replace(with_gold_partitions(gold).repartition(12), GOLD_PARTITIONS)
     before_rows = sorted((tuple(r) for r in gold_store.read(spark, f"{root}/gold").collect()), key=repr)
     parts = gold_store.stored_partitions(spark, f"{root}/gold")
     before = {p: gold_store.data_file_count(spark, f"{root}/gold", p) for p in parts}
     assert min(before.values()) > 1
 
-    done = gold_store.compact(spark, f"{root}/gold", run_folder(spark, "compact-scratch"))
+    done = gold_store.compact(spark, f"{root}/gold")
     after = {p: gold_store.data_file_count(spark, f"{root}/gold", p) for p in parts}
     assert set(done) == set(parts)
     assert all(after[p] < before[p] for p in parts)
     assert sorted((tuple(r) for r in gold_store.read(spark, f"{root}/gold").collect()), key=repr) == before_rows
     # Already compact: nothing is rewritten the second time.
-    assert gold_store.compact(spark, f"{root}/gold", run_folder(spark, "compact-scratch")) == {}
+    assert gold_store.compact(spark, f"{root}/gold") == {}
 
 
 def test_resume_redoes_only_listed_batches_in_stage_order(spark, data_dir):
@@ -192,3 +188,78 @@ def test_reading_a_missing_raw_batch_is_reported(spark, data_dir):
     assert read_raw_batch(tables, Batch("yellow", 2023, 1)).count() > 0
     with pytest.raises(MissingBatch):
         read_raw_batch(tables, Batch("green", 2023, 4))
+
+
+def _store_months(spark, silver_root, months):
+    for month in months:
+        df = _trips(spark, month, 3).withColumn("dt_ingestion_utc", F.lit("x"))
+        silver_store.replace_batch(spark, df, silver_root, Batch("yellow", 2023, month))
+
+
+def _damage(spark, silver_root, batch):
+    """Overwrite a stored batch's files with bytes that are not Parquet (made up for the test)."""
+    for path in Files(spark).data_files(silver_store.batch_folder(spark, silver_root, batch)):
+        with open(path.replace("file:", "", 1), "wb") as f:
+            f.write(b"not a parquet file")
+
+
+def test_gold_load_passes_an_unreadable_batch_and_restarts_it_without_losing_corrections(spark):
+    root = run_folder(spark, "recover")
+    silver, gold = f"{root}/silver", f"{root}/gold"
+    feb = Batch("yellow", 2023, 2)
+    _store_months(spark, silver, (1, 2))
+    # March sends February's first trip again with another amount.
+    again = _trips(spark, 2, 1, amount=99.0).withColumn("dt_ingestion_utc", F.lit("x"))
+    silver_store.replace_batch(spark, again, silver, Batch("yellow", 2023, 3))
+    _damage(spark, silver, feb)
+
+    first = load_gold(spark, silver, gold, ("yellow",), months=(1, 2, 3, 4), run_ts=RUN_TS)
+    assert {r.batch_month: (r.status, r.row_count) for r in first.collect()} == {
+        1: ("loaded", 3), 2: ("failed", None), 3: ("loaded", 1), 4: ("missing", 0),
+    }
+    assert gold_store.read(spark, gold).count() == 4
+
+    _store_months(spark, silver, (2,))
+    load_gold(spark, silver, gold, run_ts=RUN_TS, only=[feb], keep_corrections=True)
+    amounts = gold_store.read(spark, gold).where(F.month("pickup_datetime") == 2).select("total_amount")
+    assert sorted(r[0] for r in amounts.collect()) == [11.0, 12.0, 99.0]
+
+
+def test_a_batch_without_rows_in_range_is_loaded_and_gold_may_start_empty(spark):
+    root = run_folder(spark, "out-of-range")
+    _store_months(spark, f"{root}/silver", (7,))
+    for _ in range(2):
+        report = load_gold(spark, f"{root}/silver", f"{root}/gold", ("yellow",), months=(7,), run_ts=RUN_TS)
+        assert [(r.status, r.row_count) for r in report.collect()] == [("loaded", 0)]
+    assert gold_store.read(spark, f"{root}/gold").count() == 0
+
+
+def test_open_readers_and_earlier_versions_survive_an_upsert_until_they_are_vacuumed(spark):
+    from datetime import timedelta
+
+    from triplake.plans.maintenance import vacuum
+
+    root = run_folder(spark, "versions")
+    silver, gold = f"{root}/silver", f"{root}/gold"
+    _store_months(spark, silver, (1, 2))
+    load_gold(spark, silver, gold, ("yellow",), months=(1,), run_ts=RUN_TS)
+    first, reader = gold_store.version(spark, gold), gold_store.read(spark, gold)
+    more = _trips(spark, 1, 5, amount=50.0).withColumn("dt_ingestion_utc", F.lit("x"))
+    silver_store.replace_batch(spark, more, silver, Batch("yellow", 2023, 1))
+    load_gold(spark, silver, gold, ("yellow",), months=(1, 2), run_ts=RUN_TS)
+    assert reader.count() == 3 and gold_store.read(spark, gold, first).count() == 3
+    assert gold_store.read(spark, gold).count() == 8
+
+    assert vacuum(spark, {"gold": gold}).count() == 0  # nothing is past seven days
+    removed = vacuum(spark, {"gold": gold}, timedelta(0)).collect()
+    assert [(r.partition, r.removed) for r in removed] == [("fleet=yellow/pickup_year=2023/pickup_month=1", True)]
+    assert gold_store.read(spark, gold).count() == 8
+
+
+def test_a_fleet_without_a_table_does_not_stop_the_others(spark, data_dir):
+    from triplake.plans.loads import load_silver
+    from triplake.sources.tables import LakeTables
+
+    root = run_folder(spark, "no-table")
+    report = load_silver(spark, LakeTables(spark, f"{data_dir}/sf0.001"), f"{root}/silver", ("yellow", "boats"), months=(1,))
+    assert {r.fleet: r.status for r in report.collect()} == {"yellow": "loaded", "boats": "missing"}

@@ -3,44 +3,59 @@
 ``load_silver`` stamps the chosen raw batches and stores each as its own silver batch.
 ``load_gold`` conforms, checks, filters and deduplicates the chosen silver batches in one
 plan and creates or upserts gold. Both return a per-batch report DataFrame instead of
-printing and swallowing errors: a missing or rejected batch is reported and the others
-still load.
+printing and swallowing errors: a missing, unreadable or rejected batch is reported and the
+others still load. A report holds the counts of its run, whatever is loaded later.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from triplake.operators.quality import missing_columns
-from triplake.operators.transforms import conform, in_range, project_gold, stamp, stamp_update, union_by_name
+from triplake.operators.transforms import (
+    conform,
+    in_range,
+    project_gold,
+    stamp,
+    stamp_update,
+    union_by_name,
+    with_gold_partitions,
+)
 from triplake.plans.gold import BATCH_ORDER
 from triplake.schema import (
     DEFAULT_FLEETS,
     DEFAULT_MONTHS,
     DEFAULT_RANGE,
     DEFAULT_YEARS,
+    TRIP_KEY,
     Batch,
     batches,
     required_columns,
 )
 from triplake.sources import gold_store, silver_store
-from triplake.sources.storage import run_folder
 from triplake.sources.tables import LakeTables, RawFiles, select_batches, with_batch
 
+log = logging.getLogger(__name__)
+
 REPORT_SCHEMA = "fleet string, batch_year int, batch_month int, stage string, status string, row_count bigint"
 
 
-def _batch_frame(spark: SparkSession, wanted: Sequence[Batch], stage: str, status: dict | None = None) -> DataFrame:
-    rows = [(b.fleet, b.year, b.month, stage, (status or {}).get(b)) for b in wanted]
-    return spark.createDataFrame(
-        rows, "fleet string, batch_year int, batch_month int, stage string, fixed_status string"
-    )
+def _report(
+    spark: SparkSession, wanted: Sequence[Batch], stage: str, status: Mapping[Batch, str], counts: Mapping[Batch, int]
+) -> DataFrame:
+    """One row per batch: its fixed ``status``, else loaded with its rows (0 when none counted)."""
+    none = {"missing": 0}
+    rows = [
+        (b.fleet, b.year, b.month, stage, status.get(b, "loaded"), none.get(status[b]) if b in status else counts.get(b, 0))
+        for b in wanted
+    ]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def load_silver(
@@ -58,30 +73,34 @@ def load_silver(
     Batches are every (fleet, year, month) of the lists, or exactly ``only`` when given.
 
     Every raw column and value is kept, repeated rows included. A batch with no raw rows
-    is reported missing and leaves silver as it was. One Spark job writes all batches of
-    a fleet; the fleets' jobs are independent (disjoint folders) and are submitted
-    together, so a small fleet does not leave the cluster idle while it runs. Returns
+    is reported missing and leaves silver as it was, as are all batches of a fleet without a
+    raw table; a fleet whose table can't be read is reported failed. One Spark job writes all
+    batches of a fleet; the fleets' jobs are submitted together, so a small fleet does not
+    leave the cluster idle. Returns
     ``(fleet, batch_year, batch_month, stage, status, row_count)``.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
-    run_id = run_folder(spark, "silver").rsplit("/", 1)[1]
     wanted = list(only) if only is not None else batches(fleets, years, months)
     fleets = list(dict.fromkeys(b.fleet for b in wanted))
-    if not fleets:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-
-    def store(fleet: str) -> DataFrame:
-        raw = select_batches(tables.trips(fleet), [b for b in wanted if b.fleet == fleet])
-        silver_store.replace_batches(spark, with_batch(stamp(raw, run_ts)), fleet, silver_root, f"{run_id}-{fleet}")
-        return (
-            with_batch(raw.select("source_file"))
-            .groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
 
+    def store(fleet: str) -> tuple[dict[Batch, str], dict[Batch, int]]:
+        chosen = [b for b in wanted if b.fleet == fleet]
+        if not tables.has_trips(fleet):
+            return dict.fromkeys(chosen, "missing"), {}
+        try:
+            raw = select_batches(tables.trips(fleet), chosen)
+            counts = silver_store.replace_batches(spark, with_batch(stamp(raw, run_ts)), fleet, silver_root)
+        except Exception as error:
+            log.warning("silver load of fleet %s failed: %s", fleet, error)
+            return dict.fromkeys(chosen, "failed"), {}
+        return {b: "missing" for b in chosen if b not in counts}, counts
+
+    status, counts = {}, {}
     with ThreadPoolExecutor(max_workers=max(1, len(fleets))) as pool:
-        counts = list(pool.map(store, fleets))
-    return _report(_batch_frame(spark, wanted, "silver"), union_by_name(counts))
+        for fleet_status, fleet_counts in pool.map(store, fleets):
+            status |= fleet_status
+            counts |= fleet_counts
+    return _report(spark, wanted, "silver", status, counts)
 
 
 def load_silver_files(
@@ -102,49 +121,27 @@ def load_silver_files(
     run_ts = run_ts or datetime.now(timezone.utc)
     raw = RawFiles(spark, raw_root)
     wanted = batches(fleets, years, months)
-    run_id = run_folder(spark, "silver-files").rsplit("/", 1)[1]
-    failed: dict[Batch, str] = {}
-    counts = []
+    status: dict[Batch, str] = {}
+    counts: dict[Batch, int] = {}
 
-    def store(frame: DataFrame | None, tag: str) -> None:
+    def store(fleet: str, frame: DataFrame | None) -> None:
         if frame is None:
             raise ValueError("unreadable raw file")
-        silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root, f"{run_id}-{tag}")
-        n = with_batch(frame.select("source_file")).groupBy(F.lit(fleet).alias("fleet"), "batch_year", "batch_month")
-        # Counted right after the write (one row per batch), so the report describes the
-        # files as they were loaded even if they are replaced later.
-        counts.append(spark.createDataFrame(n.agg(F.count(F.lit(1)).alias("n")).collect(), COUNT_SCHEMA))
+        counts.update(silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root))
 
     for fleet in fleets:
-        for i, (group, frame) in enumerate(raw.batch_groups(fleet, wanted)):
+        for group, frame in raw.batch_groups(fleet, wanted):
             try:
-                store(frame, f"{fleet}-{i}")
+                store(fleet, frame)
             except Exception:
                 for b in group:
                     try:
-                        store(raw.batch_frame(b), f"{fleet}-{i}-{b.month_str}")
-                    except Exception:
-                        failed[b] = "failed"
-    counts = counts or [spark.createDataFrame([], COUNT_SCHEMA)]
-    return _report(_batch_frame(spark, wanted, "silver", failed), union_by_name(counts))
-
-
-COUNT_SCHEMA = "fleet string, batch_year int, batch_month int, n bigint"
-
-
-def _report(batch_rows: DataFrame, counts: DataFrame) -> DataFrame:
-    keys = ["fleet", "batch_year", "batch_month"]
-    joined = batch_rows.join(counts, keys, "left")
-    status = F.coalesce(
-        F.col("fixed_status"), F.when(F.col("n") > 0, F.lit("loaded")).otherwise(F.lit("missing"))
-    )
-    count = (
-        F.when(status == "failed", F.lit(None))
-        .when(status == "missing", F.lit(0))
-        .otherwise(F.col("n"))
-        .cast(T.LongType())
-    )
-    return joined.select(*keys, "stage", status.alias("status"), count.alias("row_count"))
+                        store(fleet, raw.batch_frame(b))
+                    except Exception as error:
+                        log.warning("silver load of %s failed: %s", b.raw_path, error)
+                        status[b] = "failed"
+    status |= {b: "missing" for b in wanted if b not in counts and b not in status}
+    return _report(spark, wanted, "silver", status, counts)
 
 
 def conformed_silver(
@@ -187,6 +184,7 @@ def load_gold(
     null_safe: bool = True,
     only: Sequence[Batch] | None = None,
     on_error: str = "skip",
+    keep_corrections: bool = False,
 ) -> DataFrame:
     """Consolidate the chosen silver batches into gold; the latest batch wins.
 
@@ -195,25 +193,84 @@ def load_gold(
     of the partitions they touch. Returns the per-batch report (stage ``gold``):
     ``loaded`` with the in-range rows before deduplication, ``missing`` or ``failed``.
     With ``on_error="raise"`` a missing or failed batch stops the load before gold is
-    touched; with ``"skip"`` (the default) it is reported and the others load.
+    touched; with ``"skip"`` (the default) it is reported and the others load. When the load
+    fails, each batch is read by itself to find those that can't be read, and the rest is
+    loaded.
+
+    A batch that is loaded after later months would put its older values back. With
+    ``keep_corrections`` the fleet's later stored batches keep the keys they share with it.
     """
     if on_error not in ("skip", "raise"):
         raise ValueError("on_error must be 'skip' or 'raise'")
     run_ts = run_ts or datetime.now(timezone.utc)
     wanted = list(only) if only is not None else batches(fleets, years, months)
-    rows, status = conformed_silver(spark, silver_root, wanted, pickup_range)
-    if status and on_error == "raise":
-        raise RuntimeError(f"batches not loadable: {sorted((b.raw_path, s) for b, s in status.items())}")
-    report_rows = _batch_frame(spark, wanted, "gold", status)
-    if rows is None:
-        empty = spark.createDataFrame([], "fleet string, batch_year int, batch_month int, n bigint")
-        return _report(report_rows, empty)
-    incoming = stamp_update(rows, run_ts)
+    later = _later_batches(spark, silver_root, wanted) if keep_corrections else []
+    _, status = conformed_silver(spark, silver_root, wanted, pickup_range)
+
+    def refuse_partial_load() -> None:
+        if status and on_error == "raise":
+            raise RuntimeError(f"batches not loadable: {sorted((b.raw_path, s) for b, s in status.items())}")
+
+    def store() -> dict[Batch, int]:
+        usable = [b for b in wanted if b not in status]
+        if not usable:
+            return {}
+        return _upsert_batches(spark, silver_root, gold_root, usable, later, run_ts, pickup_range, null_safe)
+
+    refuse_partial_load()
+    try:
+        counts = store()
+    except Exception as error:
+        usable = [b for b in wanted if b not in status]
+        broken = [b for b in usable + later if not silver_store.readable(spark, silver_root, b)]
+        if not broken:
+            raise
+        log.warning("gold load without unreadable batches %s: %s", [b.raw_path for b in broken], error)
+        status |= {b: "failed" for b in broken if b in usable}
+        refuse_partial_load()
+        later = [b for b in later if b not in broken]
+        counts = store()
+    return _report(spark, wanted, "gold", status, counts)
+
+
+def _later_batches(spark: SparkSession, silver_root: str, wanted: Sequence[Batch]) -> list[Batch]:
+    """Stored batches of the same fleets that follow the first of ``wanted`` and aren't in it."""
+    first = {b.fleet: min((o.year, o.month) for o in wanted if o.fleet == b.fleet) for b in wanted}
+    stored = silver_store.stored_batches(spark, silver_root)
+    return [b for b in stored if b.fleet in first and (b.year, b.month) > first[b.fleet] and b not in wanted]
+
+
+def _upsert_batches(
+    spark: SparkSession,
+    silver_root: str,
+    gold_root: str,
+    usable: Sequence[Batch],
+    later: Sequence[Batch],
+    run_ts: datetime,
+    pickup_range: tuple[str, str] | None,
+    null_safe: bool,
+) -> dict[Batch, int]:
+    """Upsert batches into gold; returns their rows in range, before deduplication.
+
+    One small aggregate over the pickup times gives both these counts and the partitions to
+    merge, so silver is read twice.
+    """
+    rows, _ = conformed_silver(spark, silver_root, usable, pickup_range)
+    groups = ["fleet", "batch_year", "batch_month", "pickup_year", "pickup_month"]
+    counts: Counter[Batch] = Counter()
+    parts = set()
+    for r in with_gold_partitions(rows).groupBy(*groups).count().collect():
+        counts[Batch(r.fleet, r.batch_year, r.batch_month)] += r["count"]
+        parts.add((r.fleet, r.pickup_year, r.pickup_month))
+    newer, _ = conformed_silver(spark, silver_root, later, pickup_range)
+    if newer is not None:
+        keys = rows.select(*[rows[k].alias(f"_{k}") for k in TRIP_KEY])
+        same = [newer[k].eqNullSafe(keys[f"_{k}"]) for k in TRIP_KEY]
+        rows = rows.unionByName(newer.join(keys, same, "left_semi"))
     gold_store.write_or_upsert(
-        spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe, order=BATCH_ORDER
+        spark, stamp_update(rows, run_ts), gold_root, null_safe, order=BATCH_ORDER, parts=sorted(parts, key=gold_store.partition)
     )
-    counts = rows.groupBy("fleet", "batch_year", "batch_month").agg(F.count(F.lit(1)).alias("n"))
-    return _report(report_rows, counts)
+    return counts
 
 
 def replay_batch_by_batch(
@@ -236,9 +293,7 @@ def replay_batch_by_batch(
         if rows is None:
             continue
         incoming = stamp_update(rows, run_ts or datetime.now(timezone.utc))
-        gold_store.write_or_upsert(
-            spark, incoming, gold_root, run_folder(spark, "gold-upsert"), null_safe, order=BATCH_ORDER
-        )
+        gold_store.write_or_upsert(spark, incoming, gold_root, null_safe, order=BATCH_ORDER)
 
 
 STAGE_ORDER = ("ingest", "raw_to_silver", "silver_to_gold")
@@ -251,14 +306,16 @@ def resume(
     silver_root: str,
     gold_root: str,
     run_ts: datetime | None = None,
+    land: Callable[[Sequence[Batch]], Mapping[Batch, str]] | None = None,
 ) -> DataFrame:
     """Redo the batches a restart plan lists, stage by stage, and report them.
 
     ``plan`` has the columns of ``sources.manifest.resume_plan``: one row per batch whose
     last attempt in a stage did not succeed (a list bounded by fleets x months, read on
-    the driver). ``raw_to_silver`` batches are stored again from the raw tables, then
-    ``silver_to_gold`` batches are upserted into gold. ``ingest`` batches need the
-    source host and are left to ``sources.landing``; they are not in the report.
+    the driver). ``ingest`` batches are given to ``land``, which fetches their files and returns
+    each batch's status; without it they are reported ``pending``. ``raw_to_silver`` batches
+    are stored again from the raw tables, then ``silver_to_gold`` batches are upserted into
+    gold, where corrections from later months stay.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     todo: dict[str, list[Batch]] = {s: [] for s in STAGE_ORDER}
@@ -266,10 +323,17 @@ def resume(
         if r.stage in todo:
             todo[r.stage].append(Batch(r.fleet, int(r.batch_year), int(r.batch_month)))
     reports = []
+    if todo["ingest"]:
+        wanted = sorted(todo["ingest"], key=_order)
+        landed = land(wanted) if land else {}
+        rows = [(b.fleet, b.year, b.month, "ingest", landed.get(b, "pending"), None) for b in wanted]
+        reports.append(spark.createDataFrame(rows, REPORT_SCHEMA))
     if todo["raw_to_silver"]:
-        reports.append(load_silver(spark, tables, silver_root, run_ts=run_ts, only=sorted(todo["raw_to_silver"], key=_order)))
+        wanted = sorted(todo["raw_to_silver"], key=_order)
+        reports.append(load_silver(spark, tables, silver_root, run_ts=run_ts, only=wanted))
     if todo["silver_to_gold"]:
-        reports.append(load_gold(spark, silver_root, gold_root, run_ts=run_ts, only=sorted(todo["silver_to_gold"], key=_order)))
+        wanted = sorted(todo["silver_to_gold"], key=_order)
+        reports.append(load_gold(spark, silver_root, gold_root, run_ts=run_ts, only=wanted, keep_corrections=True))
     return union_by_name(reports) if reports else spark.createDataFrame([], REPORT_SCHEMA)
 
 

@@ -1,47 +1,31 @@
-"""Retention report for the lake's history and leftover staging folders.
-
-Every swap keeps the folder it replaced under ``{table}/_history/{run}/``, and a run that
-died mid-way can leave ``_staging`` folders behind. ``history_report`` lists both with
-their age, marking those older than the retention period. Removing them is left to the
-operator (or the storage's own lifecycle rules): the library deletes only what it made
-in the same run.
-"""
+"""Removal of earlier table versions past their retention period."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.sources.storage import Files
+from triplake.sources.versions import VersionedTable
 
-REPORT_SCHEMA = (
-    "layer string, kind string, path string, run string, modified timestamp, age_hours double, past_retention boolean"
-)
+REPORT_SCHEMA = "layer string, run string, partition string, removed boolean"
 
 
-def history_report(
+def vacuum(
     spark: SparkSession,
     layers: dict[str, str],
     retention: timedelta = timedelta(days=7),
     now: datetime | None = None,
 ) -> DataFrame:
-    """Earlier versions and leftover staging folders of each layer root in ``layers``.
+    """Remove what no version within the retention period needs, and report it.
 
-    ``layers`` maps a layer name (``silver``, ``gold``, ...) to its root folder. Only
-    folder metadata is listed; no data file is opened.
+    ``layers`` maps a layer name (``silver``, ``gold``, ...) to its root folder. Current rows
+    always stay. Only folders that this process wrote are removed; those of other processes
+    are reported with ``removed`` false, for the storage's own lifecycle rules.
     """
-    files = Files(spark)
-    now = now or datetime.now(timezone.utc)
-    rows = []
-    for layer, root in layers.items():
-        for kind in ("_history", "_staging"):
-            base = f"{root.rstrip('/')}/{kind}"
-            for run in files.children(base):
-                path = f"{base}/{run}"
-                modified = datetime.fromtimestamp(files.modified_ms(path) / 1000, timezone.utc)
-                age = (now - modified).total_seconds() / 3600
-                rows.append(
-                    (layer, kind.strip("_"), path, run, modified.replace(tzinfo=None), age, age >= retention.total_seconds() / 3600)
-                )
+    rows = [
+        (layer, run, part, removed)
+        for layer, root in layers.items()
+        for run, part, removed in VersionedTable(spark, root).vacuum(retention, now)
+    ]
     return spark.createDataFrame(rows, REPORT_SCHEMA)

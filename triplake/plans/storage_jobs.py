@@ -16,7 +16,7 @@ from triplake.operators.transforms import conform, union_by_name
 from triplake.plans import jobs
 from triplake.plans.jobs import JOB_RUN_TS
 from triplake.plans.loads import load_gold, load_silver, replay_batch_by_batch
-from triplake.plans.maintenance import history_report
+from triplake.plans.maintenance import vacuum
 from triplake.schema import DEFAULT_FLEETS, GOLD_FLEETS, Batch, batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
@@ -131,7 +131,7 @@ def compact_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     silver_root, gold_root = _lake(spark, "compact-gold")
     _silver(spark, tables_dir, silver_root)
     replay_batch_by_batch(spark, silver_root, gold_root, DEFAULT_FLEETS, run_ts=JOB_RUN_TS, null_safe=True)
-    gold_store.compact(spark, gold_root, run_folder(spark, "compact-scratch"))
+    gold_store.compact(spark, gold_root)
     return gold_store.read(spark, gold_root)
 
 
@@ -145,17 +145,17 @@ def quarantine_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vacuum_gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Earlier versions that a reload left in silver and gold, counted per layer.
+    """Earlier versions that a reload left in silver and gold, removed and counted per layer.
 
     Loads yellow and green 2023-01..04, reloads silver 2023-04 and upserts yellow 2023-05,
-    then lists the kept history with a zero retention period.
+    then removes all but the current version of both layers.
     """
     silver_root, gold_root = _lake(spark, "vacuum")
     _silver(spark, tables_dir, silver_root)
     load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, months=(1, 2, 3, 4), run_ts=JOB_RUN_TS)
     _silver(spark, tables_dir, silver_root, months=(4,))
     load_gold(spark, silver_root, gold_root, ("yellow",), months=(5,), run_ts=SECOND_RUN_TS)
-    report = history_report(spark, {"silver": silver_root, "gold": gold_root}, retention=timedelta(0))
-    return report.groupBy("layer", "kind").agg(
-        F.count(F.lit(1)).alias("versions"), F.count_if("past_retention").alias("past_retention")
+    removed = vacuum(spark, {"silver": silver_root, "gold": gold_root}, retention=timedelta(0))
+    return removed.groupBy("layer").agg(
+        F.count(F.lit(1)).alias("old_partitions"), F.count_if("removed").alias("removed_partitions")
     )

@@ -2,18 +2,16 @@
 
 The first load writes the table; later loads upsert. The pickup time is part of the
 trip key, so a row never changes partition: an upsert reads only the partitions its
-rows fall in (partition pruning), merges them with the incoming rows in one keyed
-aggregate, writes the merged partitions to staging and swaps each one in. Every other
-partition keeps its files, and replaced partitions are kept under
-``{gold_root}/_history/{run}/``. This assumes a single writer per table, and a partition
-is briefly absent between the two moves of its swap.
+rows fall in, merges them with the incoming rows in one keyed aggregate, writes the merged
+partitions to new folders and publishes them together (``sources.versions``). Every other
+partition keeps its files, readers that are already open go on, and gold can be read as it
+was before any run. This assumes a single writing process per table.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,84 +19,76 @@ from pyspark.sql import functions as F
 from triplake.operators.dedup import keep_latest
 from triplake.operators.merge import upsert as merge_rows
 from triplake.operators.transforms import with_gold_partitions
-from triplake.schema import GOLD_COLUMNS, GOLD_PARTITIONS, TRIP_KEY
-from triplake.sources.storage import Files, history_folder, swap_in
+from triplake.schema import GOLD_COLUMNS, GOLD_PARTITIONS, GOLD_SCHEMA, TRIP_KEY
+from triplake.sources.versions import VersionedTable
 
+Partition = tuple[str, int, int]
 
-def _run_id(scratch: str) -> str:
-    return scratch.rstrip("/").rsplit("/", 1)[-1]
 
+def partition(part: Partition) -> str:
+    """The folder name of a (fleet, pickup year, pickup month)."""
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(GOLD_PARTITIONS, part))
 
-def partition_folder(gold_root: str, fleet: str, year: int, month: int) -> str:
-    return f"{gold_root.rstrip('/')}/fleet={fleet}/pickup_year={year}/pickup_month={month}"
+
+def partition_folder(spark: SparkSession, gold_root: str, part: Partition) -> str:
+    """The folder with the current rows of a stored partition."""
+    return VersionedTable(spark, gold_root).partitions()[partition(part)]
 
 
 def exists(spark: SparkSession, gold_root: str) -> bool:
-    """Whether a gold table is stored at ``gold_root`` (any fleet partition present)."""
-    return any(c.startswith("fleet=") for c in Files(spark).children(gold_root))
+    """Whether gold has been loaded at ``gold_root``, be it without rows."""
+    return bool(VersionedTable(spark, gold_root).versions())
 
 
-def read(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Gold rows in gold column order (partition columns are read back last)."""
-    return spark.read.parquet(gold_root).select(*GOLD_COLUMNS)
+def read(spark: SparkSession, gold_root: str, version: int | None = None) -> DataFrame:
+    """Gold rows in gold column order, now or as of an earlier ``version``."""
+    rows = VersionedTable(spark, gold_root).read(version=version)
+    return spark.createDataFrame([], GOLD_SCHEMA) if rows is None else rows.select(*GOLD_COLUMNS)
 
 
-def read_with_partitions(spark: SparkSession, gold_root: str) -> DataFrame:
-    return spark.read.parquet(gold_root).select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
+def version(spark: SparkSession, gold_root: str) -> int:
+    """Number of the current version, which ``read`` takes later on; 0 before the first load."""
+    return max(VersionedTable(spark, gold_root).versions(), default=0)
 
 
-def read_partitions(
-    spark: SparkSession, gold_root: str, parts: Sequence[tuple[str, int, int]]
-) -> DataFrame | None:
+def read_partitions(spark: SparkSession, gold_root: str, parts: Sequence[Partition]) -> DataFrame | None:
     """Rows of the listed partitions (those that exist), with partition columns.
 
     Only those folders are listed, not the whole table, so an upsert of one month costs
     the same metadata work however many months gold holds. None when none exists.
     """
-    files = Files(spark)
-    folders = [partition_folder(gold_root, *p) for p in parts if files.exists(partition_folder(gold_root, *p))]
-    if not folders:
-        return None
-    df = spark.read.option("basePath", gold_root.rstrip("/")).parquet(*folders)
-    return df.select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
-
-
-def _write(rows: DataFrame, path: str) -> None:
-    """Partitioned write; the rebalance hint sizes files evenly even for a hot month."""
-    (
-        with_gold_partitions(rows.select(*GOLD_COLUMNS))
-        .hint("rebalance", *GOLD_PARTITIONS)
-        .write.mode("append")  # the folder may exist, as long as it holds no partitions
-        .partitionBy(*GOLD_PARTITIONS)
-        .parquet(path)
-    )
+    rows = VersionedTable(spark, gold_root).read([partition(p) for p in parts])
+    return None if rows is None else rows.select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
+
 
+def _store(spark: SparkSession, rows: DataFrame, gold_root: str) -> None:
+    """Store ``rows`` as the whole of their partitions; the hint sizes files, even of a hot month."""
+    sized = with_gold_partitions(rows.select(*GOLD_COLUMNS)).hint("rebalance", *GOLD_PARTITIONS)
+    VersionedTable(spark, gold_root).replace(sized, GOLD_PARTITIONS)
 
-def touched_partitions(rows: DataFrame) -> list[tuple[str, int, int]]:
+
+def touched_partitions(rows: DataFrame) -> list[Partition]:
     """Distinct (fleet, year, month) of ``rows``: at most fleets x months, not rows.
 
     Pass the rows before deduplication: the pickup time is in the key, so they fall in
     the same partitions, and the scan needs only two columns.
     """
     parts = with_gold_partitions(rows.select("fleet", "pickup_datetime")).select(*GOLD_PARTITIONS).distinct()
-    return sorted((r[0], int(r[1]), int(r[2])) for r in parts.collect())
+    return sorted((tuple(r) for r in parts.collect()), key=partition)
 
 
-def stored_partitions(spark: SparkSession, gold_root: str) -> list[tuple[str, int, int]]:
-    """Partitions present in stored gold, from the folder listing (no data read)."""
-    files = Files(spark)
+def stored_partitions(spark: SparkSession, gold_root: str) -> list[Partition]:
+    """Partitions present in stored gold, from its listing (no data read)."""
     out = []
-    for f in files.children(gold_root):
-        if not f.startswith("fleet="):
-            continue
-        for y in files.children(f"{gold_root}/{f}"):
-            for m in files.children(f"{gold_root}/{f}/{y}"):
-                out.append((f.split("=", 1)[1], int(y.split("=", 1)[1]), int(m.split("=", 1)[1])))
-    return sorted(out)
+    for part in sorted(VersionedTable(spark, gold_root).partitions()):
+        fleet, *month = [level.split("=", 1)[1] for level in part.split("/")]
+        out.append((fleet, *[int(v) if v.isdigit() else None for v in month]))
+    return out
 
 
-def data_file_count(spark: SparkSession, gold_root: str, part: tuple[str, int, int]) -> int:
-    return len(Files(spark).data_files(partition_folder(gold_root, *part)))
+def data_file_count(spark: SparkSession, gold_root: str, part: Partition) -> int:
+    table = VersionedTable(spark, gold_root)
+    return len(table.files.data_files(table.partitions()[partition(part)]))
 
 
 def _extra(order: Sequence[str]) -> list[str]:
@@ -106,21 +96,11 @@ def _extra(order: Sequence[str]) -> list[str]:
     return [c for c in order if c not in GOLD_COLUMNS]
 
 
-def in_partitions(parts: Sequence[tuple[str, int, int]]):
-    return reduce(
-        lambda a, b: a | b,
-        [
-            (F.col("fleet") == f) & (F.col("pickup_year") == y) & (F.col("pickup_month") == m)
-            for f, y, m in parts
-        ],
-    )
-
-
 def bootstrap(spark: SparkSession, rows: DataFrame, gold_root: str) -> bool:
     """Create gold from ``rows`` when absent. Returns False when it already exists."""
     if exists(spark, gold_root):
         return False
-    _write(rows, gold_root)
+    _store(spark, rows, gold_root)
     return True
 
 
@@ -128,20 +108,17 @@ def upsert(
     spark: SparkSession,
     rows: DataFrame,
     gold_root: str,
-    scratch: str,
     keys: Sequence[str] = TRIP_KEY,
     null_safe: bool = True,
-    parts: Sequence[tuple[str, int, int]] | None = None,
+    parts: Sequence[Partition] | None = None,
     order: Sequence[str] = (),
-) -> list[tuple[str, int, int]]:
+) -> list[Partition]:
     """Upsert ``rows`` into stored gold; returns the partitions rewritten.
 
     ``rows`` holds the gold columns plus any ``order`` columns; without ``order`` it must
     be unique on ``keys``, with it the greatest row per key wins (see
-    ``operators.merge.upsert``). ``scratch`` is a folder of this run for staging; it is
-    removed once every touched partition has been swapped in.
+    ``operators.merge.upsert``).
     """
-    files = Files(spark)
     parts = list(parts) if parts is not None else touched_partitions(rows)
     if not parts:
         return []
@@ -149,15 +126,7 @@ def upsert(
     stored = read_partitions(spark, gold_root, parts)
     if stored is None:
         stored = spark.createDataFrame([], incoming.select(*GOLD_COLUMNS).schema)
-    merged = merge_rows(stored.select(*GOLD_COLUMNS), incoming, keys, null_safe, order)
-    staged = f"{scratch}/staged"
-    _write(merged, staged)
-    history = history_folder(gold_root, _run_id(scratch))
-    for f, y, m in parts:
-        src = partition_folder(staged, f, y, m)
-        if files.exists(src):
-            swap_in(files, src, partition_folder(gold_root, f, y, m), partition_folder(history, f, y, m))
-    files.delete(scratch)
+    _store(spark, merge_rows(stored.select(*GOLD_COLUMNS), incoming, keys, null_safe, order), gold_root)
     return parts
 
 
@@ -165,10 +134,9 @@ def write_or_upsert(
     spark: SparkSession,
     rows: DataFrame,
     gold_root: str,
-    scratch: str,
     null_safe: bool = True,
     order: Sequence[str] = (),
-    parts: Sequence[tuple[str, int, int]] | None = None,
+    parts: Sequence[Partition] | None = None,
 ) -> str:
     """Create gold on the first load, upsert into it afterwards. Returns what was done.
 
@@ -177,9 +145,9 @@ def write_or_upsert(
     """
     if not exists(spark, gold_root):
         first = keep_latest(rows.select(*GOLD_COLUMNS, *_extra(order)), TRIP_KEY, list(order)) if order else rows
-        _write(first, gold_root)
+        _store(spark, first, gold_root)
         return "created"
-    upsert(spark, rows, gold_root, scratch, null_safe=null_safe, parts=parts, order=order)
+    upsert(spark, rows, gold_root, null_safe=null_safe, parts=parts, order=order)
     return "upserted"
 
 
@@ -188,16 +156,17 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 def fragmented_partitions(
     spark: SparkSession, gold_root: str, target_file_bytes: int = TARGET_FILE_BYTES
-) -> dict[tuple[str, int, int], int]:
+) -> dict[Partition, int]:
     """Partitions worth compacting, with the number of files each should end with.
 
     A partition qualifies when it holds more files than its size needs at
     ``target_file_bytes`` each. Sizes come from the file listing; no data is read.
     """
-    files = Files(spark)
+    table = VersionedTable(spark, gold_root)
+    folders = table.partitions()
     out = {}
     for part in stored_partitions(spark, gold_root):
-        sizes = [n for _, n in files.data_file_sizes(partition_folder(gold_root, *part))]
+        sizes = [n for _, n in table.files.data_file_sizes(folders[partition(part)])]
         wanted = max(1, math.ceil(sum(sizes) / target_file_bytes))
         if len(sizes) > wanted:
             out[part] = wanted
@@ -207,38 +176,28 @@ def fragmented_partitions(
 def compact(
     spark: SparkSession,
     gold_root: str,
-    scratch: str,
     target_file_bytes: int = TARGET_FILE_BYTES,
-) -> dict[tuple[str, int, int], int]:
+) -> dict[Partition, int]:
     """Rewrite fragmented partitions into fewer, larger files without changing a row.
 
     Only partitions found by ``fragmented_partitions`` are read. Each row gets a bucket
     from a hash of its trip key, as many buckets as its partition should have files, and
     the rows are repartitioned by (partition, bucket): a large partition is written by
-    proportionally many tasks, a small one by one. The result is staged, then each
-    partition is swapped in only after all of its new files are complete. Returns the
-    partitions rewritten with their file counts.
+    proportionally many tasks, a small one by one. All partitions are published together once
+    their new files are complete. Returns the partitions rewritten with their file counts.
     """
     targets = fragmented_partitions(spark, gold_root, target_file_bytes)
     if not targets:
         return {}
-    files = Files(spark)
-    parts = sorted(targets)
-    buckets = F.create_map(
-        *[x for (f, y, m), k in targets.items() for x in (F.lit(f"{f}/{y}/{m}"), F.lit(k))]
-    )
-    part_key = F.concat_ws("/", "fleet", F.col("pickup_year").cast("string"), F.col("pickup_month").cast("string"))
-    bucket = F.pmod(F.xxhash64(*TRIP_KEY), buckets[part_key])
+    names = {partition(part): k for part, k in targets.items()}
+    buckets = F.create_map(*[F.lit(x) for item in names.items() for x in item])
+    missing = F.lit("__HIVE_DEFAULT_PARTITION__")
+    name = F.concat_ws("/", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), missing)) for c in GOLD_PARTITIONS])
     rows = (
-        read_partitions(spark, gold_root, parts)
-        .withColumn("__bucket", bucket)
+        read_partitions(spark, gold_root, list(targets))
+        .withColumn("__bucket", F.pmod(F.xxhash64(*TRIP_KEY), buckets[name]))
         .repartition(sum(targets.values()), *GOLD_PARTITIONS, "__bucket")
         .drop("__bucket")
     )
-    staged = f"{scratch}/staged"
-    rows.write.mode("errorifexists").partitionBy(*GOLD_PARTITIONS).parquet(staged)
-    history = history_folder(gold_root, _run_id(scratch))
-    for f, y, m in parts:
-        swap_in(files, partition_folder(staged, f, y, m), partition_folder(gold_root, f, y, m), partition_folder(history, f, y, m))
-    files.delete(scratch)
+    VersionedTable(spark, gold_root).replace(rows, GOLD_PARTITIONS)
     return targets

@@ -1,12 +1,11 @@
-"""Silver: one Parquet folder per batch, ``{silver_root}/{fleet}/{YYYY}/{MM}/``.
+"""Silver: one partition per batch, ``fleet={fleet}/batch_year={year}/batch_month={month}``.
 
 A batch keeps every raw column and value plus its ingestion stamp, under the schema its
 own file carried, so months whose columns differ live side by side. Each batch folder
 records its schema in ``_schema.json`` (skipped by Spark readers), so a load can read all
-batches sharing a schema in one scan without inferring anything. Replacing a batch
-writes the new version to staging first and swaps folders only once it is complete,
-which leaves every other batch, and the old version on failure, untouched. Replaced
-versions are kept under ``{silver_root}/_history/{run}/``.
+batches sharing a schema in one scan without inferring anything. A new version of a batch
+is published once it is complete (``sources.versions``), which leaves every other batch,
+and the old version on failure, untouched.
 """
 
 from __future__ import annotations
@@ -19,78 +18,72 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from triplake.schema import Batch
-from triplake.sources.storage import Files, history_folder, swap_in
-
+from triplake.sources.versions import VersionedTable, new_run
 
 SCHEMA_FILE = "_schema.json"
+BATCH_COLUMNS = ("batch_year", "batch_month")
 
 
-def batch_folder(silver_root: str, batch: Batch) -> str:
-    return f"{silver_root.rstrip('/')}/{batch.fleet}/{batch.year}/{batch.month_str}"
+def partition(batch: Batch) -> str:
+    return f"fleet={batch.fleet}/batch_year={batch.year}/batch_month={batch.month}"
 
 
-def _scratch(silver_root: str, kind: str, run_id: str) -> str:
-    return f"{silver_root.rstrip('/')}/_{kind}/{run_id}"
+def replace_batch(spark: SparkSession, df: DataFrame, silver_root: str, batch: Batch) -> None:
+    """Store ``df`` as the whole of ``batch``, schema included; an empty ``df`` empties it."""
+    table, run = VersionedTable(spark, silver_root), new_run()
+    folder = table.folder(run, partition(batch))
+    df.write.mode("errorifexists").parquet(folder)
+    table.files.write_text(f"{folder}/{SCHEMA_FILE}", df.schema.json())
+    table.publish(run, [partition(batch)])
 
 
-def replace_batch(spark: SparkSession, df: DataFrame, silver_root: str, batch: Batch, run_id: str) -> None:
-    """Store ``df`` as the whole of ``batch``, schema included; an empty ``df`` empties it."""
-    files = Files(spark)
-    staged = f"{_scratch(silver_root, 'staging', run_id)}/{batch.fleet}-{batch.year}-{batch.month_str}"
-    df.write.mode("errorifexists").parquet(staged)
-    files.write_text(f"{staged}/{SCHEMA_FILE}", df.schema.json())
-    history = batch_folder(history_folder(silver_root, run_id), batch)
-    swap_in(files, staged, batch_folder(silver_root, batch), history)
-    files.delete(_scratch(silver_root, "staging", run_id))
-
-
-def replace_batches(
-    spark: SparkSession, rows: DataFrame, fleet: str, silver_root: str, run_id: str
-) -> list[Batch]:
-    """Store the rows of several batches of one fleet in one Spark job.
-
-    ``rows`` carries ``batch_year`` and ``batch_month``; they become the staging layout
-    and are not stored in the files. The rebalance hint lets adaptive execution cut each
-    batch into files of the advisory size, however unevenly the batches are sized. Each
-    batch present is then swapped in; batches without rows are left as they were.
-    Returns the batches written.
+def replace_batches(spark: SparkSession, rows: DataFrame, fleet: str, silver_root: str) -> dict[Batch, int]:
+    """Store the rows of several batches of one fleet in one Spark job, without a shuffle.
+
+    ``rows`` carries ``batch_year`` and ``batch_month``, which become folders and are not
+    stored in the files. Batches without rows are left as they were. Returns the row count
+    of each batch written, taken from the footers of the new files.
     """
-    files = Files(spark)
-    staging = f"{_scratch(silver_root, 'staging', run_id)}/{fleet}"
-    (
-        rows.hint("rebalance", "batch_year", "batch_month")
-        .write.mode("errorifexists")
-        .partitionBy("batch_year", "batch_month")
-        .parquet(staging)
-    )
-    schema = T.StructType([f for f in rows.schema.fields if f.name not in ("batch_year", "batch_month")]).json()
-    written = []
-    for year_dir in files.children(staging):
-        if not year_dir.startswith("batch_year="):
-            continue
-        for month_dir in files.children(f"{staging}/{year_dir}"):
-            b = Batch(fleet, int(year_dir.split("=")[1]), int(month_dir.split("=")[1]))
-            history = batch_folder(history_folder(silver_root, run_id), b)
-            files.write_text(f"{staging}/{year_dir}/{month_dir}/{SCHEMA_FILE}", schema)
-            swap_in(files, f"{staging}/{year_dir}/{month_dir}", batch_folder(silver_root, b), history)
-            written.append(b)
-    files.delete(_scratch(silver_root, "staging", run_id))
-    return sorted(written, key=lambda b: (b.year, b.month))
-
-
-def stored_batches(spark: SparkSession, silver_root: str, wanted: Iterable[Batch]) -> list[Batch]:
-    files = Files(spark)
-    return [b for b in wanted if files.exists(batch_folder(silver_root, b))]
+    table, run = VersionedTable(spark, silver_root), new_run()
+    folder = table.folder(run, f"fleet={fleet}")
+    rows.write.mode("errorifexists").partitionBy(*BATCH_COLUMNS).parquet(folder)
+    written = [p for p in table.written(run) if "/" in p]
+    if not written:
+        return {}
+    schema = T.StructType([f for f in rows.schema.fields if f.name not in BATCH_COLUMNS])
+    for part in written:
+        table.files.write_text(f"{table.folder(run, part)}/{SCHEMA_FILE}", schema.json())
+    stored = spark.read.schema(schema).parquet(folder).groupBy(*BATCH_COLUMNS).count().collect()
+    table.publish(run, written)
+    return {Batch(fleet, r.batch_year, r.batch_month): r["count"] for r in stored}
+
+
+def stored_batches(spark: SparkSession, silver_root: str, wanted: Iterable[Batch] | None = None) -> list[Batch]:
+    """The batches among ``wanted`` that silver holds; all it holds when None."""
+    stored = VersionedTable(spark, silver_root).partitions()
+    if wanted is not None:
+        return [b for b in wanted if partition(b) in stored]
+    values = [[level.split("=", 1)[1] for level in part.split("/")] for part in sorted(stored)]
+    return [Batch(fleet, int(year), int(month)) for fleet, year, month in values]
+
+
+def batch_folder(spark: SparkSession, silver_root: str, batch: Batch) -> str:
+    """The folder with the current rows of a stored batch."""
+    return VersionedTable(spark, silver_root).partitions()[partition(batch)]
 
 
 def read_batch(spark: SparkSession, silver_root: str, batch: Batch) -> DataFrame:
     """One batch under the schema its files carry."""
-    return spark.read.parquet(batch_folder(silver_root, batch))
+    return spark.read.parquet(batch_folder(spark, silver_root, batch))
 
 
-def recorded_schema(spark: SparkSession, silver_root: str, batch: Batch) -> T.StructType | None:
-    text = Files(spark).read_text(f"{batch_folder(silver_root, batch)}/{SCHEMA_FILE}")
-    return None if text is None else T.StructType.fromJson(json.loads(text))
+def readable(spark: SparkSession, silver_root: str, batch: Batch) -> bool:
+    """Whether every row and column of a stored batch can be read."""
+    try:
+        read_batch(spark, silver_root, batch).write.format("noop").mode("overwrite").save()
+    except Exception:
+        return False
+    return True
 
 
 def read_grouped(
@@ -99,49 +92,24 @@ def read_grouped(
     """Stored batches among ``wanted``, one scan per fleet and schema, tagged per row.
 
     Batches whose recorded schemas agree are read together with that schema given, so
-    no footer is inferred; a batch without a recorded schema is read on its own. Rows
-    carry ``fleet``, ``batch_year`` and ``batch_month`` of the folder they were read from.
+    no footer is inferred. Rows carry ``fleet``, ``batch_year`` and ``batch_month``.
     """
+    table = VersionedTable(spark, silver_root)
+    stored = table.partitions()
     groups: dict[tuple[str, str], list[Batch]] = {}
-    alone = []
-    for b in stored_batches(spark, silver_root, wanted):
-        schema = recorded_schema(spark, silver_root, b)
-        if schema is None:
-            alone.append(b)
-        else:
-            groups.setdefault((b.fleet, schema.json()), []).append(b)
+    for b in wanted:
+        if partition(b) in stored:
+            schema = table.files.read_text(f"{stored[partition(b)]}/{SCHEMA_FILE}")
+            groups.setdefault((b.fleet, schema), []).append(b)
     out = []
-    for (fleet, schema_json), members in groups.items():
-        schema = T.StructType.fromJson(json.loads(schema_json))
-        df = spark.read.schema(schema).parquet(*[batch_folder(silver_root, b) for b in members])
-        out.append((members, _tag_from_path(df, fleet)))
-    for b in alone:
-        out.append(([b], _tag_literal(read_batch(spark, silver_root, b), b)))
+    for (fleet, schema), members in groups.items():
+        columns = T.StructType.fromJson(json.loads(schema))
+        folders = [stored[partition(b)] for b in members]
+        rows = spark.read.schema(columns).option("basePath", table.root).parquet(*folders)
+        out.append((members, rows.withColumn("fleet", F.lit(fleet))))
     return out
 
 
-def _tag_from_path(df: DataFrame, fleet: str) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    pattern = rf"/{fleet}/([0-9]{{4}})/([0-9]{{2}})/[^/]+$"
-    return df.withColumns(
-        {
-            "fleet": F.lit(fleet),
-            "batch_year": F.regexp_extract(path, pattern, 1).cast(T.IntegerType()),
-            "batch_month": F.regexp_extract(path, pattern, 2).cast(T.IntegerType()),
-        }
-    )
-
-
-def _tag_literal(df: DataFrame, b: Batch) -> DataFrame:
-    return df.withColumns(
-        {
-            "fleet": F.lit(b.fleet),
-            "batch_year": F.lit(b.year).cast(T.IntegerType()),
-            "batch_month": F.lit(b.month).cast(T.IntegerType()),
-        }
-    )
-
-
 def read_tagged(spark: SparkSession, silver_root: str, wanted: Sequence[Batch]) -> list[tuple[Batch, DataFrame]]:
     """Each stored batch among ``wanted``, tagged with its fleet, year and month."""
     out = []

@@ -121,53 +121,3 @@ class Files:
 
     def modified_ms(self, path: str) -> int:
         return int(self._fs(path).getFileStatus(self._path(path)).getModificationTime())
-
-
-def history_folder(root: str, run_id: str) -> str:
-    """Where a run keeps the folders it replaced under ``root``.
-
-    Names starting with ``_`` are skipped by Spark's file listing, so readers of the
-    table never see them; they stay as the table's earlier versions until an operator
-    removes them (``plans.maintenance`` lists those past retention).
-    """
-    return f"{root.rstrip('/')}/_history/{run_id}"
-
-
-def swap_in(files: Files, staged: str, target: str, history: str) -> None:
-    """Replace folder ``target`` with the complete folder ``staged``.
-
-    The old folder is moved to ``history`` before the new one takes its place, so a
-    failure before the swap leaves the old data readable, and nothing is deleted.
-    """
-    if files.exists(target):
-        files.rename(target, history)
-    files.rename(staged, target)
-
-
-def replace_partitions(
-    spark: SparkSession,
-    rows,
-    root: str,
-    partition_cols: list[str],
-    parts: list[tuple],
-    scratch: str,
-) -> None:
-    """Replace the listed partitions of a partitioned Parquet table by ``rows``.
-
-    ``rows`` must hold every row of those partitions. They are written to staging first
-    (a rebalance hint sizes the files), then each partition folder is swapped in and the
-    old one kept in the table's history; other partitions keep their files. ``scratch``
-    is a folder of this run for staging, removed at the end.
-    """
-    files = Files(spark)
-    staged = f"{scratch}/staged"
-    history = history_folder(root, scratch.rstrip("/").rsplit("/", 1)[-1])
-    rows.hint("rebalance", *partition_cols).write.mode("errorifexists").partitionBy(*partition_cols).parquet(staged)
-    for values in parts:
-        rel = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
-        src, dst = f"{staged}/{rel}", f"{root.rstrip('/')}/{rel}"
-        if files.exists(src):
-            swap_in(files, src, dst, f"{history}/{rel}")
-        elif files.exists(dst):
-            files.rename(dst, f"{history}/{rel}")
-    files.delete(scratch)

@@ -34,6 +34,9 @@ class LakeTables:
         """All raw rows of a fleet, every file."""
         return self.table(f"{fleet}_trips")
 
+    def has_trips(self, fleet: str) -> bool:
+        return Files(self.spark).exists(f"{self.root}/{fleet}_trips.parquet")
+
     def load_requests(self) -> DataFrame:
         return self.table("load_requests")
 

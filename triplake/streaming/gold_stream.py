@@ -27,7 +27,7 @@ from triplake.operators.transforms import stamp_update, union_by_name
 from triplake.plans.gold import BATCH_ORDER, conformed_fleet
 from triplake.schema import DEFAULT_RANGE, GOLD_PARTITIONS, Batch
 from triplake.sources import gold_store
-from triplake.sources.storage import replace_partitions, run_folder
+from triplake.sources.versions import VersionedTable
 from triplake.streaming.sources import raw_stream, start
 
 
@@ -44,10 +44,10 @@ class HourlyTripCounts:
         counts = gold.groupBy(
             "fleet", "pickup_year", "pickup_month", cut_to_hour(F.col("pickup_datetime")).alias("window_start")
         ).agg(F.count(F.lit(1)).alias("trip_count"))
-        replace_partitions(spark, counts, self.root, list(GOLD_PARTITIONS), list(parts), run_folder(spark, "hourly-refresh"))
+        VersionedTable(spark, self.root).replace(counts, GOLD_PARTITIONS, map(gold_store.partition, parts))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        c = spark.read.parquet(self.root)
+        c = VersionedTable(spark, self.root).read()
         return c.select(
             "fleet",
             "window_start",
@@ -69,10 +69,10 @@ class MonthlyAmounts:
         sums = gold.groupBy(*GOLD_PARTITIONS).agg(
             F.sum(cents(F.col("total_amount"))).alias("cents_sum"), F.count("total_amount").alias("amount_count")
         )
-        replace_partitions(spark, sums, self.root, list(GOLD_PARTITIONS), list(parts), run_folder(spark, "monthly-refresh"))
+        VersionedTable(spark, self.root).replace(sums, GOLD_PARTITIONS, map(gold_store.partition, parts))
 
     def read(self, spark: SparkSession, fleet: str = "yellow") -> DataFrame:
-        s = spark.read.parquet(self.root).where(F.col("fleet") == fleet)
+        s = VersionedTable(spark, self.root).read().where(F.col("fleet") == fleet)
         return s.groupBy(F.col("pickup_month").cast(T.LongType()).alias("pickup_month")).agg(
             mean_from_cents(F.sum("cents_sum"), F.sum("amount_count")).alias("avg_total_amount")
         )
@@ -114,8 +114,7 @@ def gold_upsert(
         parts = gold_store.touched_partitions(incoming)
         if not parts:
             return
-        scratch = run_folder(session, f"stream-upsert-{batch_id}")
-        gold_store.write_or_upsert(session, incoming, gold_root, scratch, order=BATCH_ORDER, parts=parts)
+        gold_store.write_or_upsert(session, incoming, gold_root, order=BATCH_ORDER, parts=parts)
         for report in reports:
             report.refresh(session, gold_root, parts)
 

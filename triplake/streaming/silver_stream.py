@@ -2,13 +2,12 @@
 
 A micro-batch tells which months have new files. Each of these months is then read whole
 from the raw folder, stamped with the time of the micro-batch and stored through the same
-staged batch swap as the batch load. So a month may land in any number of files, in any
+store as the batch load. So a month may land in any number of files, in any
 order, and replaying a micro-batch after a failure stores the same rows again.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +40,6 @@ def raw_to_silver(
         folders = [f"{raw_root.rstrip('/')}/{fleet}/{m.batch_year}/{m.batch_month:02d}" for m in months]
         landed = with_source_file(batch.sparkSession.read.schema(stored).parquet(*folders))
         rows = with_batch(stamp(landed, datetime.now(timezone.utc)))
-        silver_store.replace_batches(
-            batch.sparkSession, rows, fleet, silver_root, f"stream-{batch_id}-{uuid.uuid4().hex[:8]}"
-        )
+        silver_store.replace_batches(batch.sparkSession, rows, fleet, silver_root)
 
     return start(raw_stream(spark, raw_root, fleet, stored), store, checkpoint, available_now)
