@@ -38,7 +38,7 @@ JOBS = {
     "batch_quality_profile": jobs.batch_quality_profile,
     "quarantine_out_of_range": storage_jobs.quarantine_out_of_range,
     "late_rows_by_batch": jobs.late_rows_by_batch,
-    "gold_key_audit": jobs.gold_key_audit,
+    "gold_key_audit": storage_jobs.gold_key_audit,
     "trip_key_conflicts": jobs.trip_key_conflicts,
     "cross_batch_resends": jobs.cross_batch_resends,
     "scan_raw_batch": storage_jobs.scan_raw_batch,
@@ -50,7 +50,6 @@ JOBS = {
     "gold_sql_view": storage_jobs.gold_sql_view,
     "reload_one_month": storage_jobs.reload_one_month,
     "gold_replay_batch_by_batch": storage_jobs.gold_replay_batch_by_batch,
-    "compact_gold": storage_jobs.compact_gold,
     "zone_pair_fares": jobs.zone_pair_fares,
     "check_required_columns": jobs.check_required_columns,
     "conform_fleet_columns": jobs.conform_fleet_columns,

@@ -126,7 +126,7 @@ def demand_forecast(
     hours without trips counted as zero. The level scales it by the ratio of the last
     ``recent_weeks`` weeks to the whole training period, per fleet.
     """
-    counts = hourly_counts(gold)
+    counts = hourly_counts(gold).checkpoint()  # read several times below, and small
     fleets = counts.select("fleet").distinct()
     grid = hour_grid(fleets, train_start, train_end)
     filled = grid.join(counts, ["fleet", "hour_start"], "left").fillna(0, ["trips"])

@@ -8,8 +8,9 @@ rows with a partial aggregate, so heavily repeated rows never gather on one task
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,34 +57,40 @@ def not_null_report(
     )
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 128-bit hash of whole rows, NULL equal to NULL only."""
+    values = [F.col(f"`{c}`") for c in columns]
+    nulls = [v.isNull() for v in values]
+    return F.struct(F.xxhash64(*values, *nulls), F.xxhash64(F.lit(1), *nulls, *reversed(values)))
+
+
 def batch_quality_profile(raw: DataFrame, fleet: str) -> DataFrame:
     """Counts of NULL, negative, zero, out-of-month, reversed and repeated rows per file.
 
-    ``raw`` is a fleet's raw table with conformed time names. Equal rows are first
-    collapsed with their multiplicity (NULL equal to NULL), which also yields the
-    repeat count, and every other count is summed from those weighted rows.
+    ``raw`` is a fleet's raw table with conformed time names. Rows are told apart by a 128-bit
+    hash and carry one bit for each check, so the shuffle holds no whole rows.
     """
-    dup = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     p, d, n = F.col("pickup_datetime"), F.col("dropoff_datetime"), F.col("n")
     src = F.col("source_file")
-
-    def weighted(cond):
-        return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast(T.LongType())
-
-    out_of_month = p.isNotNull() & (
-        (F.year(p) != batch_year(src)) | (F.month(p) != batch_month(src))
-    )
-    return dup.groupBy(F.lit(fleet).alias("fleet"), "source_file").agg(
-        F.sum(n).cast(T.LongType()).alias("rows"),
-        weighted(p.isNull()).alias("null_pickup"),
-        weighted(d.isNull()).alias("null_dropoff"),
-        weighted(F.col("total_amount").isNull()).alias("null_amount"),
-        weighted(F.col("passenger_count").isNull()).alias("null_passengers"),
-        weighted(F.col("total_amount") < 0).alias("negative_amount"),
-        weighted(F.col("passenger_count") == 0).alias("zero_passengers"),
-        weighted(out_of_month).alias("out_of_month"),
-        weighted(p.isNotNull() & d.isNotNull() & (d < p)).alias("reversed"),
-        F.sum(n - 1).cast(T.LongType()).alias("repeated"),
+    checks = {
+        "null_pickup": p.isNull(),
+        "null_dropoff": d.isNull(),
+        "null_amount": F.col("total_amount").isNull(),
+        "null_passengers": F.col("passenger_count").isNull(),
+        "negative_amount": F.col("total_amount") < 0,
+        "zero_passengers": F.col("passenger_count") == 0,
+        "out_of_month": (F.year(p) != batch_year(src)) | (F.month(p) != batch_month(src)),
+        "reversed": d < p,
+    }
+    bits = [F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(checks.values())]
+    rows = raw.select("source_file", row_hash(raw.columns).alias("row"), reduce(Column.__add__, bits).alias("found"))
+    different = rows.groupBy("source_file", "row", "found").agg(F.count(F.lit(1)).alias("n"))
+    counts = [
+        F.sum(F.when(F.col("found").bitwiseAND(1 << i) != 0, n).otherwise(0)).cast(T.LongType()).alias(name)
+        for i, name in enumerate(checks)
+    ]
+    return different.groupBy(F.lit(fleet).alias("fleet"), "source_file").agg(
+        F.sum(n).cast(T.LongType()).alias("rows"), *counts, F.sum(n - 1).cast(T.LongType()).alias("repeated")
     )
 
 

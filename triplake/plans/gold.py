@@ -47,12 +47,14 @@ def conformed_fleet(
     pickup_range: tuple[str, str] | None = DEFAULT_RANGE,
     keep_source: bool = False,
     extra: Sequence[str] = (),
+    extra_as_is: Sequence[str] = (),
 ) -> DataFrame:
     """One fleet's raw rows as ``fleet, batch_year, batch_month, <gold measures>``.
 
     ``wanted`` limits the batches (all files when None); ``pickup_range`` filters on
     the stored pickup column, before cutting, so both filters reach the Parquet scan.
-    Raw columns named in ``extra`` are carried along as doubles (NULL when absent). The
+    Raw columns named in ``extra`` are carried along as doubles (NULL when absent),
+    those in ``extra_as_is`` unchanged. The
     same rows as ``conform`` then ``project_gold``, built as one filter and one select.
     """
     names = {c.lower(): c for c in raw.columns}
@@ -85,6 +87,7 @@ def conformed_fleet(
             (F.col(names[c.lower()]) if c.lower() in names else F.lit(None)).cast(T.DoubleType()).alias(c)
             for c in extra
         ],
+        *extra_as_is,
     )
 
 

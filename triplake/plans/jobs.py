@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rounding import round_half_up
 from triplake.functions.timecols import pickup_hour, pickup_month, pickup_year, wallclock_text
-from triplake.operators import analytics, models, quality, sketches
+from triplake.operators import analytics, audits, models, quality, sketches
 from triplake.operators.dedup import keep_latest
 from triplake.operators.transforms import (
     conform,
@@ -33,10 +33,10 @@ from triplake.operators.transforms import (
     union_fleets,
 )
 from triplake.plans.gold import conformed_batches, conformed_fleet, gold_plan
-from triplake.schema import ALL_TAXI_FLEETS, DEFAULT_FLEETS, GOLD_FLEETS, batches
+from triplake.schema import ALL_TAXI_FLEETS, DEFAULT_FLEETS, GOLD_FLEETS, batches, required_columns
 from triplake.sources import manifest as mf
 from triplake.sources.storage import checkpoint_root
-from triplake.sources.tables import LakeTables
+from triplake.sources.tables import LakeTables, select_batches
 
 # Load time stamped by the jobs below.
 JOB_RUN_TS = datetime(2023, 7, 1, 6, 0, 0, tzinfo=timezone.utc)
@@ -243,8 +243,35 @@ def late_rows_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def gold_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.gold_key_audit(gold(spark, tables_dir))
+def gold_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every raw row of the default load went, per source file."""
+    t, frames = tables(spark, tables_dir), []
+    for fleet in GOLD_FLEETS:
+        raw = t.trips(fleet)
+        if quality.missing_columns(raw, required_columns(fleet)):
+            frames.append(audits.rejected_files(select_batches(raw, batches([fleet])), fleet))
+        else:
+            frames.append(audits.load_reconciliation(conformed_fleet(raw, fleet, batches([fleet]), None, keep_source=True)))
+    return union_by_name(frames)
+
+
+def peak_concurrent_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cabs of each fleet carrying passengers at once, per date."""
+    return audits.peak_concurrent_trips(gold(spark, tables_dir, ALL_TAXI_FLEETS))
+
+
+def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches to load again because their source or earlier layer is newer."""
+    t = tables(spark, tables_dir)
+    return audits.stale_batches(t.run_log(), t.remote_files())
+
+
+def different_rows(spark: SparkSession, tables_dir: str, fleet: str) -> DataFrame:
+    """Conformed rows of all files with a pickup; rows of a file that agree in every column once."""
+    raw = tables(spark, tables_dir).trips(fleet)
+    hashed = raw.withColumn("_row", quality.row_hash(raw.columns))
+    rows = conformed_fleet(hashed, fleet, None, None, extra_as_is=("_row",)).where("pickup_datetime is not null")
+    return rows.dropDuplicates(["batch_year", "batch_month", "_row"]).drop("_row")
 
 
 def trip_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,4 +356,5 @@ def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per fleet and hour of June 2023, forecast from January-May gold."""
+    checkpoint_root(spark)
     return models.demand_forecast(gold(spark, tables_dir))

@@ -461,8 +461,6 @@ FROM tagged WHERE batch_year = 2023 AND batch_month BETWEEN 1 AND 5
 
 LOAD_GOLD = GOLD_CTE + "SELECT * FROM gold\n"
 
-COMPACT_GOLD = LOAD_GOLD
-
 BOOTSTRAP_GOLD = GOLD_CTE + "SELECT * REPLACE ('2023-07-02 06:00:00' AS dt_update_table_utc) FROM gold\n"
 
 GOLD_SQL_VIEW = UNION_FLEETS
@@ -668,7 +666,6 @@ BY_QUERY = {
     "gold_sql_view": GOLD_SQL_VIEW,
     "reload_one_month": RELOAD_ONE_MONTH,
     "gold_replay_batch_by_batch": GOLD_REPLAY_BATCH_BY_BATCH,
-    "compact_gold": COMPACT_GOLD,
     "zone_pair_fares": ZONE_PAIR_FARES,
     "check_required_columns": CHECK_REQUIRED_COLUMNS,
     "conform_fleet_columns": CONFORM_FLEET_COLUMNS,

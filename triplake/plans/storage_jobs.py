@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.operators import audits, quality
 from triplake.operators.transforms import conform, union_by_name
 from triplake.plans import jobs
 from triplake.plans.jobs import JOB_RUN_TS
@@ -122,17 +123,33 @@ def gold_replay_batch_by_batch(spark: SparkSession, tables_dir: str) -> DataFram
     return gold_store.read(spark, gold_root).drop("dt_update_table_utc")
 
 
-def compact_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Gold built batch by batch, then compacted and read back.
+def gold_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct, repeated and NULL trip keys of gold as the default load stored it."""
+    gold_root, _ = _default_gold(spark, tables_dir, "key-audit")
+    return quality.gold_key_audit(gold_store.read(spark, gold_root))
 
-    Compaction rewrites only partitions holding more files than their size needs; the
-    rows read back are the same either way.
-    """
-    silver_root, gold_root = _lake(spark, "compact-gold")
+
+def gold_time_travel(spark: SparkSession, tables_dir: str, audited: int = 2) -> DataFrame:
+    """What run ``audited`` of three gold loads changed, read from the versions kept since."""
+    silver_root, gold_root = _lake(spark, "time-travel")
     _silver(spark, tables_dir, silver_root)
-    replay_batch_by_batch(spark, silver_root, gold_root, DEFAULT_FLEETS, run_ts=JOB_RUN_TS, null_safe=True)
-    gold_store.compact(spark, gold_root)
-    return gold_store.read(spark, gold_root)
+    versions = [0]
+    for months in ((1, 2, 3, 4), (1, 5), (2,)):
+        load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, months=months, run_ts=JOB_RUN_TS)
+        versions.append(gold_store.version(spark, gold_root))
+    before, after = (gold_store.read(spark, gold_root, v) for v in versions[audited - 1 : audited + 1])
+    return audits.version_changes(before, after)
+
+
+def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue after refunds per fleet and month; unmatched refunds get a table of their own."""
+    root = run_folder(spark, "refunds")
+    rows = union_by_name([jobs.different_rows(spark, tables_dir, f) for f in DEFAULT_FLEETS])
+    audits.refund_pairs(rows).write.parquet(f"{root}/pairs")
+    pairs = spark.read.parquet(f"{root}/pairs")
+    unmatched = pairs.where("refunds > matched").withColumn("unmatched", F.col("refunds") - F.col("matched"))
+    unmatched.drop("charges", "refunds", "matched").write.parquet(f"{root}/unmatched_refunds")
+    return audits.monthly_refunds(pairs)
 
 
 def quarantine_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
