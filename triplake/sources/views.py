@@ -1,8 +1,8 @@
 """Session views over stored gold, for SQL users.
 
 ``yellow_taxi`` holds the yellow rows; ``all_taxis`` the yellow rows followed by the green
-ones, duplicates across fleets kept. Views are re-created after every load: a view
-captured before files were replaced would point at files that no longer exist.
+ones, duplicates across fleets kept. A view shows the
+version of gold it was registered on, so views are re-created after every load.
 """
 
 from __future__ import annotations
