@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import zlib
@@ -67,11 +68,27 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(spark, f"{tmp_path}/w").where("type = 'continuation'").count() > 10
 
 
+def test_records_may_end_anywhere_in_a_read_buffer(spark, tmp_path):
+    """Archives are read 64 KB at a time; made-up addresses move the ends of records across these borders."""
+    archive = b""
+    for i in range(100, 160):
+        record = lambda url: b"".join(warc.page_records(i, url, b"page", None)) + b"\r\n\r\n"
+        border = (i - 99 << 16) + i - 130
+        archive += record("u" * (border - len(archive) - len(record(""))))
+        assert len(archive) == border
+    archive += b"".join(r + b"\r\n\r\n" for i in range(160, 200) for r in warc.page_records(i, None, b"page", None))
+    (tmp_path / "pages.gz").write_bytes(gzip.compress(archive))
+    found = warc.read(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, bytes(r.payload)) for r in found) == [(i, b"page") for i in range(100, 200)]
+
+
 def test_lost_segments_are_noticed():
     with pytest.raises(ValueError):
         warc.unchunked(b"5\r\nabc")
-    with pytest.raises(ValueError):
-        list(warc.parse([b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"]))
+    with pytest.raises(ValueError, match="ends within a record"):
+        list(warc.parse([b"", b"Content-Length: 9\r\n\r\nabc"]))
+    with pytest.raises(ValueError, match="longer than its declared length"):
+        list(warc.parse([b"", b"Content-Length: 3\r\n\r\nabc\r\n\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"]))
 
 
 def test_archived_pages_cover_the_tables(spark, data_dir):

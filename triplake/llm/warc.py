@@ -126,27 +126,29 @@ def write(pages: DataFrame, path: str, min_revisit_bytes: int = 0, segment_bytes
 
 
 def parse(pieces: Iterable[bytes]) -> Iterator[dict]:
-    """Records from an archive that was cut wherever a record seems to begin.
+    """Records from archives that were cut at every version line, which is left out of the pieces.
 
-    A payload may hold the same bytes as a record's beginning; the declared length tells, and
-    the parts are joined again.
+    A payload may hold the same bytes as a version line; the declared length tells, and the
+    parts are joined again. Raises an error if a record is followed by anything but blank lines.
     """
     held: list[bytes] = []
     size = needed = 0
     for piece in pieces:
         if not held:
-            if not piece.removeprefix(_VERSION).strip():
+            if not piece.strip():
                 continue
-            piece = piece.removeprefix(_VERSION)
             start = piece.index(_END) + 4
             fields = dict(line.split(": ", 1) for line in piece[: start - 4].decode().split("\r\n"))
             needed = start + int(fields["Content-Length"])
         else:
-            piece = _END + _VERSION + piece
+            piece = _VERSION + piece
         held.append(piece)
         size += len(piece)
         if size >= needed:
-            yield {"fields": fields, "block": b"".join(held)[start:needed]}
+            record = b"".join(held)
+            if record[needed:].strip(b"\r\n"):
+                raise ValueError(f"record {fields.get('WARC-Record-ID')} is longer than its declared length")
+            yield {"fields": fields, "block": record[start:needed]}
             held, size = [], 0
     if held:
         raise ValueError("an archive ends within a record")
@@ -154,7 +156,9 @@ def parse(pieces: Iterable[bytes]) -> Iterator[dict]:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """One row for each record of the archives at ``path``."""
-    lines = spark.read.option("lineSep", (_END + _VERSION).decode()).text(path).select(F.col("value").cast("binary"))
+    # The line reader can miss a separator that may begin within itself or within the bytes before it,
+    # as one with the blank lines would; only the first byte of a version line is a W.
+    lines = spark.read.option("lineSep", _VERSION.decode()).text(path).select(F.col("value").cast("binary"))
     number = lambda text: int(text) if text is not None else None
 
     def records(batches: Iterable[pa.RecordBatch]):
