@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -105,3 +106,18 @@ def test_repeated_and_null_ids(spark):
     found = sorted((r.doc_id or 9, len(r.kept)) for r in repeats.remove_repeats(docs).collect())
     assert found == [(1, 5), (1, len(long)), (1, len(long)), (2, 0), (9, 0)]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_keep_long_texts(spark):
+    """Copies of a row start at different places of a task's batch, so their long texts are cut into other parts."""
+    dice = random.Random(5)
+    texts = ["".join(dice.choices("abcdefghij \n", k=repeats.PART + 1000 * i)) for i in range(4)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts) for _ in range(3)], "doc_id long, text string")
+    found = repeats.remove_repeats(docs.coalesce(1)).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode()) for r in found) == [(i, t) for i, t in enumerate(texts) for _ in range(3)]
+
+
+def test_a_run_given_twice_counts_once():
+    run = (1, 2, 3, 0, 5, 77)
+    rows, first = repeats.in_order(np.array([run, (*run[:5], 77 + repeats.TWICE)], dtype=repeats.RUN))
+    assert len(rows) == 1 and first.all()

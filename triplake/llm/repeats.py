@@ -125,15 +125,21 @@ def runs(docs: list[int], ties: list[int], texts: list[bytes]) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _as_before(rows: np.ndarray, *names: str) -> np.ndarray:
+    """Which rows have the same values in the named fields as the row before them."""
+    same = np.logical_and.reduce([rows[n][1:] == rows[n][:-1] for n in names])
+    return np.concatenate([[False], same])[: len(rows)]
+
+
 def in_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Runs sorted by key, content and place in the corpus, and which come first with their content.
 
     The same run given twice, by rows that repeat an id and text, counts once.
     """
     rows = rows[np.lexsort((rows["start"], rows["tie"], rows["doc"], rows["content"], rows["key"]))]
-    rows = rows[np.concatenate([[True], rows[1:] != rows[:-1]])[: len(rows)]]
-    same = (rows["key"][1:] == rows["key"][:-1]) & (rows["content"][1:] == rows["content"][:-1])
-    return rows, np.concatenate([[True], ~same])[: len(rows)]
+    # Where a text is cut into parts can change whether a run is marked with TWICE, so counts are not compared.
+    rows = rows[~_as_before(rows, "key", "content", "doc", "tie", "start")]
+    return rows, ~_as_before(rows, "key", "content")
 
 
 def _find(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,6 +245,10 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.searchsorted(ends, offset, side="right")
         at = start[some][run] + offset - (ends - sizes[some])[run]
         order = np.lexsort((at, tie[some][run], doc[some][run], groups))
+        # Rows that repeat an id and text may be cut into other runs, which give a string twice.
+        again = np.flatnonzero((np.diff(groups[order]) == 0) & (np.diff(at[order]) == 0)) + 1
+        one, two = some[run[order[again - 1]]], some[run[order[again]]]
+        order = np.delete(order, again[(doc[one] == doc[two]) & (tie[one] == tie[two])])
         later = order[np.concatenate([[False], groups[order][1:] == groups[order][:-1]])]
         later = later[np.lexsort((at[later], run[later]))]
         if len(later):
