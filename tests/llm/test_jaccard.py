@@ -57,3 +57,10 @@ def test_empty_table_and_odd_columns(spark):
     docs = spark.createDataFrame([(1, "a b c d e", 7), (2, "a b c d E", 8)], "doc_id long, text string, row int")
     assert {(r.component_id, r.kept) for r in jaccard.near_copies(docs).collect()} == {(1, True), (1, False)}
     assert jaccard.near_copies(docs.limit(0)).count() == 0
+
+
+def test_links_count_once_if_a_block_is_empty(spark):
+    """Pairs of made-up texts, each pair big enough for two blocks; some pairs share a block."""
+    rows = [(2 * i + j, " ".join(f"w{i}x{k}" for k in range(60 + j))) for i in range(20) for j in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.n_links for r in jaccard.near_copies(docs, block_shingles=100).collect()} == {1}

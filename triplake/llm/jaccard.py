@@ -122,10 +122,12 @@ def candidate_edges(entries: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.sort(entries["node"][np.concatenate(edges)], axis=1), axis=0)
 
 
-def compare(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def compare(
+    sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, percent: int, across: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Links of each set and the number of the first set it is connected with.
 
-    With two blocks only pairs across them count. Sets are visited so that similar ones
+    If ``across``, only pairs of sets from different blocks count. Sets are visited so that similar ones
     follow each other; overlaps with all others are carried from one to the next.
     """
     size = np.array([len(s) for s in sets])
@@ -141,7 +143,6 @@ def compare(sets: list[np.ndarray], copies: np.ndarray, block: np.ndarray, perce
         lists = [holders[a:b] for a, b in zip(starts[codes].tolist(), ends[codes].tolist())]
         return np.bincount(np.concatenate(lists), minlength=len(sets)) if lists else np.zeros(len(sets), dtype=np.int64)
 
-    across = block.min() != block.max()
     links, root = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
     before, shared = np.empty(0, dtype=np.int64), np.zeros(len(sets), dtype=np.int64)
     for i in sorted(range(len(sets)), key=lambda i: tuple(own[i][:4].tolist())):
@@ -244,7 +245,10 @@ def near_copies(
         "component", "node", *keys, "copies", "block", F.col(f"d.{text}").alias("text"), others
     ).withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
 
-    def compare_group(table: pa.Table) -> pa.Table:
+    def compare_group(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        across = key[1] != key[2]
+        if across and len(table.column("block").unique()) == 1:  # the other block is empty
+            return pa.table({n: pa.array([], pa.int64()) for n in ("a", "b", "links")})
         # Rows that share a doc_id were joined with each other; the signature tells which one is meant.
         size, high, low, _ = describe(table.column("text").to_pylist(), width, percent, np.zeros(1 << COUNT_BITS, np.int64))
         right = (high == table.column("high").to_numpy()) & (low == table.column("low").to_numpy())
@@ -256,7 +260,7 @@ def near_copies(
         order = np.lexsort((hashes, owner))
         bounds = np.cumsum(np.bincount(owner, minlength=len(first)))[:-1]
         sets = [np.unique(s) for s in np.split(hashes[order], bounds)]
-        links, root = compare(sets, table.column("copies").to_numpy(), table.column("block").to_numpy(), percent)
+        links, root = compare(sets, table.column("copies").to_numpy(), table.column("block").to_numpy(), percent, across)
         return pa.table({"a": node, "b": node[root], "links": links})
 
     linked = work.keep(tasks.groupBy("component", "one", "two").applyInArrow(compare_group, "a long, b long, links long"))
