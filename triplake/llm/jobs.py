@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm import bpe, exact, gam, jaccard, labelled, mixing, repeats, rules, tokenfiles, warc
+from triplake.llm import bpe, exact, gam, jaccard, labelled, languages, mixing, repeats, rules, search, tokenfiles, warc
 from triplake.llm.tables import Workspace
 from triplake.sources.storage import run_folder
 
@@ -110,3 +110,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find what a corpus gives away."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return search.search(_documents(spark, tables_dir), items, k=10)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document by a model that never saw a quarter of them."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = languages.identify(docs.drop("lang"), languages.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
