@@ -33,6 +33,8 @@ COUNT_ROWS = 256
 BUCKETS = 4096
 #: Shingles of a candidate group that one task compares at once.
 BLOCK_SHINGLES = 1_000_000
+#: Text of a candidate group that is turned into shingles at once.
+READ_BYTES = 1 << 20
 #: Members of candidate groups are broadcast up to this many rows (about 50 bytes each).
 BROADCAST_ROWS = 500_000
 ENTRY = np.dtype([("token", "<u8"), ("node", "<i8"), ("size", "<u4"), ("place", "<u4")])
@@ -73,23 +75,56 @@ def shingle_counts(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return total.reshape(-1)
 
 
-def describe(texts: list[str | None], width: int, percent: int, counts: np.ndarray) -> tuple:
-    """Size, two-part signature and rarest shingles of each text's set."""
+def distinct_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of each different shingle of each text, in ascending order."""
     owner, found = shingles(texts, width)
-    order = np.lexsort((found, counts[_common(found)], owner))
+    order = np.lexsort((found, owner))
     owner, found = owner[order], found[order]
     new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])])[: len(found)]
-    owner, found = owner[new], found[new]
+    return owner[new], found[new]
+
+
+def signatures(found: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two-part signature of each set, given all sets one after another and their sizes."""
+    high, low = np.zeros(len(size), dtype=np.uint64), np.zeros(len(size), dtype=np.uint64)
+    if len(found):
+        filled = size > 0
+        starts = (np.cumsum(size) - size)[filled]
+        high[filled] = np.add.reduceat(mix(found), starts)
+        low[filled] = np.bitwise_xor.reduceat(mix(found + np.uint64(1)), starts)
+    return high.view(np.int64), low.view(np.int64)
+
+
+def describe(texts: list[str | None], width: int, percent: int, counts: np.ndarray) -> tuple:
+    """Size, two-part signature and rarest shingles of each text's set."""
+    owner, found = distinct_sets(texts, width)
     size = np.bincount(owner, minlength=len(texts))
-    starts = np.cumsum(size) - size
+    high, low = signatures(found, size)
+    found = found[np.lexsort((found, counts[_common(found)], owner))]
     # Similar sets share at least percent % of either, so one shingle among the first n - that + 1.
     first = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
-    high, low = np.zeros(len(texts), dtype=np.uint64), np.zeros(len(texts), dtype=np.uint64)
-    if len(found):
-        filled = size > 0
-        high[filled] = np.add.reduceat(mix(found), starts[filled])
-        low[filled] = np.bitwise_xor.reduceat(mix(found + np.uint64(1)), starts[filled])
-    return size, high.view(np.int64), low.view(np.int64), [found[s : s + n].tobytes() for s, n in zip(starts, first)]
+    starts = np.cumsum(size) - size
+    return size, high, low, [found[s : s + n].tobytes() for s, n in zip(starts, first)]
+
+
+def read_sets(table: pa.Table, text: str, width: int) -> dict[int, tuple[int, np.ndarray]]:
+    """Row and sorted set of each ``node`` of ``table``, read in small slices so that only the sets take memory.
+
+    Rows whose text hasn't the signature of their node, and further rows of a node, are left out.
+    """
+    found: dict[int, tuple[int, np.ndarray]] = {}
+    at = 0
+    for piece in slices(table.to_batches(), text, READ_BYTES):
+        owner, hashes = distinct_sets(piece.column(text).to_pylist(), width)
+        size = np.bincount(owner, minlength=len(piece))
+        high, low = signatures(hashes, size)
+        right = (high == piece.column("high").to_numpy()) & (low == piece.column("low").to_numpy())
+        nodes, ends = piece.column("node").to_pylist(), np.cumsum(size)
+        for i in np.flatnonzero(right).tolist():
+            if nodes[i] not in found:
+                found[nodes[i]] = (at + i, hashes[ends[i] - size[i] : ends[i]].copy())
+        at += len(piece)
+    return found
 
 
 def candidate_edges(entries: np.ndarray, percent: int) -> np.ndarray:
@@ -131,12 +166,16 @@ def compare(
     follow each other; overlaps with all others are carried from one to the next.
     """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    values, code = np.unique(np.concatenate(sets), return_inverse=True)
-    by_code = np.argsort(code, kind="stable")
-    holders = owner[by_code]
-    ends = np.cumsum(np.bincount(code, minlength=len(values)))
+    every = np.concatenate(sets)
+    by_code = np.argsort(every, kind="stable")
+    ordered = every[by_code]
+    rank = np.cumsum(np.concatenate([[False], ordered[1:] != ordered[:-1]]), dtype=np.int32)
+    code = np.empty(len(every), dtype=np.int32)
+    code[by_code] = rank
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), size)[by_code]
+    ends = np.cumsum(np.bincount(rank))
     starts = np.concatenate([[0], ends[:-1]])
+    del every, by_code, ordered, rank
     own = np.split(code, np.cumsum(size)[:-1])  # each sorted, as the sets are
 
     def overlaps(codes: np.ndarray) -> np.ndarray:
@@ -250,16 +289,10 @@ def near_copies(
         if across and len(table.column("block").unique()) == 1:  # the other block is empty
             return pa.table({n: pa.array([], pa.int64()) for n in ("a", "b", "links")})
         # Rows that share a doc_id were joined with each other; the signature tells which one is meant.
-        size, high, low, _ = describe(table.column("text").to_pylist(), width, percent, np.zeros(1 << COUNT_BITS, np.int64))
-        right = (high == table.column("high").to_numpy()) & (low == table.column("low").to_numpy())
-        node = table.column("node").to_numpy()
-        first = np.unique(np.where(right, node, -1), return_index=True)[1]
-        first = first[right[first]]
-        table, node = table.take(pa.array(first)), node[first]
-        owner, hashes = shingles(table.column("text").to_pylist(), width)
-        order = np.lexsort((hashes, owner))
-        bounds = np.cumsum(np.bincount(owner, minlength=len(first)))[:-1]
-        sets = [np.unique(s) for s in np.split(hashes[order], bounds)]
+        read = read_sets(table, "text", width)
+        node = np.array(sorted(read), dtype=np.int64)
+        table = table.select(["copies", "block"]).take(pa.array([read[n][0] for n in node.tolist()], pa.int64()))
+        sets = [read.pop(n)[1] for n in node.tolist()]
         links, root = compare(sets, table.column("copies").to_numpy(), table.column("block").to_numpy(), percent, across)
         return pa.table({"a": node, "b": node[root], "links": links})
 
