@@ -57,12 +57,15 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", rows: int =
 
     Rows without an id, text or language are left out. Without any rows the model knows no language.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(language).isNotNull() & F.col("doc_id").isNotNull())
+    known = docs.where(F.col(language).isNotNull() & F.col("doc_id").isNotNull())
     known = known.select("doc_id", F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     chance = F.xxhash64("doc_id")
+    # A frequent language is thinned out first, so that no task ranks all of its rows.
+    ids = known.select("doc_id", "language")
+    likely = ids.join(ids.groupBy("language").count(), "language").where(F.pmod(chance, F.lit(1 << 20)) * F.col("count") < (2 * rows << 20))
     place = F.row_number().over(Window.partitionBy("language").orderBy(chance, "doc_id"))
-    chosen = known.select("doc_id", "language", place.alias("place")).where(F.col("place") <= rows)
-    chosen = chosen.orderBy("place", "language").limit(rows).groupBy("doc_id", "language").agg(F.min("place").alias("place"))
+    chosen = likely.select("doc_id", "language", place.alias("place")).orderBy("place", "language").limit(rows)
+    chosen = chosen.groupBy("doc_id", "language").agg(F.min("place").alias("place"))
 
     def read(pieces: Iterable[pa.RecordBatch]):
         for piece in pieces:
@@ -72,7 +75,7 @@ def fit(docs: DataFrame, text: str = "text", language: str = "lang", rows: int =
                 sets.append(found[found > 0].astype("<i4").tobytes())
             yield [pa.array(sets, pa.binary())]
 
-    sample = with_computed(known.join(F.broadcast(chosen), ["doc_id", "language"]), "text", {"grams": "binary"}, read)
+    sample = with_computed(known.where("text is not null").join(F.broadcast(chosen), ["doc_id", "language"]), "text", {"grams": "binary"}, read)
     # Rows that repeat an id are all found, so the bound is set once more.
     sample = sample.drop("text").orderBy("place", "language", "grams").limit(rows).toPandas()
     sets = [np.frombuffer(g, dtype="<i4") for g in sample.grams]
