@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions.rounding import cents
-from triplake.functions.timecols import ntz_literal, pickup_month, pickup_year
+from triplake.functions.timecols import cut_to_hour, ntz_literal, pickup_month, pickup_year
+from triplake.operators.transforms import with_gold_partitions
 from triplake.schema import DEFAULT_RANGE, TRIP_KEY
 
 STAGES = {"ingest": "ingested_at", "raw_to_silver": "silver_at", "silver_to_gold": "gold_at"}
@@ -135,6 +136,98 @@ def version_changes(before: DataFrame, after: DataFrame, values: Sequence[str] =
     return held.select(*TRIP_KEY, *columns, change.otherwise("same").alias("change"))
 
 
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each gold month between two versions of gold.
+
+    ``removed`` and ``inserted`` count trip keys that only one of them holds, ``reverted`` those whose passengers or
+    amount differ. Cents are exact; NULL where no row has an amount.
+    """
+    both = before.withColumn("late", F.lit(False)).unionByName(after.withColumn("late", F.lit(True)))
+    values = F.struct("passenger_count", "total_amount")
+    held = with_gold_partitions(both).groupBy(*TRIP_KEY, "pickup_year", "pickup_month").agg(
+        *[F.max(F.when(F.col("late") == late, values)).alias(n) for n, late in (("before", False), ("after", True))]
+    )
+    old, new = F.col("before"), F.col("after")
+    return held.groupBy("fleet", F.col("pickup_year").cast("long"), F.col("pickup_month").cast("long")).agg(
+        F.count(old).alias("rows_before"),
+        F.count(new).alias("rows_after"),
+        F.count_if(new.isNull()).alias("removed"),
+        F.count_if(old.isNull()).alias("inserted"),
+        F.count_if(old.isNotNull() & new.isNotNull() & (old != new)).alias("reverted"),
+        F.sum(cents(F.col("before.total_amount"))).alias("cents_before"),
+        F.sum(cents(F.col("after.total_amount"))).alias("cents_after"),
+    )
+
+
+def hourly_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Pickup hours of each fleet in which two versions of gold differ, and by how much.
+
+    Each hour of either side is reduced to a digest that doesn't depend on the order of its rows. Only rows of
+    hours whose digests differ are compared one by one, so equal tables are read once and never joined.
+    """
+    value = F.struct("passenger_count", "total_amount")
+
+    def hours(rows: DataFrame) -> DataFrame:
+        return rows.select(*TRIP_KEY, value.alias("v"), cut_to_hour(F.col("pickup_datetime")).alias("pickup_hour"))
+
+    def digests(rows: DataFrame, side: str) -> DataFrame:
+        # Parts that are NULL don't change a hash, so their places are hashed as well.
+        parts = ["vendor_id", "dropoff_datetime", "v.passenger_count", "v.total_amount"]
+        row = F.xxhash64("pickup_datetime", *parts, F.array(*(F.col(c).isNull() for c in parts)))
+        total = F.sum(F.pmod(row, F.lit((1 << 31) - 1)))
+        return rows.groupBy("fleet", "pickup_hour").agg(F.struct(F.count("*"), F.bit_xor(row), total).alias(side))
+
+    a, b = hours(stored), hours(fresh)
+    differ = digests(a, "a").join(digests(b, "b"), ["fleet", "pickup_hour"], "full").where(~F.col("a").eqNullSafe(F.col("b")))
+    both = a.withColumn("late", F.lit(False)).unionByName(b.withColumn("late", F.lit(True)))
+    near = both.join(differ.select("fleet", "pickup_hour"), ["fleet", "pickup_hour"], "left_semi")
+    held = near.groupBy(*TRIP_KEY, "pickup_hour").agg(
+        *[F.max(F.when(F.col("late") == late, F.col("v"))).alias(n) for n, late in (("stored", False), ("fresh", True))]
+    )
+    return held.groupBy("fleet", "pickup_hour").agg(
+        F.count_if(~F.col("stored").eqNullSafe(F.col("fresh"))).alias("differing_trips"),
+        F.count("stored").alias("stored_rows"),
+        F.count("fresh").alias("fresh_rows"),
+        F.sum(cents(F.col("stored.total_amount"))).alias("stored_cents"),
+        F.sum(cents(F.col("fresh.total_amount"))).alias("fresh_cents"),
+    )
+
+
+def request_inputs(batches: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The earlier load that supplied what each request for silver or gold worked on, batch by batch.
+
+    ``batches`` has ``request_id``, ``requested_at``, ``stage``, ``batch_seq``, ``fleet``, ``batch_year`` and
+    ``batch_month``. The supplier is the batch's latest successful attempt in the stage before that had finished
+    when the request was made; of attempts that finished together, the one with the larger number.
+
+    Requests and attempts of one batch and day are matched in their own group, so a batch that is loaded all the
+    time is spread over its days; what earlier days left is carried as one attempt a day.
+    """
+    before = F.when(F.col("stage") == "raw_to_silver", "ingest").when(F.col("stage") == "silver_to_gold", "raw_to_silver")
+    batch = ["source", "fleet", "batch_year", "batch_month"]
+    asked = batches.withColumn("source", before).where("source is not null").withColumn("at", F.col("requested_at"))
+    supplied = run_log.where("status = 'success' and finished_at is not null").select(
+        F.col("stage").alias("source"), *batch[1:], F.col("finished_at").alias("at"),
+        F.struct("finished_at", "attempt_id", "request_id").alias("supplier"),
+    )
+    events = asked.withColumn("request", F.struct("request_id", "batch_seq", "stage")).select(*batch, "at", "request").unionByName(
+        supplied, allowMissingColumns=True
+    ).withColumn("day", F.to_date("at"))
+    days = events.groupBy(*batch, "day").agg(F.max("supplier").alias("latest"))
+    earlier = Window.partitionBy(*batch).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select(*batch, "day", F.max("latest").over(earlier).alias("carried"))
+    # By default a window ordered by time takes in all events of the same time.
+    within = Window.partitionBy(*batch, "day").orderBy("at")
+    latest = events.withColumn("latest", F.max("supplier").over(within)).where("request is not null")
+    found = latest.join(carried, [*batch, "day"]).withColumn("input", F.coalesce("latest", "carried"))
+    return found.select(
+        "request.request_id", "request.batch_seq", "request.stage", *batch[1:],
+        F.col("input.attempt_id").alias("input_attempt_id"),
+        F.col("input.request_id").alias("input_request_id"),
+        F.col("input.finished_at").alias("input_finished_at"),
+    )
+
+
 def stale_batches(run_log: DataFrame, remote_files: DataFrame) -> DataFrame:
     """Batches whose file, or earlier layer, is newer than what was loaded from it.
 

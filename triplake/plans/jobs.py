@@ -266,6 +266,14 @@ def stale_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.stale_batches(t.run_log(), t.remote_files())
 
 
+def request_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The load that supplied each batch of every valid request for silver or gold."""
+    t = tables(spark, tables_dir)
+    rows = mf.manifest(mf.validate_requests(t.load_requests()))
+    asked = rows.join(t.load_requests().select("request_id", "requested_at", "stage"), "request_id")
+    return audits.request_inputs(asked, t.run_log())
+
+
 def different_rows(spark: SparkSession, tables_dir: str, fleet: str) -> DataFrame:
     """Conformed rows of all files with a pickup; rows of a file that agree in every column once."""
     raw = tables(spark, tables_dir).trips(fleet)

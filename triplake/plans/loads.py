@@ -40,6 +40,7 @@ from triplake.schema import (
 )
 from triplake.sources import gold_store, silver_store
 from triplake.sources.tables import LakeTables, RawFiles, select_batches, with_batch
+from triplake.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -111,25 +112,31 @@ def load_silver_files(
     years: Sequence[int] = DEFAULT_YEARS,
     months: Sequence[int] = DEFAULT_MONTHS,
     run_ts: datetime | None = None,
+    only: Sequence[Batch] | None = None,
 ) -> DataFrame:
     """Stamp the chosen landed raw files into silver, one batch per file.
 
+    Batches are every (fleet, year, month) of the lists, or exactly ``only`` when given. Silver
+    remembers which version of its file each batch was loaded from.
+
     Files of a fleet that share a schema are written in one job. When that job fails
     (an unreadable file), its batches are retried one by one, so only the bad batch is
     reported ``failed`` and its earlier silver version stays readable.
     """
     run_ts = run_ts or datetime.now(timezone.utc)
     raw = RawFiles(spark, raw_root)
-    wanted = batches(fleets, years, months)
+    wanted = list(only) if only is not None else batches(fleets, years, months)
+    sources = raw.versions(wanted)
     status: dict[Batch, str] = {}
     counts: dict[Batch, int] = {}
 
     def store(fleet: str, frame: DataFrame | None) -> None:
         if frame is None:
             raise ValueError("unreadable raw file")
-        counts.update(silver_store.replace_batches(spark, with_batch(stamp(frame, run_ts)), fleet, silver_root))
+        rows = with_batch(stamp(frame, run_ts))
+        counts.update(silver_store.replace_batches(spark, rows, fleet, silver_root, sources))
 
-    for fleet in fleets:
+    for fleet in dict.fromkeys(b.fleet for b in wanted):
         for group, frame in raw.batch_groups(fleet, wanted):
             try:
                 store(fleet, frame)
@@ -256,6 +263,8 @@ def _upsert_batches(
     merge, so silver is read twice.
     """
     rows, _ = conformed_silver(spark, silver_root, usable, pickup_range)
+    stored = VersionedTable(spark, silver_root).runs()
+    inputs = {silver_store.partition(b): stored[silver_store.partition(b)] for b in usable}
     groups = ["fleet", "batch_year", "batch_month", "pickup_year", "pickup_month"]
     counts: Counter[Batch] = Counter()
     parts = set()
@@ -268,7 +277,7 @@ def _upsert_batches(
         same = [newer[k].eqNullSafe(keys[f"_{k}"]) for k in TRIP_KEY]
         rows = rows.unionByName(newer.join(keys, same, "left_semi"))
     gold_store.write_or_upsert(
-        spark, stamp_update(rows, run_ts), gold_root, null_safe, order=BATCH_ORDER, parts=sorted(parts, key=gold_store.partition)
+        spark, stamp_update(rows, run_ts), gold_root, null_safe, BATCH_ORDER, sorted(parts, key=gold_store.partition), inputs
     )
     return counts
 

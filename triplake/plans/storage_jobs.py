@@ -16,15 +16,20 @@ from triplake.operators import audits, quality
 from triplake.operators.transforms import conform, union_by_name
 from triplake.plans import jobs
 from triplake.plans.jobs import JOB_RUN_TS
-from triplake.plans.loads import load_gold, load_silver, replay_batch_by_batch
+from triplake.operators.dedup import keep_latest
+from triplake.plans.gold import BATCH_ORDER
+from triplake.plans.loads import conformed_silver, load_gold, load_silver, replay_batch_by_batch
 from triplake.plans.maintenance import vacuum
-from triplake.schema import DEFAULT_FLEETS, GOLD_FLEETS, Batch, batches
+from triplake.plans.refresh import widen_range, withdraw
+from triplake.schema import DEFAULT_FLEETS, DEFAULT_RANGE, GOLD_FLEETS, TRIP_KEY, Batch, batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
 from triplake.sources.tables import LakeTables, read_raw_batch
 from triplake.sources.views import register_gold_views
 
 SECOND_RUN_TS = JOB_RUN_TS + timedelta(days=1)
+#: Months of three gold loads, the later ones of which undo some corrections.
+PARTIAL_LOADS = ((1, 2, 3, 4), (1, 5), (2,))
 
 
 def _lake(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -134,13 +139,61 @@ def gold_time_travel(spark: SparkSession, tables_dir: str, audited: int = 2) ->
     silver_root, gold_root = _lake(spark, "time-travel")
     _silver(spark, tables_dir, silver_root)
     versions = [0]
-    for months in ((1, 2, 3, 4), (1, 5), (2,)):
+    for months in PARTIAL_LOADS:
         load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, months=months, run_ts=JOB_RUN_TS)
         versions.append(gold_store.version(spark, gold_root))
     before, after = (gold_store.read(spark, gold_root, v) for v in versions[audited - 1 : audited + 1])
     return audits.version_changes(before, after)
 
 
+def gold_drift_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which gold, after three partial loads, differs from a fresh load of the same silver."""
+    silver_root, gold_root = _lake(spark, "drift")
+    _silver(spark, tables_dir, silver_root)
+    for months in PARTIAL_LOADS:
+        load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, months=months, run_ts=JOB_RUN_TS)
+    rows, _ = conformed_silver(spark, silver_root, batches(DEFAULT_FLEETS))
+    fresh = keep_latest(rows, TRIP_KEY, BATCH_ORDER)
+    return audits.hourly_drift(gold_store.read(spark, gold_root), fresh)
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str, batch: Batch = Batch("yellow", 2023, 3)) -> DataFrame:
+    """What each gold month loses when a wrongly published batch is taken back."""
+    silver_root, gold_root = _lake(spark, "withdraw")
+    _silver(spark, tables_dir, silver_root)
+    load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, run_ts=JOB_RUN_TS)
+    before = gold_store.read(spark, gold_root)
+    withdraw(spark, silver_root, gold_root, batch, run_ts=SECOND_RUN_TS)
+    changes = audits.monthly_changes(before, gold_store.read(spark, gold_root)).where("rows_before > 0")
+    return changes.select(
+        "fleet", "pickup_year", "pickup_month", "rows_before", "rows_after", "removed", "reverted", "cents_before", "cents_after"
+    )
+
+
+def widen_gold_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each gold month gains when its pickup range grows by a month on either side."""
+    silver_root, gold_root = _lake(spark, "widen")
+    old = batches(DEFAULT_FLEETS)
+    wanted = [*old, *(Batch(f, y, m) for f in DEFAULT_FLEETS for y, m in ((2022, 12), (2023, 6)))]
+    load_silver(spark, LakeTables(spark, tables_dir), silver_root, run_ts=JOB_RUN_TS, only=wanted)
+    load_gold(spark, silver_root, gold_root, run_ts=JOB_RUN_TS, only=old)
+    before, wide = gold_store.read(spark, gold_root), ("2022-12-01 00:00:00", "2023-07-01 00:00:00")
+    widen_range(spark, silver_root, gold_root, wanted, DEFAULT_RANGE, wide, SECOND_RUN_TS)
+    after = gold_store.read(spark, gold_root)
+
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in TRIP_KEY]
+    new = after.alias("a").join(before.alias("b"), same, "left_anti")
+    rows, _ = conformed_silver(spark, silver_root, wanted, wide)
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"n.{k}")) for k in TRIP_KEY]
+    winners = keep_latest(rows.alias("r").join(new.alias("n"), same, "left_semi"), TRIP_KEY, BATCH_ORDER)
+    p, held = F.col("pickup_datetime"), F.struct("batch_year", "batch_month").between(F.struct(F.lit(2023), F.lit(1)), F.struct(F.lit(2023), F.lit(5)))
+    months = ["fleet", F.year(p).cast("long").alias("pickup_year"), F.month(p).cast("long").alias("pickup_month")]
+    recovered = winners.where(held).groupBy(*months).agg(F.count("*").alias("recovered"))
+    keys = ["fleet", "pickup_year", "pickup_month"]
+    found = audits.monthly_changes(before, after).join(recovered, keys, "left").fillna(0, ["recovered"])
+    return found.select(*keys, "rows_before", "rows_after", "recovered", "cents_before", "cents_after")
+
+
 def refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue after refunds per fleet and month; unmatched refunds get a table of their own."""
     root = run_folder(spark, "refunds")

@@ -11,7 +11,7 @@ was before any run. This assumes a single writing process per table.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +61,19 @@ def read_partitions(spark: SparkSession, gold_root: str, parts: Sequence[Partiti
     return None if rows is None else rows.select(*GOLD_COLUMNS, "pickup_year", "pickup_month")
 
 
-def _store(spark: SparkSession, rows: DataFrame, gold_root: str) -> None:
-    """Store ``rows`` as the whole of their partitions; the hint sizes files, even of a hot month."""
+def store(
+    spark: SparkSession,
+    rows: DataFrame,
+    gold_root: str,
+    parts: Sequence[Partition] = (),
+    inputs: Mapping[str, str | None] | None = None,
+) -> None:
+    """Store ``rows`` as the whole of their partitions and of ``parts``, of which those without rows leave gold.
+
+    The hint sizes files, even of a hot month. ``inputs`` gives the version of each silver batch read.
+    """
     sized = with_gold_partitions(rows.select(*GOLD_COLUMNS)).hint("rebalance", *GOLD_PARTITIONS)
-    VersionedTable(spark, gold_root).replace(sized, GOLD_PARTITIONS)
+    VersionedTable(spark, gold_root).replace(sized, GOLD_PARTITIONS, map(partition, parts), inputs)
 
 
 def touched_partitions(rows: DataFrame) -> list[Partition]:
@@ -100,7 +109,7 @@ def bootstrap(spark: SparkSession, rows: DataFrame, gold_root: str) -> bool:
     """Create gold from ``rows`` when absent. Returns False when it already exists."""
     if exists(spark, gold_root):
         return False
-    _store(spark, rows, gold_root)
+    store(spark, rows, gold_root)
     return True
 
 
@@ -112,6 +121,7 @@ def upsert(
     null_safe: bool = True,
     parts: Sequence[Partition] | None = None,
     order: Sequence[str] = (),
+    inputs: Mapping[str, str | None] | None = None,
 ) -> list[Partition]:
     """Upsert ``rows`` into stored gold; returns the partitions rewritten.
 
@@ -126,7 +136,7 @@ def upsert(
     stored = read_partitions(spark, gold_root, parts)
     if stored is None:
         stored = spark.createDataFrame([], incoming.select(*GOLD_COLUMNS).schema)
-    _store(spark, merge_rows(stored.select(*GOLD_COLUMNS), incoming, keys, null_safe, order), gold_root)
+    store(spark, merge_rows(stored.select(*GOLD_COLUMNS), incoming, keys, null_safe, order), gold_root, inputs=inputs)
     return parts
 
 
@@ -137,6 +147,7 @@ def write_or_upsert(
     null_safe: bool = True,
     order: Sequence[str] = (),
     parts: Sequence[Partition] | None = None,
+    inputs: Mapping[str, str | None] | None = None,
 ) -> str:
     """Create gold on the first load, upsert into it afterwards. Returns what was done.
 
@@ -145,9 +156,9 @@ def write_or_upsert(
     """
     if not exists(spark, gold_root):
         first = keep_latest(rows.select(*GOLD_COLUMNS, *_extra(order)), TRIP_KEY, list(order)) if order else rows
-        _store(spark, first, gold_root)
+        store(spark, first, gold_root, inputs=inputs)
         return "created"
-    upsert(spark, rows, gold_root, null_safe=null_safe, parts=parts, order=order)
+    upsert(spark, rows, gold_root, null_safe=null_safe, parts=parts, order=order, inputs=inputs)
     return "upserted"
 
 

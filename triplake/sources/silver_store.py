@@ -11,7 +11,7 @@ and the old version on failure, untouched.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +37,15 @@ def replace_batch(spark: SparkSession, df: DataFrame, silver_root: str, batch: B
     table.publish(run, [partition(batch)])
 
 
-def replace_batches(spark: SparkSession, rows: DataFrame, fleet: str, silver_root: str) -> dict[Batch, int]:
+def replace_batches(
+    spark: SparkSession, rows: DataFrame, fleet: str, silver_root: str, sources: Mapping[Batch, str] | None = None
+) -> dict[Batch, int]:
     """Store the rows of several batches of one fleet in one Spark job, without a shuffle.
 
     ``rows`` carries ``batch_year`` and ``batch_month``, which become folders and are not
-    stored in the files. Batches without rows are left as they were. Returns the row count
-    of each batch written, taken from the footers of the new files.
+    stored in the files. Batches without rows are left as they were. ``sources`` gives the version
+    of the raw file that each batch comes from. Returns the row count of each batch written,
+    taken from the footers of the new files.
     """
     table, run = VersionedTable(spark, silver_root), new_run()
     folder = table.folder(run, f"fleet={fleet}")
@@ -54,17 +57,31 @@ def replace_batches(spark: SparkSession, rows: DataFrame, fleet: str, silver_roo
     for part in written:
         table.files.write_text(f"{table.folder(run, part)}/{SCHEMA_FILE}", schema.json())
     stored = spark.read.schema(schema).parquet(folder).groupBy(*BATCH_COLUMNS).count().collect()
-    table.publish(run, written)
+    table.publish(run, written, inputs={part: (sources or {}).get(batch_of(part)) for part in written})
     return {Batch(fleet, r.batch_year, r.batch_month): r["count"] for r in stored}
 
 
+def remove_batch(spark: SparkSession, silver_root: str, batch: Batch) -> bool:
+    """Take a batch out of silver; its files stay for readers of earlier versions. False if it isn't there."""
+    table = VersionedTable(spark, silver_root)
+    if partition(batch) not in table.runs():
+        return False
+    table.publish(new_run(), [], [partition(batch)], {partition(batch): None})
+    return True
+
+
+def batch_of(part: str) -> Batch:
+    """The batch that a partition folder is named for."""
+    fleet, year, month = [level.split("=", 1)[1] for level in part.split("/")]
+    return Batch(fleet, int(year), int(month))
+
+
 def stored_batches(spark: SparkSession, silver_root: str, wanted: Iterable[Batch] | None = None) -> list[Batch]:
     """The batches among ``wanted`` that silver holds; all it holds when None."""
     stored = VersionedTable(spark, silver_root).partitions()
     if wanted is not None:
         return [b for b in wanted if partition(b) in stored]
-    values = [[level.split("=", 1)[1] for level in part.split("/")] for part in sorted(stored)]
-    return [Batch(fleet, int(year), int(month)) for fleet, year, month in values]
+    return [batch_of(part) for part in sorted(stored)]
 
 
 def batch_folder(spark: SparkSession, silver_root: str, batch: Batch) -> str:

@@ -10,6 +10,7 @@ Jobs that store tables work under the shared folder named by the session's
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -33,8 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="triplake-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    if root.startswith("file:"):
-        # A local folder: the plain path names the same place and suits local tools.
+    if root.startswith("file:") and Files(spark).qualified("/").startswith("file:"):
+        # The default file system is the local one: the plain path names the same place and suits local tools.
         root = "/" + root[len("file:"):].lstrip("/")
     return root.rstrip("/")
 
@@ -45,20 +46,34 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/triplake/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+@functools.lru_cache(maxsize=4)
+def _java_classes(jvm) -> tuple:
+    """Hadoop's path and stream helpers; finding a Java class by name takes several calls, so it is done once."""
+    return jvm.org.apache.hadoop.fs.Path, jvm.org.apache.commons.io.IOUtils
+
+
 class Files:
     """Thin access to the Hadoop file system behind a path."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._jvm = spark.sparkContext._jvm
+        self._path, self._streams = _java_classes(spark.sparkContext._jvm)
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _path(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
-
     def _fs(self, path: str):
         return self._path(path).getFileSystem(self._conf)
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme, as Spark resolves it: a plain path lies on the default file system."""
+        return str(self._fs(path).makeQualified(self._path(path)).toString())
+
+    def status(self, path: str) -> tuple[int | None, int | None]:
+        """Bytes and time of change in milliseconds of a file, None if there is none."""
+        if not self.exists(path):
+            return None, None
+        found = self._fs(path).getFileStatus(self._path(path))
+        return int(found.getLen()), int(found.getModificationTime())
+
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
@@ -115,7 +130,7 @@ class Files:
             return None
         stream = self._fs(path).open(self._path(path))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._streams.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -97,6 +97,12 @@ class RawFiles:
     def path(self, batch: Batch) -> str:
         return f"{self.raw_root}/{batch.raw_path}"
 
+    def versions(self, wanted: Iterable[Batch]) -> dict[Batch, str]:
+        """Size and time of change of each landed file, which tell its versions apart."""
+        files = Files(self.spark)
+        found = {b: files.status(self.path(b)) for b in wanted}
+        return {b: f"{size}-{modified}" for b, (size, modified) in found.items() if size is not None}
+
     def batch_frame(self, batch: Batch) -> DataFrame:
         return self._with_source(self.spark.read.parquet(self.path(batch)))
 
