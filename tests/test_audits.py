@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from triplake.operators import audits, quality
+from triplake.plans import jobs
 
 TRIP = (
     "fleet string, batch_year int, batch_month int, source_file string, vendor_id bigint, passenger_count double, "
@@ -96,3 +97,17 @@ def test_quality_profile_tells_rows_apart_by_every_column(spark):
         "fleet": "yellow", "source_file": jan, "rows": 5, "null_pickup": 1, "null_dropoff": 1, "null_amount": 1,
         "null_passengers": 1, "negative_amount": 1, "zero_passengers": 1, "out_of_month": 1, "reversed": 1, "repeated": 1,
     }
+
+
+def test_repeated_gold_keys_fail_the_audit(spark):
+    """Gold made up for the test, with one key stored twice and one without a vendor."""
+    day = datetime(2023, 1, 1)
+    rows = [("yellow", 1, day, day), ("yellow", 1, day, day), ("yellow", None, day, day), ("green", 1, day, day)]
+    gold = spark.createDataFrame(rows, "fleet string, vendor_id long, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz")
+    found = {r.fleet: (r.rows, r.repeated_keys, r.null_key_rows, r.passed) for r in quality.gold_key_audit(gold).collect()}
+    assert found == {"yellow": (3, 1, 1, False), "green": (1, 0, 0, True)}
+
+
+def test_key_conflicts_are_found_without_multiplying_rows(spark, data_dir):
+    plan = jobs.trip_key_conflicts(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan

@@ -65,3 +65,18 @@ def test_forecast_beats_a_flat_mean_on_held_out_may(spark, data_dir):
     ).first()
     assert scored.count() == actual.count()
     assert errors.model < errors.flat, errors
+
+
+def test_amounts_unusual_for_their_zones_are_flagged(spark):
+    """Trips made up for the test; the model's amount agrees with every one of them."""
+    rows = [("yellow", 1.0, 132.0, 138.0, 50.0 + i % 5, 50.0) for i in range(40)]
+    rows += [("yellow", 1.0, 132.0, 138.0, 95.0, 95.0)]  # fits its distance, not its zones
+    rows += [("yellow", 1.0, 7.0, float(z), 12.0, 12.0) for z in range(40)] + [("yellow", 1.0, 7.0, 99.0, 60.0, 60.0)]  # a rare pair
+    rows += [("green", 1.0, 132.0, 138.0, 95.0, 95.0)]  # too few trips to say what is usual
+    scored = spark.createDataFrame(
+        rows, "fleet string, rate_code double, PULocationID double, DOLocationID double, total_amount double, predicted_amount double"
+    )
+    found = models.amount_outliers(scored)
+    assert {(r.fleet, r.PULocationID, r.total_amount, r.reason) for r in found.collect()} == {
+        ("yellow", 132.0, 95.0, "too_high_for_zones"), ("yellow", 7.0, 60.0, "too_high_for_zones")
+    }

@@ -74,25 +74,47 @@ def median_abs_error(scored: DataFrame, prediction: str, label: str = "total_amo
     return scored.agg(F.percentile_approx(F.abs(F.col(prediction) - F.col(label)), 0.5, 10000).alias("median_abs_error"))
 
 
+#: Trips that a pair of zones, or else a pickup zone, needs before its amounts count as usual.
+ZONE_TRIPS = 30
+
+
+def _usual_amounts(trips: DataFrame, zones: list[str], name: str) -> DataFrame:
+    """Quartiles of the amounts of each fleet and ``zones`` with enough trips, as column ``name``."""
+    quartiles = F.percentile_approx("total_amount", [0.25, 0.5, 0.75], 10000)
+    return trips.groupBy("fleet", *zones).agg(quartiles.alias(name), F.count("total_amount").alias("n")).where(F.col("n") >= ZONE_TRIPS).drop("n")
+
+
 def amount_outliers(scored: DataFrame, k: float = 6.0, floor: float = 25.0) -> DataFrame:
-    """Trips whose amount is far from what their distance, duration and rate code predict.
+    """Trips whose amount is far from what their distance, duration, rate code or zones suggest.
 
-    The spread is the median absolute residual of the trip's rate code (a robust scale,
-    one small grouped aggregate); a trip is flagged when its residual exceeds ``k``
-    spreads and ``floor`` dollars, or its amount is negative.
+    A trip is flagged if its amount is negative, or differs from the model's by more than ``k`` spreads and
+    ``floor`` dollars; the spread is the median absolute residual of its rate code. It is also flagged if it is
+    as far from the median of its pickup and dropoff zone, with half the distance between their quartiles as
+    spread. Rare pairs of zones are judged by their pickup zone alone. ``reason`` names the first that applies.
     """
     residual = F.col("total_amount") - F.col("predicted_amount")
     spread = scored.groupBy("rate_code").agg(
         F.percentile_approx(F.abs(residual), 0.5, 10000).alias("spread")
     )
-    joined = scored.join(F.broadcast(spread), "rate_code", "left")
+    pair, pickup = ["PULocationID", "DOLocationID"], ["PULocationID"]
+    joined = (
+        scored.join(F.broadcast(spread), "rate_code", "left")
+        .join(_usual_amounts(scored, pair, "of_pair"), ["fleet", *pair], "left")
+        .join(_usual_amounts(scored, pickup, "of_pickup"), ["fleet", *pickup], "left")
+    )
     limit = F.greatest(F.col("spread") * k, F.lit(floor))
+    usual = F.coalesce("of_pair", "of_pickup")
+    off = F.col("total_amount") - usual[1]
+    off_limit = F.greatest((usual[2] - usual[0]) / 2 * k, F.lit(floor))
     reason = (
         F.when(F.col("total_amount") < 0, F.lit("negative_amount"))
         .when(residual > limit, F.lit("too_high_for_trip"))
         .when(residual < -limit, F.lit("too_low_for_trip"))
+        .when(off > off_limit, F.lit("too_high_for_zones"))
+        .when(off < -off_limit, F.lit("too_low_for_zones"))
     )
-    return joined.withColumn("residual", residual).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    flagged = joined.withColumn("residual", residual).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return flagged.drop("of_pair", "of_pickup")
 
 
 def hourly_counts(gold: DataFrame) -> DataFrame:

@@ -138,22 +138,34 @@ def gold_key_audit(gold: DataFrame, key: Sequence[str] = ("vendor_id", "pickup_d
 def trip_key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Trip keys arriving with more than one distinct (passengers, amount) version.
 
-    ``rows`` holds the key, ``passenger_count``, ``total_amount`` and ``source_file``.
-    Versions and files are counted NULL-equal after collapsing equal rows per key.
+    ``rows`` holds the key, ``passenger_count``, ``total_amount`` and ``source_file``. Versions and files are
+    counted NULL-equal. Few keys conflict: those whose smallest and largest version differ are found first, and
+    only their rows are counted.
     """
-    versions = rows.groupBy(*key, "passenger_count", "total_amount", "source_file").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return (
-        versions.groupBy(*key)
+    version = F.struct("passenger_count", "total_amount")
+    spread = (
+        rows.groupBy(*key)
         .agg(
-            F.sum("n").cast(T.LongType()).alias("rows"),
-            F.count_distinct(F.struct("passenger_count", "total_amount")).alias("versions"),
-            F.count_distinct("source_file").alias("batches"),
+            F.count(F.lit(1)).alias("rows"),
             F.min("total_amount").alias("min_amount"),
             F.max("total_amount").alias("max_amount"),
+            F.min(version).alias("low"),
+            F.max(version).alias("high"),
         )
-        .where(F.col("versions") > 1)
+        .where(~F.col("low").eqNullSafe(F.col("high")))
+    )
+
+    def same(a: str, b: str) -> list[Column]:
+        return [F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in key]
+
+    counted = (
+        rows.alias("r")
+        .join(spread.select(*key).alias("s"), same("r", "s"), "left_semi")
+        .groupBy(*key)
+        .agg(F.size(F.collect_set(version)).alias("versions"), F.size(F.collect_set("source_file")).alias("batches"))
+    )
+    return spread.alias("s").join(counted.alias("c"), same("s", "c")).select(
+        *[F.col(f"s.{k}") for k in key], "rows", F.col("versions").cast("long"), F.col("batches").cast("long"), "min_amount", "max_amount"
     )
 
 

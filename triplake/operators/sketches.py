@@ -2,7 +2,7 @@
 
 Quantiles use Spark's ``percentile_approx`` (a Greenwald-Khanna summary merged across
 tasks; it returns stored values, never interpolates). Distinct keys use Apache
-DataSketches HLL sketches (``hll_sketch_agg``), which count exactly while a group is
+DataSketches theta sketches (``theta_sketch_agg``), which count exactly while a group is
 small and switch to an estimate of bounded relative error once it grows.
 """
 
