@@ -9,12 +9,14 @@ import pandas as pd
 import pytest
 
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
-from triplake.operators import audits
-from triplake.plans import refresh_sql, storage_jobs
-from triplake.plans.refresh import refresh_files
+from triplake.operators import analytics, audits
+from triplake.plans import answers, refresh_sql, storage_jobs
+from triplake.plans.loads import load_gold, load_silver
+from triplake.plans.refresh import refresh_files, withdraw
 from triplake.schema import Batch
 from triplake.sources import gold_store
 from triplake.sources.storage import Files, run_folder
+from triplake.sources.tables import LakeTables
 from triplake.sources.versions import VersionedTable
 
 JOBS = {
@@ -88,3 +90,30 @@ def test_request_inputs(spark):
     found = {(r.request_id, r.fleet): r.input_attempt_id for r in audits.request_inputs(batches, attempts).collect()}
     expected = {20: None, 21: 2, 22: 2, 23: 4, 24: 5}
     assert found == {(r, f): a if f == "yellow" else None for r, a in expected.items() for f in ("yellow", "Yellow")}
+
+
+def test_answers_follow_gold_by_changed_months(spark, data_dir):
+    tables_dir, root = f"{data_dir}/sf0.001", run_folder(spark, "answers-test")
+    silver, gold, kept = f"{root}/silver", f"{root}/gold", f"{root}/kept"
+    only = [Batch(fleet, 2023, m) for fleet in ("yellow", "green") for m in range(1, 7)]
+    load_silver(spark, LakeTables(spark, tables_dir), silver, only=only)
+    load_gold(spark, silver, gold, ("yellow", "green"), months=(1, 2, 3))
+    answers.count_answers(spark, gold, kept)
+    read = lambda root: {tuple(r) for r in answers.read_answers(spark, root).collect()}
+    for step, batches in enumerate(([Batch("yellow", 2023, 6), Batch("yellow", 2023, 5)], [Batch("yellow", 2023, 2)], [])):
+        if batches:
+            load_gold(spark, silver, gold, only=batches)
+        changed = answers.update_answers(spark, gold, kept)
+        assert all("fleet=yellow" in part for part in changed) and bool(changed) == bool(batches)
+        answers.count_answers(spark, gold, f"{root}/full-{step}")
+        assert read(kept) == read(f"{root}/full-{step}")
+    withdraw(spark, silver, gold, Batch("yellow", 2023, 5))  # trips that leave gold leave the answers
+    answers.update_answers(spark, gold, kept)
+    stored = gold_store.read(spark, gold)
+    found = {(r.answer, r.period): r.value for r in answers.read_answers(spark, kept).collect()}
+    assert {r.pickup_month: r.avg_total_amount for r in analytics.monthly_avg_amount(stored).collect()} == {
+        period: value for (answer, period), value in found.items() if answer == "monthly_avg_amount"
+    }
+    assert {r.pickup_hour: r.avg_passengers for r in analytics.hourly_avg_passengers(stored).collect()} == {
+        period: value for (answer, period), value in found.items() if answer == "hourly_avg_passengers"
+    }

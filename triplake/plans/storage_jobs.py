@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.operators import audits, quality
 from triplake.operators.transforms import conform, union_by_name
-from triplake.plans import jobs
+from triplake.plans import answers, jobs
 from triplake.plans.jobs import JOB_RUN_TS
 from triplake.operators.dedup import keep_latest
 from triplake.plans.gold import BATCH_ORDER
@@ -146,6 +146,21 @@ def gold_time_travel(spark: SparkSession, tables_dir: str, audited: int = 2) ->
     return audits.version_changes(before, after)
 
 
+def answers_after_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three stored answers before and after the June files bring late trips and corrections."""
+    silver_root, gold_root = _lake(spark, "answers")
+    answers_root = f"{gold_root}-answers"
+    june = [Batch(fleet, 2023, 6) for fleet in DEFAULT_FLEETS]
+    load_silver(spark, LakeTables(spark, tables_dir), silver_root, run_ts=JOB_RUN_TS, only=[*batches(DEFAULT_FLEETS), *june])
+    load_gold(spark, silver_root, gold_root, DEFAULT_FLEETS, run_ts=JOB_RUN_TS)
+    answers.count_answers(spark, gold_root, answers_root)
+    before = answers.read_answers(spark, answers_root).withColumnRenamed("value", "value_before")
+    load_gold(spark, silver_root, gold_root, run_ts=SECOND_RUN_TS, only=june)
+    answers.update_answers(spark, gold_root, answers_root)
+    after = answers.read_answers(spark, answers_root).withColumnRenamed("value", "value_after")
+    return before.join(after, ["answer", "period"], "full").select("answer", "period", "value_before", "value_after")
+
+
 def gold_drift_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours in which gold, after three partial loads, differs from a fresh load of the same silver."""
     silver_root, gold_root = _lake(spark, "drift")
