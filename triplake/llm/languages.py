@@ -55,14 +55,18 @@ def _grams(texts: list[str | None]) -> tuple[np.ndarray, list[np.ndarray]]:
 def fit(docs: DataFrame, text: str = "text", language: str = "lang", rows: int = TRAINING_ROWS) -> Model:
     """Learn the languages of up to ``rows`` rows of ``docs``, chosen by a hash of ``doc_id``.
 
+    The rows are spread evenly over the languages; of more languages than rows, the most frequent are learned.
+
     Rows without an id, text or language are left out. Without any rows the model knows no language.
     """
     known = docs.where(F.col(language).isNotNull() & F.col("doc_id").isNotNull())
     known = known.select("doc_id", F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
     chance = F.xxhash64("doc_id")
-    # A frequent language is thinned out first, so that no task ranks all of its rows.
+    # A frequent language is thinned out before the shuffle, so that no task ranks all of its rows. There are at
+    # most as many languages as rows in the sample, which bounds the table of their sizes.
     ids = known.select("doc_id", "language")
-    likely = ids.join(ids.groupBy("language").count(), "language").where(F.pmod(chance, F.lit(1 << 20)) * F.col("count") < (2 * rows << 20))
+    sizes = ids.groupBy("language").count().orderBy(F.desc("count"), "language").limit(rows)
+    likely = ids.join(F.broadcast(sizes), "language").where(F.pmod(chance, F.lit(1 << 20)) * F.col("count") < (2 * rows << 20))
     place = F.row_number().over(Window.partitionBy("language").orderBy(chance, "doc_id"))
     chosen = likely.select("doc_id", "language", place.alias("place")).orderBy("place", "language").limit(rows)
     chosen = chosen.groupBy("doc_id", "language").agg(F.min("place").alias("place"))
