@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.functions.rounding import round_half_up
-from triplake.functions.timecols import pickup_hour, pickup_month, pickup_year, wallclock_text
-from triplake.operators import analytics, audits, models, quality, sketches
+from triplake.functions.timecols import cut_to_second, pickup_hour, pickup_month, pickup_year, wallclock_text
+from triplake.operators import analytics, audits, breaks, models, quality, sketches
 from triplake.operators.dedup import keep_latest
 from triplake.operators.transforms import (
     conform,
@@ -362,6 +362,20 @@ def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.zone_pair_fares(gold_with_features(spark, tables_dir, DEFAULT_FLEETS))
 
 
+def fare_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the usual yellow fare of a pickup zone shifted for good."""
+    rows = in_range(conform(tables(spark, tables_dir).trips("yellow"), "yellow"))
+    trips = rows.select(
+        F.col("VendorID").alias("vendor_id"),
+        cut_to_second(F.col("pickup_datetime")).alias("pickup_datetime"),
+        cut_to_second(F.col("dropoff_datetime")).alias("dropoff_datetime"),
+        F.col("PULocationID").alias("pickup_zone"),
+        F.col("DOLocationID").alias("dropoff_zone"),
+        "fare_amount",
+    )
+    return breaks.fare_breaks(trips)
+
+
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips per fleet and hour of June 2023, forecast from January-May gold."""
     checkpoint_root(spark)
