@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.rounding import round_half_up
 from triplake.functions.timecols import cut_to_second, pickup_hour, pickup_month, pickup_year, wallclock_text
-from triplake.operators import analytics, audits, breaks, models, quality, sketches
+from triplake.operators import analytics, audits, breaks, models, quality, ranking, sketches
 from triplake.operators.dedup import keep_latest
 from triplake.operators.transforms import (
     conform,
@@ -362,18 +362,30 @@ def zone_pair_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.zone_pair_fares(gold_with_features(spark, tables_dir, DEFAULT_FLEETS))
 
 
-def fare_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days on which the usual yellow fare of a pickup zone shifted for good."""
-    rows = in_range(conform(tables(spark, tables_dir).trips("yellow"), "yellow"))
-    trips = rows.select(
+def _zone_trips(spark: SparkSession, tables_dir: str, fleet: str, *more: str) -> DataFrame:
+    """Raw trips of a fleet in gold's pickup range, with their zones and the columns ``more``."""
+    rows = in_range(conform(tables(spark, tables_dir).trips(fleet), fleet))
+    return rows.select(
         F.col("VendorID").alias("vendor_id"),
         cut_to_second(F.col("pickup_datetime")).alias("pickup_datetime"),
         cut_to_second(F.col("dropoff_datetime")).alias("dropoff_datetime"),
         F.col("PULocationID").alias("pickup_zone"),
         F.col("DOLocationID").alias("dropoff_zone"),
-        "fare_amount",
+        *more,
     )
-    return breaks.fare_breaks(trips)
+
+
+def fare_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which the usual yellow fare of a pickup zone shifted for good."""
+    return breaks.fare_breaks(_zone_trips(spark, tables_dir, "yellow", "fare_amount"))
+
+
+def zone_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zones by how much yellow and green traffic ends up there, to decide where cabs should wait."""
+    # Trips that were sent again count once.
+    fleets = [_zone_trips(spark, tables_dir, fleet).distinct() for fleet in DEFAULT_FLEETS]
+    zones = [F.col("pickup_zone").alias("from_zone"), F.col("dropoff_zone").alias("to_zone")]
+    return ranking.rank_zones(union_by_name([trips.select(zones) for trips in fleets]))
 
 
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,20 @@ def read_tagged(spark: SparkSession, silver_root: str, wanted: Sequence[Batch])
     return out
 
 
+def read_history(spark: SparkSession, silver_root: str, wanted: Sequence[Batch], columns: T.StructType) -> DataFrame:
+    """All rows of the stored batches among ``wanted`` as one table with the given ``columns``.
+
+    A batch's column is found whatever the case of its name, and cast to the type wanted; a value that doesn't fit
+    is an error. Rows of a batch without the column have NULL there. The stored batches stay as they are.
+    """
+    frames = []
+    for _, rows in read_grouped(spark, silver_root, wanted):
+        names = {name.lower(): name for name in rows.columns}
+        found = [F.col(f"`{names[c.name.lower()]}`") if c.name.lower() in names else F.lit(None) for c in columns]
+        frames.append(rows.select([value.cast(c.dataType).alias(c.name) for value, c in zip(found, columns)]))
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], columns)
+
+
 def schema_report(spark: SparkSession, silver_root: str, wanted: Sequence[Batch]) -> DataFrame:
     """Columns and simple type names of every stored batch, from Parquet footers."""
     rows = []
