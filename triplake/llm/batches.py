@@ -29,6 +29,36 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
             yield batch.slice(start, end - start)
 
 
+def packed_by(bucket: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """The different values of ``bucket`` and, for each, the bytes of its ``rows`` in order."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, rows = bucket[order], rows[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    return bucket[starts], [rows[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(rows)])]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str, max_bytes: int) -> Iterator[pa.Table]:
+    """Rows sorted by ``key``, as tables of whole keys with about ``max_bytes`` in ``column`` each.
+
+    A key with more than that makes a table that ends with it.
+    """
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for piece in slices(batches, column, max_bytes):
+        if size >= max_bytes:
+            other = np.flatnonzero(piece.column(key).to_numpy() != held[-1].column(key)[-1].as_py())
+            same = int(other[0]) if len(other) else piece.num_rows
+            held.append(piece.slice(0, same))
+            if same == piece.num_rows:
+                continue
+            yield pa.Table.from_batches(held)
+            held, size, piece = [], 0, piece.slice(same)
+        held.append(piece)
+        size += pc.sum(pc.binary_length(piece.column(column))).as_py() or 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def with_computed(df: DataFrame, column: str, fields: dict[str, str], compute: Callable) -> DataFrame:
     """``df`` with columns computed by ``compute(slices) -> iterator of column lists``.
 

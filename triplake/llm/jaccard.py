@@ -22,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import slices, with_computed
+from triplake.llm.batches import packed_by, slices, whole_groups, with_computed
 from triplake.operators.components import components
 from triplake.llm.shingles import mix, shingles
 from triplake.llm.tables import Workspace
 
 COUNT_BITS = 20
 COUNT_ROWS = 256
-#: Index lists are dealt to tasks in this many parts.
+#: Index lists are dealt to tasks in at least this many parts, and in more if a part would hold over MATCH_BYTES.
 BUCKETS = 4096
+#: Index entries that a task matches at once.
+MATCH_BYTES = 8 << 20
 #: Shingles of a candidate group that one task compares at once.
 BLOCK_SHINGLES = 1_000_000
 #: Text of a candidate group that is turned into shingles at once.
@@ -242,6 +244,10 @@ def near_copies(
              F.first("rare").alias("rare"))
     )
 
+    # Each of the rarest shingles, 8 bytes long, makes an index entry.
+    indexed = (classes.agg(F.sum(F.octet_length("rare"))).first()[0] or 0) // 8 * ENTRY.itemsize
+    buckets = max(BUCKETS, indexed // MATCH_BYTES)
+
     def spread(batches: Iterable[pa.RecordBatch]):
         for piece in slices(batches, "rare", 1 << 20):
             rare = piece.column("rare").to_pylist()
@@ -251,24 +257,17 @@ def near_copies(
             entries["node"] = np.repeat(piece.column("node").to_numpy(), lengths)
             entries["size"] = np.repeat(piece.column("n_shingles").to_numpy(), lengths)
             entries["place"] = np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            bucket = (entries["token"] % np.uint64(BUCKETS)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            ends = np.cumsum(np.bincount(bucket, minlength=BUCKETS)).tolist()
-            ordered = entries[order]
-            filled = [(b, ordered[s:e].tobytes()) for b, (s, e) in enumerate(zip([0, *ends], ends)) if e > s]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([b for b, _ in filled], pa.int32()), pa.array([v for _, v in filled], pa.binary())],
-                names=["bucket", "entries"],
-            )
+            bucket, packed = packed_by((entries["token"] % np.uint64(buckets)).astype(np.int64), entries)
+            yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(packed, pa.binary())], names=["bucket", "entries"])
 
     def match(batches: Iterable[pa.RecordBatch]):
-        data = b"".join(v for batch in batches for v in batch.column("entries").to_pylist())
-        if data:
-            edges = candidate_edges(np.frombuffer(data, dtype=ENTRY), percent)
+        for table in whole_groups(batches, "bucket", "entries", MATCH_BYTES):
+            edges = candidate_edges(np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=ENTRY), percent)
             yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["a", "b"])
 
-    lists = classes.select("node", "n_shingles", "rare").mapInArrow(spread, "bucket int, entries binary")
-    groups = components(work, lists.repartition("bucket").mapInArrow(match, "a long, b long"))
+    lists = classes.select("node", "n_shingles", "rare").mapInArrow(spread, "bucket long, entries binary")
+    lists = lists.repartition("bucket").sortWithinPartitions("bucket")
+    groups = components(work, lists.mapInArrow(match, "a long, b long"))
 
     members = work.keep(classes.drop("rare").join(groups, "node"))
     blocks = F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")

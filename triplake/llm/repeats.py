@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import slices, with_computed
+from triplake.llm.batches import packed_by, slices, whole_groups, with_computed
 from triplake.llm.shingles import mix
 from triplake.llm.suffixes import repeated_strings
 from triplake.llm.tables import Workspace
@@ -32,7 +32,10 @@ LENGTH = 100
 GRAM = 24
 STRINGS = LENGTH - GRAM + 1  # grams in a string, and the longest run
 PART = 1 << 18
+#: Runs are dealt to tasks in at least this many parts, and in more if a part would hold over MATCH_BYTES.
 BUCKETS = 4096
+#: Runs that a task matches at once.
+MATCH_BYTES = 8 << 20
 BROADCAST_ROWS = 500_000
 CONTENT_BYTES = 4 << 20
 #: Added to a run's count if it may repeat a string in itself.
@@ -142,22 +145,19 @@ def in_order(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, ~_as_before(rows, "key", "content")
 
 
-def _find(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find(pieces: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Runs of a task's documents, packed by key; those repeated in a slice are settled."""
     for piece in pieces:
         columns = (piece.column(c).to_pylist() for c in ("doc", "tie", "text"))
         rows, first = in_order(runs(*columns))
-        bucket = (rows["key"] % np.uint64(BUCKETS)).astype(np.int64)
+        bucket = (rows["key"] % np.uint64(buckets)).astype(np.int64)
         for settled, chosen in ((False, first), (True, ~first)):
-            own, part = rows[chosen], bucket[chosen]
-            order = np.argsort(part, kind="stable")
-            own, ends = own[order], np.cumsum(np.bincount(part, minlength=BUCKETS)).tolist()
-            packed = [(b, own[s:e].tobytes()) for b, (s, e) in enumerate(zip([0, *ends], ends)) if e > s]
+            part, packed = packed_by(bucket[chosen], rows[chosen])
             yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": pa.array([b for b, _ in packed], pa.int32()),
+                    "bucket": pa.array(part),
                     "settled": pa.array([settled] * len(packed), pa.bool_()),
-                    "runs": pa.array([r for _, r in packed], pa.binary()),
+                    "runs": pa.array(packed, pa.binary()),
                 }
             )
 
@@ -171,20 +171,16 @@ def _columns(rows: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
 
 def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated runs, and those whose key has several contents (``open``)."""
-    waiting: list[bytes] = []
-    for batch in batches:
-        for settled, packed in zip(batch.column("settled").to_pylist(), batch.column("runs").to_pylist()):
-            if settled:
-                rows = np.frombuffer(packed, dtype=RUN)
-                yield _columns(rows, key=rows["key"].view(np.int64), open=np.zeros(len(rows), dtype=bool))
-            else:
-                waiting.append(packed)
-    rows, first = in_order(np.frombuffer(b"".join(waiting), dtype=RUN))
-    group = np.unique(rows["key"], return_inverse=True)[1]
-    several = np.bincount(group[first], minlength=1)[group] > 1 if len(rows) else first
-    several |= rows["count"] >= TWICE
-    found = ~first | several
-    yield _columns(rows[found], key=np.ascontiguousarray(rows["key"][found]).view(np.int64), open=first[found])
+    for table in whole_groups(batches, "bucket", "runs", MATCH_BYTES):
+        settled, packed = table.column("settled").to_pylist(), table.column("runs").to_pylist()
+        rows = np.frombuffer(b"".join(r for r, done in zip(packed, settled) if done), dtype=RUN)
+        yield _columns(rows, key=np.ascontiguousarray(rows["key"]).view(np.int64), open=np.zeros(len(rows), dtype=bool))
+        rows, first = in_order(np.frombuffer(b"".join(r for r, done in zip(packed, settled) if not done), dtype=RUN))
+        group = np.unique(rows["key"], return_inverse=True)[1]
+        several = np.bincount(group[first], minlength=1)[group] > 1 if len(rows) else first
+        several |= rows["count"] >= TWICE
+        found = ~first | several
+        yield _columns(rows[found], key=np.ascontiguousarray(rows["key"][found]).view(np.int64), open=first[found])
 
 
 def _contents(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,20 +216,16 @@ def _stretches(contents: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings of open runs that occur earlier in another run of their key, or in the same."""
-    given = [batch for batch in batches if batch.num_rows]
-    if not given:
-        return
-    table = pa.Table.from_batches(given).sort_by([(c, "ascending") for c in ("key", "doc", "tie", "start")])
-    key, doc, tie, start = (table.column(c).to_numpy() for c in ("key", "doc", "tie", "start"))
-    contents = table.column("content").to_pylist()
-    new_key = np.concatenate([[True], key[1:] != key[:-1]])
-    repeated = ~new_key & (np.diff(doc, prepend=0) == 0) & (np.diff(tie, prepend=0) == 0) & (np.diff(start, prepend=-1) == 0)
-    sizes = np.where(repeated, 0, [len(c) for c in contents])
-    # Whole keys, about CONTENT_BYTES at a time.
-    group = (np.cumsum(sizes) // CONTENT_BYTES)[np.flatnonzero(new_key)][np.cumsum(new_key) - 1]
-    for some in np.split(np.arange(len(key)), np.flatnonzero(np.diff(group)) + 1):
-        some = some[~repeated[some]]
+    """Strings of open runs that occur earlier in another run of their key, or in the same.
+
+    The runs are sorted by key and place in the corpus.
+    """
+    for table in whole_groups(batches, "key", "content", CONTENT_BYTES):
+        key, doc, tie, start = (table.column(c).to_numpy() for c in ("key", "doc", "tie", "start"))
+        contents = table.column("content").to_pylist()
+        repeated = np.concatenate([[False], np.logical_and.reduce([c[1:] == c[:-1] for c in (key, doc, tie, start)])])
+        sizes = np.array([len(c) for c in contents])
+        some = np.flatnonzero(~repeated)
         begins, texts = _stretches([contents[i] for i in some])
         if not texts:
             continue
@@ -296,10 +288,14 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     data = F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")
     source = docs.select("doc_id", place.alias("doc"), data.alias("text")).withColumn("tie", F.hash("text"))
 
+    # Runs take a little more room than the text.
+    size = source.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = max(BUCKETS, size // MATCH_BYTES)
     found = source.select("doc", "tie", "text").mapInArrow(
-        lambda batches: _find(slices(batches, "text")), "bucket int, settled boolean, runs binary"
+        lambda batches: _find(slices(batches, "text"), buckets), "bucket long, settled boolean, runs binary"
     )
-    matched = work.keep(found.repartition("bucket").mapInArrow(_match, f"{MARK}, key long, open boolean"))
+    found = found.repartition("bucket").sortWithinPartitions("bucket")
+    matched = work.keep(found.mapInArrow(_match, f"{MARK}, key long, open boolean"))
 
     run = F.collect_list(F.struct("key", "start", "count"))
     wanted = work.keep(matched.where("open").groupBy("doc", "tie").agg(run.alias("runs")))
@@ -310,7 +306,8 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         .join(F.broadcast(wanted) if few else wanted, ["doc", "tie"])
         .mapInArrow(lambda batches: _contents(slices(batches, "text")), "key long, doc long, tie int, start long, content binary")
     )
-    strings = contents.repartition("key").mapInArrow(_compare, MARK)
+    contents = contents.repartition("key").sortWithinPartitions("key", "doc", "tie", "start")
+    strings = contents.mapInArrow(_compare, MARK)
     marks = matched.where("not open").select("doc", "tie", "start", "count").unionByName(strings)
     marks = marks.groupBy("doc", "tie").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
     marked = source.join(marks, ["doc", "tie"], "left").select("doc_id", "text", "marks")
