@@ -25,6 +25,7 @@ from triplake.llm.tables import Workspace, running_total
 
 ROLES = ("system", "user", "assistant")
 BLOCK_LINES = 2_000
+TRAINING_CONVERSATIONS = 2_000
 #: Words that mark a speaker at the start of a line, by role.
 SPEAKERS = {
     "system": ("system", "instructions"),
@@ -84,6 +85,18 @@ def learn(lines: pd.DataFrame) -> Model:
         return Model(logs(start), logs(follow), tuple(map(logs, seen)))
 
 
+def fit(lines: DataFrame, conversations: int = TRAINING_CONVERSATIONS) -> Model:
+    """Learn from a sample of labelled ``lines`` (``conv_id``, ``position``, ``line``, ``role``, ``begins``).
+
+    The sample holds the lines of at most ``conversations`` conversations, chosen by hash, and at most 50 times as
+    many lines. Lines of other roles than ``ROLES`` are left out.
+    """
+    chosen = lines.select("conv_id").distinct().orderBy(F.xxhash64("conv_id")).limit(conversations)
+    sample = lines.where(F.col("role").isin(*ROLES)).join(F.broadcast(chosen), "conv_id")
+    sample = sample.orderBy(F.xxhash64("conv_id"), "conv_id", "position").limit(50 * conversations)
+    return learn(sample.toPandas())
+
+
 def _entry(model: Model, first: bool) -> np.ndarray:
     """Scores of entering a block's first line from each state before it; one row for a first block."""
     return np.broadcast_to(model.start, (1, _STATES)) if first else model.follow
@@ -166,8 +179,11 @@ def render(lines: DataFrame, model: Model, block_lines: int = BLOCK_LINES) -> Da
         return pd.DataFrame({"conv": group.conv, "part": group.part, "before": [-1, *ends[:-1]], "end": ends})
 
     scored = work.keep(dealt(rows).mapInPandas(score, "conv long, part int, scores array<double>"))
-    # One row for each block: conversations of one block need no neighbours.
-    ends = scored.groupBy("conv").applyInPandas(choose, "conv long, part int, before int, end int")
+    # Only conversations of several blocks have neighbours to agree with.
+    long = scored.where("part > 0").select("conv").distinct()
+    best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
+    alone = scored.join(long, "conv", "left_anti").select("conv", "part", F.lit(-1).alias("before"), best.alias("end"))
+    ends = scored.join(long, "conv", "left_semi").groupBy("conv").applyInPandas(choose, alone.schema).unionByName(alone)
 
     def write(frames):
         for (_, part), block in _blocks(frames, ["conv", "part"]):
