@@ -256,6 +256,30 @@ def test_open_readers_and_earlier_versions_survive_an_upsert_until_they_are_vacu
     assert gold_store.read(spark, gold).count() == 8
 
 
+def test_files_of_loads_that_were_never_published_are_found_and_left_alone(spark):
+    from datetime import timedelta
+
+    from triplake.plans.maintenance import vacuum
+    from triplake.sources.versions import VersionedTable, new_run
+
+    root = f"{run_folder(spark, 'leftovers')}/table"
+    table, rows = VersionedTable(spark, root), spark.range(3).withColumn("part", F.lit("a"))
+    table.replace(rows, ["part"])
+    table.replace(rows, ["part"])
+    stopped, recent = "v20200101T000000-00000000", new_run()
+    for run in (stopped, recent):  # written, but the load ended before it could publish
+        rows.write.partitionBy("part").parquet(table.folder(run))
+
+    week, found = timedelta(days=7), ["run", "partition", "removed", "published"]
+    assert [tuple(r) for r in vacuum(spark, {"t": root}, week).select(*found).collect()] == [(stopped, None, False, False)]
+    now = vacuum(spark, {"t": root}, timedelta(0)).collect()
+    assert {(r.removed, r.published) for r in now if r.partition} == {(True, True)}
+    assert {r.run for r in now if not r.published} == {stopped, recent}
+    # The emptied folder of the removed version is no leftover, and the leftovers are still there.
+    assert {r.run for r in vacuum(spark, {"t": root}, timedelta(0)).collect()} == {stopped, recent}
+    assert table.read().count() == 3
+
+
 def test_a_fleet_without_a_table_does_not_stop_the_others(spark, data_dir):
     from triplake.plans.loads import load_silver
     from triplake.sources.tables import LakeTables

@@ -242,5 +242,7 @@ def vacuum_gold_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     load_gold(spark, silver_root, gold_root, ("yellow",), months=(5,), run_ts=SECOND_RUN_TS)
     removed = vacuum(spark, {"silver": silver_root, "gold": gold_root}, retention=timedelta(0))
     return removed.groupBy("layer").agg(
-        F.count(F.lit(1)).alias("old_partitions"), F.count_if("removed").alias("removed_partitions")
+        F.count_if("published").alias("old_partitions"),
+        F.count_if("removed").alias("removed_partitions"),
+        F.count_if(~F.col("published")).alias("unpublished_runs"),
     )

@@ -117,6 +117,10 @@ class Files:
                 out.append((p.toString(), int(status.getLen())))
         return out
 
+    def total_bytes(self, path: str) -> int:
+        """Size of all files under ``path``, hidden ones and those of unfinished writes included."""
+        return int(self._fs(path).getContentSummary(self._path(path)).getLength())
+
     def write_text(self, path: str, text: str) -> None:
         out = self._fs(path).create(self._path(path), True)
         try:
