@@ -5,6 +5,7 @@ from __future__ import annotations
 from triplake.schema import batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
+from triplake.sources.versions import VersionedTable
 from triplake.streaming.gold_stream import gold_upsert
 from triplake.streaming.silver_stream import raw_to_silver
 
@@ -36,3 +37,12 @@ def test_a_month_in_several_files_keeps_every_row(spark):
     _publish(spark, f"{root}/raw", "01", 300, 50)
     _publish(spark, f"{root}/raw", "02", 0, 70)
     assert run() == ({1: 350, 2: 70}, 420)
+
+
+def test_a_month_in_several_files_is_stored_once(spark):
+    """All files that have landed go in one micro-batch, so no month is written anew for each of its files."""
+    root = run_folder(spark, "stream-once")
+    for first in (0, 100, 200):
+        _publish(spark, f"{root}/raw", "01", first, 100)
+    raw_to_silver(spark, f"{root}/raw", f"{root}/silver", f"{root}/silver-state", "yellow").awaitTermination()
+    assert VersionedTable(spark, f"{root}/silver").versions() == [1]

@@ -1,9 +1,10 @@
 """Streams of landed raw files.
 
 Raw files arrive as one Parquet file per monthly batch under
-``{raw_root}/{fleet}/{YYYY}/{MM}/``. The file source picks them up oldest first, one file
-per micro-batch by default, and its checkpoint records which files were processed, so
-a restarted query continues after the last committed file.
+``{raw_root}/{fleet}/{YYYY}/{MM}/``. A micro-batch takes all files that have landed, oldest first,
+since a month that comes in many files would otherwise be stored anew for each of them. The
+checkpoint records which files were processed, so a restarted query continues after the last
+committed file.
 """
 
 from __future__ import annotations
@@ -31,18 +32,21 @@ def raw_stream(
     raw_root: str,
     fleet: str,
     schema: T.StructType | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of a fleet's raw files.
 
     Without ``schema`` the schema of the files present at start is used; a stream must
     keep one schema, so a fleet whose columns change needs a new query (and checkpoint).
     Published files have no ``source_file`` column; it is then taken from the file's path.
+    ``files_per_trigger`` bounds a micro-batch; None takes all files present.
     """
     path = raw_file_glob(raw_root, fleet)
     schema = schema or spark.read.parquet(path).schema
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
-    return with_source_file(rows)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return with_source_file(reader.parquet(path))
 
 
 def start(stream: DataFrame, handle_batch, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
