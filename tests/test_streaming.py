@@ -46,3 +46,19 @@ def test_a_month_in_several_files_is_stored_once(spark):
         _publish(spark, f"{root}/raw", "01", first, 100)
     raw_to_silver(spark, f"{root}/raw", f"{root}/silver", f"{root}/silver-state", "yellow").awaitTermination()
     assert VersionedTable(spark, f"{root}/silver").versions() == [1]
+
+
+def _upsert_three_files(spark, reports):
+    """Gold and ``reports`` after a month has come in three files; returns how often gold was published."""
+    root = run_folder(spark, "stream-once")
+    for first in (0, 100, 200):
+        _publish(spark, f"{root}/raw", "01", first, 100)
+    gold_upsert(
+        spark, f"{root}/raw", f"{root}/gold", f"{root}/gold-state", ["yellow"], pickup_range=None, reports=reports
+    ).awaitTermination()
+    assert gold_store.read(spark, f"{root}/gold").count() == 300
+    return VersionedTable(spark, f"{root}/gold").versions()
+
+
+def test_gold_merges_a_month_in_several_files_once(spark):
+    assert _upsert_three_files(spark, []) == [1]

@@ -88,15 +88,16 @@ def gold_upsert(
     pickup_range: tuple[str, str] | None = DEFAULT_RANGE,
     reports: Sequence = (),
     available_now: bool = True,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps gold (and ``reports``) current as raw files land.
 
     ``wanted`` limits the batches and ``pickup_range`` the pickup times; rows outside are passed
     over for good, so a stream that is to take in future months needs None for both.
 
-    ``files_per_trigger`` bounds each micro-batch; raise it to catch up on a backlog in
-    fewer, larger upserts (batches within a micro-batch are still ranked by batch).
+    A micro-batch upserts all files that have landed, ranked by batch, so a month that comes in many files is
+    merged once. ``files_per_trigger`` bounds the files of each fleet in a micro-batch; every micro-batch writes the
+    months that it touches anew.
     """
     streams = [
         conformed_fleet(
