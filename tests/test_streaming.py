@@ -6,7 +6,7 @@ from triplake.schema import batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
 from triplake.sources.versions import VersionedTable
-from triplake.streaming.gold_stream import gold_upsert
+from triplake.streaming.gold_stream import HourlyTripCounts, gold_upsert
 from triplake.streaming.silver_stream import raw_to_silver
 
 
@@ -62,3 +62,10 @@ def _upsert_three_files(spark, reports):
 
 def test_gold_merges_a_month_in_several_files_once(spark):
     assert _upsert_three_files(spark, []) == [1]
+
+
+def test_hourly_counts_are_stored_once_for_a_month_in_several_files(spark):
+    counts = HourlyTripCounts(f"{run_folder(spark, 'stream-hours')}/hours")
+    _upsert_three_files(spark, [counts])
+    assert VersionedTable(spark, counts.root).versions() == [1]
+    assert [r.trip_count for r in counts.read(spark).collect()] == [60] * 5
