@@ -6,7 +6,7 @@ from triplake.schema import batches
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import run_folder
 from triplake.sources.versions import VersionedTable
-from triplake.streaming.gold_stream import HourlyTripCounts, gold_upsert
+from triplake.streaming.gold_stream import HourlyTripCounts, MonthlyAmounts, gold_upsert
 from triplake.streaming.silver_stream import raw_to_silver
 
 
@@ -69,3 +69,10 @@ def test_hourly_counts_are_stored_once_for_a_month_in_several_files(spark):
     _upsert_three_files(spark, [counts])
     assert VersionedTable(spark, counts.root).versions() == [1]
     assert [r.trip_count for r in counts.read(spark).collect()] == [60] * 5
+
+
+def test_monthly_means_are_stored_once_for_a_month_in_several_files(spark):
+    sums = MonthlyAmounts(f"{run_folder(spark, 'stream-months')}/months")
+    _upsert_three_files(spark, [sums])
+    assert VersionedTable(spark, sums.root).versions() == [1]
+    assert [tuple(r) for r in sums.read(spark).collect()] == [(1, 149.5)]
