@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from triplake.plans.loads import load_gold, load_silver_files
+from triplake.operators.transforms import with_gold_partitions
 from triplake.schema import GOLD_PARTITIONS, Batch
 from triplake.sources import gold_store, silver_store
 from triplake.sources.storage import Files, run_folder
@@ -142,6 +143,24 @@ def test_compaction_merges_fragmented_partitions_and_keeps_every_row(spark, data
     assert gold_store.compact(spark, f"{root}/gold") == {}
 
 
+def test_compaction_gives_every_file_a_task_of_its_own(spark):
+    """Forty months of trips made up for the test, each stored in twelve files that should become eight."""
+    root = run_folder(spark, "compact-tasks")
+    trips = spark.sql("""
+        SELECT 'yellow' AS fleet, id AS vendor_id, 1D AS passenger_count, CAST(id AS DOUBLE) AS total_amount,
+               TIMESTAMP_NTZ'2020-01-01' + make_ym_interval(0, CAST(id % 40 AS INT)) AS pickup_datetime,
+               TIMESTAMP_NTZ'2024-01-01' AS dropoff_datetime, 'now' AS dt_update_table_utc
+        FROM range(8000)""")
+    table = VersionedTable(spark, f"{root}/gold")
+    table.replace(with_gold_partitions(trips).repartition(12), GOLD_PARTITIONS)
+    sizes = [sum(n for _, n in table.files.data_file_sizes(folder)) for folder in table.partitions().values()]
+    done = gold_store.compact(spark, f"{root}/gold", max(sizes) // 8 + 1)
+    assert set(done.values()) <= {7, 8} and len(done) == 40
+    assert {p: gold_store.data_file_count(spark, f"{root}/gold", p) for p in done} == done
+    assert gold_store.read(spark, f"{root}/gold").exceptAll(trips).isEmpty()
+    assert gold_store.read(spark, f"{root}/gold").count() == 8000
+
+
 def test_resume_redoes_only_listed_batches_in_stage_order(spark, data_dir):
     from triplake.plans.loads import resume
     from triplake.sources.tables import LakeTables
