@@ -41,3 +41,11 @@ def test_matches_all_pairs(spark):
     found = near_equal_trips(spark.createDataFrame(trips, SCHEMA)).collect()
     assert sorted((tuple(r) for r in found), key=str) == plain_groups(trips, 5)
     assert near_equal_trips(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_cells_meet_across_the_edges_of_blocks(spark):
+    """One made-up trip sent again every five seconds for half an hour, dropoffs moving the other way."""
+    step = dt.timedelta(seconds=5)
+    trips = [("green", None, 1, 2, START + i * step, START + dt.timedelta(hours=2) - i * step) for i in range(360)]
+    found = near_equal_trips(spark.createDataFrame(trips, SCHEMA)).collect()
+    assert [tuple(r) for r in found] == [(*trips[0], trips[-1][4], 360)]

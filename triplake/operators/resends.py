@@ -9,6 +9,8 @@ from triplake.operators.components import components
 from triplake.sources.workspace import Workspace
 
 GROUP = ("fleet", "vendor_id", "pickup_zone", "dropoff_zone")
+#: Cells along each side of a block.
+BLOCK_CELLS = 8
 
 
 def near_equal_trips(trips: DataFrame, seconds: int = 5) -> DataFrame:
@@ -19,43 +21,49 @@ def near_equal_trips(trips: DataFrame, seconds: int = 5) -> DataFrame:
     zones are near-equal if both times are at most ``seconds`` apart.
 
     Times are cut into cells of ``seconds`` + 1. All trips of a cell are near-equal, so it is one node however often
-    a trip was sent, and holds a bounded number of different ones. Cells are compared with their neighbours only, and a
-    busy pair of zones is spread over its cells.
+    a trip was sent, and holds a bounded number of different ones. Cells meet in square blocks. A cell goes to its own
+    block, and to others only if it borders on them, so a busy pair of zones is spread over many small blocks.
     """
     work = Workspace(trips.sparkSession, "near-equal")
     start, end = F.col("pickup_datetime"), F.col("dropoff_datetime")
     origin = F.lit("2000-01-01").cast("timestamp_ntz")
-    known = trips.where(start.isNotNull() & end.isNotNull()).select(*GROUP, start, end).distinct()
+    known = trips.where(start.isNotNull() & end.isNotNull())
     timed = known.withColumns({"p": F.timestamp_diff("SECOND", origin, start), "d": F.timestamp_diff("SECOND", origin, end)})
     cell = {c: F.floor(F.col(t) / (seconds + 1)) for c, t in (("x", "p"), ("y", "d"))}
     cells = timed.withColumns(cell).groupBy(*GROUP, "x", "y").agg(
-        F.collect_list(F.struct("p", "d")).alias("times"),
-        F.min(F.struct(start, end)).alias("first"),
-        F.max(start).alias("last_pickup"),
-        F.count("*").alias("trips"),
+        F.collect_set(F.struct("p", "d")).alias("times")
     )
     cells = work.keep(cells.withColumn("node", F.monotonically_increasing_id()))
 
+    def block(x: int, y: int):
+        """The block of the cell that lies so many steps away."""
+        return F.struct(*(F.floor((F.col(c) + n) / BLOCK_CELLS).alias(c) for c, n in (("x", x), ("y", y))))
+
     # Half of the neighbours are enough: the others see this cell as theirs.
-    steps = F.array(*(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y")) for x, y in ((0, 1), (1, -1), (1, 0), (1, 1))))
-    looking = cells.select(*GROUP, "x", "y", "node", "times", F.explode(steps).alias("step"))
-    looking = looking.withColumns({"x": F.col("x") + F.col("step.x"), "y": F.col("y") + F.col("step.y")}).alias("a")
+    reached = F.explode(F.array_distinct(F.array(*(block(*step) for step in ((0, 1), (1, -1), (1, 0), (1, 1))))))
+    looking = cells.select(*GROUP, "node", "times", reached.alias("block")).select("*", "block.*").alias("a")
+    placed = cells.select(*GROUP, "node", "times", block(0, 0).alias("block")).select("*", "block.*").alias("b")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in (*GROUP, "x", "y")]
 
     def near(a, b):
         return (F.abs(a["p"] - b["p"]) <= seconds) & (F.abs(a["d"] - b["d"]) <= seconds)
 
     linked = F.exists("a.times", lambda a: F.exists("b.times", lambda b: near(a, b)))
-    edges = looking.join(cells.alias("b"), same).where(linked).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    joined = cells.join(components(work, edges), "node", "left").where("component is not null or trips > 1")
+    pairs = looking.drop("block").join(placed.drop("block"), same).where((F.col("a.node") != F.col("b.node")) & linked)
+    edges = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    joined = cells.join(components(work, edges), "node", "left").where("component is not null or size(times) > 1")
     groups = joined.groupBy(F.coalesce("component", "node").alias("component")).agg(
-        F.first(F.struct(*GROUP)).alias("group"), F.min("first").alias("first"), F.max("last_pickup").alias("last_pickup"),
-        F.sum("trips").alias("trips"),
+        F.first(F.struct(*GROUP)).alias("group"), F.min(F.array_min("times")).alias("first"), F.max(F.array_max("times")["p"]).alias("last"),
+        F.sum(F.size("times")).alias("trips"),
     )
+
+    def clock(seconds: str):
+        return origin + F.make_dt_interval(secs=F.col(seconds))
+
     return groups.select(
         "group.*",
-        F.col("first.pickup_datetime").alias("first_pickup"),
-        F.col("first.dropoff_datetime").alias("first_dropoff"),
-        "last_pickup",
+        clock("first.p").alias("first_pickup"),
+        clock("first.d").alias("first_dropoff"),
+        clock("last").alias("last_pickup"),
         "trips",
     )
