@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from triplake.llm import jaccard
@@ -64,3 +65,22 @@ def test_links_count_once_if_a_block_is_empty(spark):
     rows = [(2 * i + j, " ".join(f"w{i}x{k}" for k in range(60 + j))) for i in range(20) for j in range(2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.n_links for r in jaccard.near_copies(docs, block_shingles=100).collect()} == {1}
+
+
+def test_only_similar_sets_are_candidates():
+    """Made-up sets of one index list: each is linked with an equally large one that shares 80 % of their union."""
+    dice = np.random.default_rng(7)
+    sets = []
+    for size in (9, 45, 99, 180, 450, 900, 9000) * 20:
+        values = np.unique(dice.integers(0, 1 << 64, size + size // 9, dtype=np.uint64))
+        dice.shuffle(values)
+        sets += [np.sort(values[:size]), np.sort(values[-size:])]
+    entries = np.zeros(len(sets), dtype=jaccard.ENTRY)
+    entries["token"], entries["node"], entries["size"] = 5, np.arange(len(sets)), [len(s) for s in sets]
+    owner = np.repeat(np.arange(len(sets)), entries["size"])
+    sketches = jaccard.sketches(owner, np.concatenate(sets), len(sets))
+    entries["sketch"] = np.frombuffer(b"".join(sketches), dtype="<u8").reshape(len(sets), -1)
+    edges = {tuple(e) for e in jaccard.candidate_edges(entries, 80).tolist()}
+    wanted = {(i, i + 1) for i in range(0, len(sets), 2)}
+    assert wanted <= edges
+    assert len(edges) <= len(wanted) + 5

@@ -4,18 +4,21 @@
 2. Shingles are ordered from rare to common by a count table of fixed size over all texts.
    Two similar sets must share one of their few rarest shingles, so only those are indexed.
 3. The index lists of a shingle are sorted by set size. A set looks only at the block of
-   sizes it can match and skips entries whose position leaves too little to share. A list
-   yields the edges of a spanning forest of its candidates, never all pairs.
+   sizes it can match and skips entries whose position leaves too little to share, or whose
+   sketch differs too much. So chance matches don't chain unrelated texts into huge groups.
+   A list yields the edges of a spanning forest of its candidates, never all pairs.
 4. Groups of connected candidates are compared in full. A set's overlaps with the whole
    group are derived from those of the similar set before it, by the shingles in which the
    two differ. A large group is cut into blocks and every pair of blocks compared.
 
-Sets are exact up to 64-bit hashes of shingles. No link is lost to a cap.
+Sets are exact up to 64-bit hashes of shingles. No link is lost to a cap; a sketch hides one with a
+chance below one in ten billion.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +42,10 @@ BLOCK_SHINGLES = 1_000_000
 READ_BYTES = 1 << 20
 #: Members of candidate groups are broadcast up to this many rows (about 50 bytes each).
 BROADCAST_ROWS = 500_000
-ENTRY = np.dtype([("token", "<u8"), ("node", "<i8"), ("size", "<u4"), ("place", "<u4")])
+SKETCH_BITS = 128
+ENTRY = np.dtype(
+    [("token", "<u8"), ("node", "<i8"), ("size", "<u4"), ("place", "<u4"), ("sketch", "<u8", (SKETCH_BITS // 64,))]
+)
 
 
 def _common(hashes: np.ndarray) -> np.ndarray:
@@ -97,16 +103,40 @@ def signatures(found: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndar
     return high.view(np.int64), low.view(np.int64)
 
 
+def sketches(owner: np.ndarray, found: np.ndarray, texts: int) -> list[bytes]:
+    """One bit of the smallest hash in each of ``SKETCH_BITS`` equal ranges, for each text's sorted set."""
+    part = (found // np.uint64((1 << 64) // SKETCH_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(owner * SKETCH_BITS + part, prepend=-1))
+    bits = np.zeros((texts, SKETCH_BITS), dtype=np.uint8)
+    bits[owner[first], part[first]] = found[first] & np.uint64(1)
+    return [row.tobytes() for row in np.packbits(bits, axis=1)]
+
+
+def most_different(percent: int) -> int:
+    """Bits in which the sketches of two sets that share ``percent`` % of their union may differ.
+
+    A bit differs with half the chance that the smallest hash of its range is in one set only.
+    """
+    chance, most, rest = (100 - percent) / 200, SKETCH_BITS, 0.0
+    while most:
+        rest += comb(SKETCH_BITS, most) * chance**most * (1 - chance) ** (SKETCH_BITS - most)
+        if rest > 1e-10:
+            break
+        most -= 1
+    return most
+
+
 def describe(texts: list[str | None], width: int, percent: int, counts: np.ndarray) -> tuple:
-    """Size, two-part signature and rarest shingles of each text's set."""
+    """Size, two-part signature, sketch and rarest shingles of each text's set."""
     owner, found = distinct_sets(texts, width)
     size = np.bincount(owner, minlength=len(texts))
     high, low = signatures(found, size)
+    sketch = sketches(owner, found, len(texts))
     found = found[np.lexsort((found, counts[_common(found)], owner))]
     # Similar sets share at least percent % of either, so one shingle among the first n - that + 1.
     first = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
     starts = np.cumsum(size) - size
-    return size, high, low, [found[s : s + n].tobytes() for s, n in zip(starts, first)]
+    return size, high, low, sketch, [found[s : s + n].tobytes() for s, n in zip(starts, first)]
 
 
 def read_sets(table: pa.Table, text: str, width: int) -> dict[int, tuple[int, np.ndarray]]:
@@ -136,10 +166,14 @@ def candidate_edges(entries: np.ndarray, percent: int) -> np.ndarray:
     bounds = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1], [True]]))
     lengths = np.diff(bounds)
     size, place = entries["size"].astype(np.int64), entries["place"].astype(np.int64)
-    left = size - place
+    left, sketch, most = size - place, entries["sketch"], most_different(percent)
 
     def may_match(a, b):
-        return np.minimum(left[a], left[b]) * (100 + percent) >= percent * (size[a] + size[b])
+        both = size[a] + size[b]
+        differ = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=-1, dtype=np.int64)
+        # Each bit that differs stands for at least one shingle that only one set has.
+        near = (differ <= most) & (differ * (100 + percent) <= (100 - percent) * both)
+        return near & (np.minimum(left[a], left[b]) * (100 + percent) >= percent * both)
 
     two = bounds[:-1][lengths == 2]
     two = two[may_match(two, two + 1)]
@@ -228,10 +262,10 @@ def near_copies(
 
     def index(pieces: Iterable[pa.RecordBatch]):
         for piece in pieces:
-            size, high, low, rare = describe(piece.column(text).to_pylist(), width, percent, counts.value)
-            yield [pa.array(size, pa.int64()), pa.array(high), pa.array(low), pa.array(rare, pa.binary())]
+            size, high, low, sketch, rare = describe(piece.column(text).to_pylist(), width, percent, counts.value)
+            yield [pa.array(size, pa.int64()), pa.array(high), pa.array(low), pa.array(sketch), pa.array(rare, pa.binary())]
 
-    fields = {"n_shingles": "long", "high": "long", "low": "long", "rare": "binary"}
+    fields = {"n_shingles": "long", "high": "long", "low": "long", "sketch": "binary", "rare": "binary"}
     keys = ["n_shingles", "high", "low"]
     plain = docs.select("doc_id", F.col(text).alias(text))
     number = F.col(row) if row else F.monotonically_increasing_id()
@@ -241,7 +275,7 @@ def near_copies(
         sets.where("n_shingles > 0")
         .groupBy(*keys)
         .agg(F.min("row").alias("node"), F.min_by("doc_id", "row").alias("doc_id"), F.count("*").alias("copies"),
-             F.first("rare").alias("rare"))
+             F.first("sketch").alias("sketch"), F.first("rare").alias("rare"))
     )
 
     # Each of the rarest shingles, 8 bytes long, makes an index entry.
@@ -256,6 +290,8 @@ def near_copies(
             entries["token"] = np.frombuffer(b"".join(rare), dtype="<u8")
             entries["node"] = np.repeat(piece.column("node").to_numpy(), lengths)
             entries["size"] = np.repeat(piece.column("n_shingles").to_numpy(), lengths)
+            sketch = np.frombuffer(b"".join(piece.column("sketch").to_pylist()), dtype="<u8")
+            entries["sketch"] = np.repeat(sketch.reshape(len(piece), -1), lengths, axis=0)
             entries["place"] = np.arange(len(entries)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             bucket, packed = packed_by((entries["token"] % np.uint64(buckets)).astype(np.int64), entries)
             yield pa.RecordBatch.from_arrays([pa.array(bucket), pa.array(packed, pa.binary())], names=["bucket", "entries"])
@@ -265,11 +301,11 @@ def near_copies(
             edges = candidate_edges(np.frombuffer(b"".join(table.column("entries").to_pylist()), dtype=ENTRY), percent)
             yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], names=["a", "b"])
 
-    lists = classes.select("node", "n_shingles", "rare").mapInArrow(spread, "bucket long, entries binary")
+    lists = classes.select("node", "n_shingles", "sketch", "rare").mapInArrow(spread, "bucket long, entries binary")
     lists = lists.repartition("bucket").sortWithinPartitions("bucket")
     groups = components(work, lists.mapInArrow(match, "a long, b long"))
 
-    members = work.keep(classes.drop("rare").join(groups, "node"))
+    members = work.keep(classes.drop("sketch", "rare").join(groups, "node"))
     blocks = F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks")
     totals = members.groupBy("component").agg(blocks)
     members = work.keep(
@@ -299,7 +335,7 @@ def near_copies(
     direct = linked.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     linked_components = components(work, linked.select("a", "b"))
     nodes = (
-        classes.drop("rare", "doc_id")
+        classes.drop("sketch", "rare", "doc_id")
         .join(direct, "node", "left")
         .join(linked_components, "node", "left")
         .select(
@@ -308,7 +344,7 @@ def near_copies(
             F.coalesce("component", "node").alias("component"),
         )
     )
-    rows = sets.drop("rare").join(work.keep(nodes), keys, "left")
+    rows = sets.drop("sketch", "rare").join(work.keep(nodes), keys, "left")
     # A text without words is a component of its own; rows are numbered from 0.
     rows = work.keep(rows.withColumn("component", F.coalesce("component", -F.col("row") - 1)))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
