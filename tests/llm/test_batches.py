@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from triplake.llm.batches import packed_by, whole_groups
+from triplake.llm.batches import packed_by, whole_groups, with_computed
 
 
 @settings(max_examples=200, deadline=None)
@@ -31,3 +31,14 @@ def test_rows_are_packed_in_order(buckets):
     names, packed = packed_by(np.array(buckets, dtype=np.int64), rows)
     found = {int(n): np.frombuffer(p, "<u4").tolist() for n, p in zip(names, packed)}
     assert found == {b: [i for i, x in enumerate(buckets) if x == b] for b in set(buckets)}
+
+
+def test_computed_columns_see_slices_of_the_size_asked_for(spark):
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "doc_id long, text string").coalesce(1)
+
+    def compute(slices):
+        for piece in slices:
+            yield [pa.array([piece.num_rows] * piece.num_rows, pa.int64())]
+
+    found = with_computed(df, "text", {"together": "long"}, compute, 1000).collect()
+    assert len(found) == 50 and max(row.together for row in found) <= 11

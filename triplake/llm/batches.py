@@ -59,9 +59,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, column: str, max_b
         yield pa.Table.from_batches(held)
 
 
-def with_computed(df: DataFrame, column: str, fields: dict[str, str], compute: Callable) -> DataFrame:
+def with_computed(
+    df: DataFrame, column: str, fields: dict[str, str], compute: Callable, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """``df`` with columns computed by ``compute(slices) -> iterator of column lists``.
 
+    A slice holds about ``max_bytes`` of ``column``.
     ``fields`` maps new column names to Spark types. A column of ``df`` with one of these
     names is replaced. ``compute`` gets an iterator of bounded slices and yields, for each
     slice, the new columns in the order of ``fields``; it runs once per task, so it can keep
@@ -76,7 +79,7 @@ def with_computed(df: DataFrame, column: str, fields: dict[str, str], compute: C
         current: list[pa.RecordBatch] = []
 
         def remembered():
-            for piece in slices(batches, column):
+            for piece in slices(batches, column, max_bytes):
                 current.append(piece)
                 yield piece
 

@@ -34,6 +34,9 @@ CACHED_PIECES = 300_000
 #: Longer words are merged with a heap: the recursive query takes quadratic time in a word's length.
 LONG_WORD = 256
 PART_CHARS = 1 << 20
+#: Text encoded, and ids decoded, at once: the queries take many times as much memory, in every worker process.
+ENCODED_BYTES = 2 << 20
+DECODED_BYTES = 1 << 20
 
 _WORD = regex.compile(SPLIT_PATTERN)
 _RUN_OF_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
@@ -250,7 +253,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str
             encoder = reused(job, lambda: Encoder(shared.value))
             yield [pa.array(encoder.texts(piece.column(text).to_pylist()), pa.binary())]
 
-    return with_computed(df, text, {ids: "binary"}, compute)
+    return with_computed(df, text, {ids: "binary"}, compute, ENCODED_BYTES)
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -282,4 +285,4 @@ def decode(df: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out:
             found = dict(sql.execute(_DECODE).fetchall())
             yield [pa.array([found.get(i, "").encode("latin-1") for i in range(len(values))], pa.binary())]
 
-    return with_computed(df, ids, {out: "binary"}, compute)
+    return with_computed(df, ids, {out: "binary"}, compute, DECODED_BYTES)
