@@ -113,6 +113,21 @@ def test_corrupt_raw_file_is_reported_failed_and_old_silver_survives(spark):
     assert silver_store.read_batch(spark, f"{root}/silver", Batch("yellow", 2023, 2)).count() == 3
 
 
+def test_landed_files_are_stored_without_sorting_them(spark):
+    root = run_folder(spark, "unsorted")
+    for month in (1, 2):
+        _land(spark, f"{root}/raw", month, _trips(spark, month, 3))
+    runs, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+    bus.waitUntilEmpty()
+    latest = max((runs.executionsList().apply(i).executionId() for i in range(runs.executionsList().size())), default=-1)
+    load_silver_files(spark, f"{root}/raw", f"{root}/silver", ("yellow",), (2023,), (1, 2), RUN_TS)
+    bus.waitUntilEmpty()
+    found = [runs.executionsList().apply(i) for i in range(runs.executionsList().size())]
+    plans = [run.physicalPlanDescription() for run in found if run.executionId() > latest]
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+
+
 def test_missing_batch_is_reported_and_others_load(spark):
     root = run_folder(spark, "missing")
     _land(spark, f"{root}/raw", 1, _trips(spark, 1, 2))
