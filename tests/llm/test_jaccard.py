@@ -84,3 +84,18 @@ def test_only_similar_sets_are_candidates():
     wanted = {(i, i + 1) for i in range(0, len(sets), 2)}
     assert wanted <= edges
     assert len(edges) <= len(wanted) + 5
+
+
+def test_texts_outside_candidate_groups_are_left_out_before_the_join(spark, monkeypatch):
+    """Made-up texts with too many candidates to broadcast."""
+    docs = spark.range(20_000).selectExpr("nullif(id, 7) AS doc_id", "'x' AS text")
+    members = docs.where("doc_id IS NULL OR doc_id % 10 = 0").select("doc_id")
+    near = [r.doc_id for r in jaccard.possible_members(docs, members, members.count()).collect()]
+    assert {r.doc_id for r in members.collect()} <= set(near)
+    assert len(near) < 4_000
+
+    monkeypatch.setattr(jaccard, "BROADCAST_ROWS", 0)
+    rows = [(i + 1, t) for i, t in enumerate(made_up_texts(3))] + [(None, "q r"), (None, "q r")]
+    found = jaccard.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=85).collect()
+    got = sorted((r.doc_id or -1, r.n_shingles, r.component_id or -1, r.n_links) for r in found)
+    assert got == brute_force(rows, 4, 85)

@@ -42,6 +42,9 @@ BLOCK_SHINGLES = 1_000_000
 READ_BYTES = 1 << 20
 #: Members of candidate groups are broadcast up to this many rows (about 50 bytes each).
 BROADCAST_ROWS = 500_000
+#: Beyond that, other texts are left out by a bitmap with so many bits a member; about 1 in 16 slips through.
+MEMBER_BITS = 16
+BITMAP_BITS = 8 * 4096  # what Spark's bitmap_construct_agg makes
 SKETCH_BITS = 128
 ENTRY = np.dtype(
     [("token", "<u8"), ("node", "<i8"), ("size", "<u4"), ("place", "<u4"), ("sketch", "<u8", (SKETCH_BITS // 64,))]
@@ -238,6 +241,20 @@ def compare(
     return links, root
 
 
+def possible_members(docs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """All rows of ``docs`` whose ``doc_id`` is in ``members`` (``count`` rows), and few others.
+
+    Ids are looked up in a broadcast bitmap of their hashes, so that a join with ``members`` needn't shuffle every text.
+    """
+    maps = -(-max(count, 1) * MEMBER_BITS // BITMAP_BITS)
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(maps * BITMAP_BITS))
+    place = F.pmod(slot, F.lit(BITMAP_BITS))
+    bitmaps = members.groupBy(F.floor(slot / BITMAP_BITS).alias("map")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, F.pmod(place, F.lit(8)).cast("int")) == 1
+    return docs.join(F.broadcast(bitmaps), (F.floor(slot / BITMAP_BITS) == F.col("map")) & held, "left_semi")
+
+
 def near_copies(
     docs: DataFrame,
     text: str = "text",
@@ -311,8 +328,11 @@ def near_copies(
     members = work.keep(
         members.join(totals, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     )
-    few = members.count() <= BROADCAST_ROWS
-    wanted = F.broadcast(members) if few else members
+    count = members.count()
+    if count <= BROADCAST_ROWS:
+        wanted = F.broadcast(members)
+    else:
+        wanted, plain = members, possible_members(plain, members, count)
     found = plain.alias("d").join(wanted.alias("m"), F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = found.select(
