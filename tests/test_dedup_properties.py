@@ -64,3 +64,10 @@ def test_upsert_matches_brute_force(spark, target_rows, source_rows, hot_copies)
     tagged = [r + ("t",) for r in target] + [r + ("s",) for r in source]
     expect = [r[:3] + r[4:6] for r in _latest(tagged, origin_of=lambda r: r[6] == "s")]
     assert got == sorted(expect, key=repr)
+
+
+def test_times_lead_the_sort_behind_the_aggregate(spark, capsys):
+    rows = spark.createDataFrame([], "fleet string, vendor_id bigint, pickup timestamp_ntz, batch int")
+    keep_latest(rows, ["fleet", "vendor_id", "pickup"], ["batch"]).explain()
+    sorts = [line for line in capsys.readouterr().out.splitlines() if " Sort [" in line]
+    assert sorts and all(" Sort [pickup#" in line for line in sorts)
