@@ -43,6 +43,14 @@ def test_generated_texts_match_the_library(encoder, reference, text):
     assert ids(encoder.texts([text])[0]) == reference.encode_ordinary(text)
 
 
+def test_words_about_as_long_as_the_query_takes(encoder, reference):
+    """Made-up words with positions up to the last that fits in 8 bits."""
+    words = [("theoningsandre" * 20)[i : i + n] for i in range(14) for n in (250, 255, 256, 257)]
+    assert bpe.LONG_WORD <= 256
+    for word, found in zip(words, encoder.words([w.encode() for w in words])):
+        assert ids(found) == reference.encode_ordinary(word)
+
+
 def test_parts_of_a_long_text_encode_like_the_whole(encoder, reference):
     text = "Some words, 12 of them; \n and  odd   gaps. " * 50
     assert b"".join(encoder.texts([p])[0] for p in bpe.parts(text, 100)) == encoder.texts([text])[0]

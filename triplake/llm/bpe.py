@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Encoded pieces, and words, that a task remembers; beyond that, only those of its latest texts.
 CACHED_PIECES = 300_000
-#: Longer words are merged with a heap: the recursive query takes quadratic time in a word's length.
+#: Longer words are merged with a heap: the recursive query takes quadratic time in a word's length, and 8 bits a position.
 LONG_WORD = 256
 PART_CHARS = 1 << 20
 #: Text encoded, and ids decoded, at once: the queries take many times as much memory, in every worker process.
@@ -42,25 +42,26 @@ _WORD = regex.compile(SPLIT_PATTERN)
 _RUN_OF_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+# ``next`` holds the following token and, in its last 8 bits, that token's position. ``best`` holds the merged token,
+# the position it takes and the position that goes.
 _MERGE = """
 WITH RECURSIVE state AS (
     SELECT 0 AS step, word, pos, token,
-           token * 4294967296 + lead(token) OVER (PARTITION BY word ORDER BY pos) AS pair
+           lead(token * 256 + pos) OVER (PARTITION BY word ORDER BY pos) AS next
     FROM start
     UNION ALL
     SELECT step + 1, word, pos, token,
-           token * 4294967296 + lead(token) OVER (PARTITION BY word ORDER BY pos)
+           lead(token * 256 + pos) OVER (PARTITION BY word ORDER BY pos)
     FROM (
         SELECT s.step, s.word, s.pos,
-               CASE WHEN s.pos = best % 4294967296 THEN best // 4294967296 ELSE s.token END AS token,
-               lag(s.pos) OVER (PARTITION BY s.word ORDER BY s.pos) = best % 4294967296 AS absorbed
+               CASE WHEN s.pos = (best >> 8) & 255 THEN best >> 16 ELSE s.token END AS token
         FROM state s
         JOIN (
-            SELECT word, min(merged * 4294967296 + pos) AS best
-            FROM state JOIN merges USING (pair) GROUP BY word
+            SELECT word, min(merged * 65536 + pos * 256 + (next & 255)) AS best
+            FROM state JOIN merges ON pair = token * 4294967296 + (next >> 8) GROUP BY word
         ) USING (word)
+        WHERE s.pos <> best & 255
     )
-    WHERE absorbed IS DISTINCT FROM true
 )
 SELECT word, token
 FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
@@ -201,9 +202,8 @@ class Encoder(PieceCache):
             some = short[first : first + 50_000]
             sizes = np.array([len(words[i]) for i in some])
             token = self.bytes_to_ids[np.frombuffer(b"".join(words[i] for i in some), dtype=np.uint8)]
-            start = pa.table(
-                {"word": np.repeat(np.arange(len(some)), sizes), "pos": np.arange(len(token)), "token": token}
-            )
+            pos = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            start = pa.table({"word": np.repeat(np.arange(len(some)), sizes), "pos": pos, "token": token})
             self.sql.register("start", start)
             found = self.sql.execute(_MERGE).fetchnumpy()
             ids = found["token"].astype("<u4").tobytes()
